@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import ecosystem, leaderboard, popularity, power, proposals, rollups, voters
 from ..session import job_folder, use_utc
-from ..sources.tables import load_vote_log, read_table, upgrade_event_log
+from ..sources import tables as _tables
+from ..sources.tables import read_table, upgrade_event_log
 
 #: The instant the bundled reports are computed for.
 STANDARD_AS_OF = "2026-09-20 12:00:00"
@@ -137,9 +138,9 @@ def backfill_vote_rollups(spark, root, out=None):
     return rollups.rollups_long(merged["dao_month_voters"], merged["dao_voter_start"], merged["voter_start"])
 
 
-def load_vote_log_job(spark, root):
+def load_vote_log(spark, root):
     use_utc(spark)
-    return load_vote_log(spark, root)
+    return _tables.load_vote_log(spark, root)
 
 
 # --- proposals -------------------------------------------------------------
@@ -269,3 +270,72 @@ def top_daos(spark, root, category="other", interval="1M", price_period="1W", as
 
 def top_new_daos(spark, root, as_of=STANDARD_AS_OF):
     return top_daos(spark, root, category="new", interval="1Y", price_period="24H", as_of=as_of)
+
+
+# --- streaming ingest and rollup maintenance -------------------------------
+
+def _ingest(spark, root, logs, out=None):
+    from ..sources.tables import table_path
+    from ..streaming.ingest import run_ingest
+
+    use_utc(spark)
+    folder = out or job_folder(spark, "ingest")
+    run_ingest(spark, table_path(root, "bus_messages"), f"{folder}/tables", f"{folder}/checkpoint", logs)
+    return f"{folder}/tables"
+
+
+def ingest_vote_messages(spark, root, out=None):
+    """Stream vote messages into the vote log; return the log as written."""
+    from ..streaming.ingest import read_log
+
+    return read_log(spark, _ingest(spark, root, ["votes_raw", "quarantine"], out), "votes_raw")
+
+
+def ingest_proposal_messages(spark, root, out=None):
+    """Stream the eight proposal subjects into the proposal log; return it as written."""
+    from ..streaming.ingest import read_log
+
+    return read_log(spark, _ingest(spark, root, ["proposals_raw", "quarantine"], out), "proposals_raw")
+
+
+def ingest_dao_messages(spark, root, out=None):
+    """Stream DAO messages into the DAO log; return it as written."""
+    from ..streaming.ingest import read_log
+
+    return read_log(spark, _ingest(spark, root, ["daos_raw", "quarantine"], out), "daos_raw")
+
+
+def ingest_price_messages(spark, root, out=None):
+    """Stream price messages into the price series; return it as written."""
+    from ..streaming.ingest import read_log
+
+    return read_log(spark, _ingest(spark, root, ["token_price", "quarantine"], out), "token_price")
+
+
+def ingest_all_messages(spark, root, out=None):
+    """Route every subject to its log in one streaming job; return the rows each target holds."""
+    from ..streaming.ingest import ingest_counts
+
+    return ingest_counts(spark, _ingest(spark, root, ["votes_raw", "proposals_raw", "daos_raw", "token_price",
+                                                       "quarantine"], out))
+
+
+def message_quarantine(spark, root):
+    """The known-subject messages the decoders reject, with the reason."""
+    from ..sources.messages import quarantine
+
+    return quarantine(_t(spark, root, "bus_messages"))
+
+
+def maintain_vote_rollups(spark, root, out=None, max_files_per_trigger=None):
+    """Read the vote log as a stream, add partial rollup states per batch, and
+    return the merged exact rollups in long form."""
+    from ..sources.tables import table_path
+    from ..streaming.rollups import run_rollup_maintenance
+
+    use_utc(spark)
+    folder = out or job_folder(spark, "rollup_stream")
+    run_rollup_maintenance(spark, table_path(root, "votes_raw"), f"{folder}/rollups", f"{folder}/checkpoint",
+                           max_files_per_trigger)
+    merged = rollups.read_merged_rollups(spark, f"{folder}/rollups")
+    return rollups.rollups_long(merged["dao_month_voters"], merged["dao_voter_start"], merged["voter_start"])
