@@ -52,14 +52,15 @@ def proposal_period_totals(proposals: DataFrame, days: int = 30, as_of=None) ->
         proposals.where(F.col("created_at") >= lo)
         .select(_period(utc_day("created_at"), day, days).alias("p"), "dao_id", "proposal_id")
         .where(F.col("p").isNotNull())
-        .distinct()
     )
-    per_dao = tagged.groupBy("p", "dao_id").agg(F.count("*").alias("n"))
-    return per_dao.agg(
-        F.count_if(F.col("p") == 0).alias("daos"),
-        F.count_if(F.col("p") == 1).alias("daos_prev"),
-        F.coalesce(F.sum(F.when(F.col("p") == 0, F.col("n"))), F.lit(0)).cast("long").alias("proposals"),
-        F.coalesce(F.sum(F.when(F.col("p") == 1, F.col("n"))), F.lit(0)).cast("long").alias("proposals_prev"),
+    per_period = tagged.groupBy("p").agg(
+        F.count_distinct("dao_id").alias("d"), F.count_distinct("proposal_id").alias("n")
+    )
+    return per_period.agg(
+        F.coalesce(F.max(F.when(F.col("p") == 0, F.col("d"))), F.lit(0)).cast("long").alias("daos"),
+        F.coalesce(F.max(F.when(F.col("p") == 1, F.col("d"))), F.lit(0)).cast("long").alias("daos_prev"),
+        F.coalesce(F.max(F.when(F.col("p") == 0, F.col("n"))), F.lit(0)).cast("long").alias("proposals"),
+        F.coalesce(F.max(F.when(F.col("p") == 1, F.col("n"))), F.lit(0)).cast("long").alias("proposals_prev"),
     )
 
 
@@ -138,3 +139,61 @@ def ecosystem_monthly_voters_approx(votes: DataFrame, sketches: DataFrame | None
     total = rollups.sketch_estimates(sk).select(F.col("month_start").alias("period_started"),
                                                F.col("estimate").alias("total"))
     return _monthly(total, _first_votes_by_month(vf), cast="double")
+
+
+# Reference SQL (DuckDB) for as_of 2026-09-20 12:00:00 UTC and 30-day periods.
+
+VOTER_PERIOD_TOTALS_SQL = """
+WITH v AS (SELECT voter, proposal_id, date_diff('day', CAST(created_at AT TIME ZONE 'UTC' AS DATE), DATE '2026-09-20') AS age
+           FROM votes_raw WHERE created_at <= TIMESTAMPTZ '2026-09-20 00:00:00+00')
+SELECT count(DISTINCT voter) FILTER (WHERE age BETWEEN 0 AND 30) AS voters,
+       count(DISTINCT voter) FILTER (WHERE age BETWEEN 31 AND 60) AS voters_prev,
+       count(DISTINCT struct_pack(voter, proposal_id)) FILTER (WHERE age BETWEEN 0 AND 30) AS votes,
+       count(DISTINCT struct_pack(voter, proposal_id)) FILTER (WHERE age BETWEEN 31 AND 60) AS votes_prev
+FROM v
+"""
+
+PROPOSAL_PERIOD_TOTALS_SQL = """
+WITH p AS (SELECT dao_id, proposal_id,
+                  date_diff('day', CAST(created_at AT TIME ZONE 'UTC' AS DATE), DATE '2026-09-20') AS age
+           FROM proposals_raw)
+SELECT count(DISTINCT dao_id) FILTER (WHERE age <= 30) AS daos,
+       count(DISTINCT dao_id) FILTER (WHERE age BETWEEN 31 AND 60) AS daos_prev,
+       count(DISTINCT proposal_id) FILTER (WHERE age <= 30) AS proposals,
+       count(DISTINCT proposal_id) FILTER (WHERE age BETWEEN 31 AND 60) AS proposals_prev
+FROM p
+"""
+
+ECOSYSTEM_TOTALS_SQL = """
+WITH v AS (""" + VOTER_PERIOD_TOTALS_SQL + """), p AS (""" + PROPOSAL_PERIOD_TOTALS_SQL + """)
+SELECT 'daos' AS metric, daos AS current_total, daos_prev AS previous_total FROM p
+UNION ALL SELECT 'proposals', proposals, proposals_prev FROM p
+UNION ALL SELECT 'voters', voters, voters_prev FROM v
+UNION ALL SELECT 'votes', votes, votes_prev FROM v
+"""
+
+_MONTH_GRID_SQL = """
+grid AS (SELECT CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS m FROM tot)
+SELECT m AS period_started, coalesce(tot.total, 0) AS total, coalesce(nw.total_new, 0) AS total_new
+FROM grid LEFT JOIN tot USING (m) LEFT JOIN nw USING (m)
+"""
+
+ECOSYSTEM_MONTHLY_DAOS_SQL = """
+WITH dm AS (SELECT DISTINCT dao_id, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS m FROM proposals_raw),
+tot AS (SELECT m, count(*) AS total FROM dm GROUP BY 1),
+nw AS (SELECT m, count(*) AS total_new FROM (SELECT dao_id, min(m) AS m FROM dm GROUP BY 1) GROUP BY 1),
+""" + _MONTH_GRID_SQL
+
+ECOSYSTEM_MONTHLY_PROPOSALS_SQL = """
+WITH tot AS (SELECT CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS m,
+                    count(DISTINCT proposal_id) AS total FROM proposals_raw GROUP BY 1),
+nw AS (SELECT m, 0 AS total_new FROM tot WHERE false),
+""" + _MONTH_GRID_SQL
+
+ECOSYSTEM_MONTHLY_VOTERS_SQL = """
+WITH tot AS (SELECT CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS m,
+                    count(DISTINCT voter) AS total FROM votes_raw GROUP BY 1),
+nw AS (SELECT m, count(*) AS total_new FROM (
+         SELECT voter, CAST(date_trunc('month', min(created_at) AT TIME ZONE 'UTC') AS DATE) AS m FROM votes_raw GROUP BY 1)
+       GROUP BY 1),
+""" + _MONTH_GRID_SQL

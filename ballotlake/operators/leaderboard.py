@@ -130,3 +130,68 @@ def top_daos(daos: DataFrame, proposals: DataFrame, prices: DataFrame, whitelist
         rank.cast("int").alias("rank"), "dao_id", "voters", "proposals", "avp_token", "avp_usd",
         "token_price", "price_change_pct",
     )
+
+
+# Reference SQL (DuckDB) for as_of 2026-09-20 12:00:00 UTC.
+
+WHITELISTED_DAOS_SQL = """
+SELECT dao_id FROM (
+  SELECT dao_id, disabled, row_number() OVER (PARTITION BY dao_id ORDER BY created_at DESC, disabled DESC) AS rk
+  FROM whitelist WHERE feature_type = 'TOP') WHERE rk = 1 AND NOT disabled
+"""
+
+DAO_COHORT_SQL = """
+SELECT w.dao_id, CASE WHEN w.dao_id IN (SELECT dao_id FROM daos_raw WHERE event_type = 'dao_created'
+                                        AND created_day >= DATE '2026-06-20') THEN 'new' ELSE 'other' END AS cohort
+FROM (""" + WHITELISTED_DAOS_SQL + """) w
+"""
+
+
+def _price_change_sql(start: str) -> str:
+    return f"""
+SELECT dao_id, max(created_at) AS last_tick_at,
+       CAST(arg_max(price, struct_pack(created_at, price)) AS DOUBLE) AS price,
+       CAST(arg_min(price, struct_pack(created_at, price)) AS DOUBLE) AS start_price,
+       CASE WHEN arg_min(price, struct_pack(created_at, price)) = 0 THEN 0.0
+            ELSE 100.0 * (CAST(arg_max(price, struct_pack(created_at, price)) AS DOUBLE)
+                          - CAST(arg_min(price, struct_pack(created_at, price)) AS DOUBLE))
+                 / CAST(arg_min(price, struct_pack(created_at, price)) AS DOUBLE) END AS change_pct
+FROM token_price
+WHERE created_at >= TIMESTAMPTZ '{start}+00' AND created_at <= TIMESTAMPTZ '2026-09-20 12:00:00+00'
+GROUP BY 1
+"""
+
+
+TOKEN_PRICE_CHANGE_SQL = _price_change_sql("2026-09-13 12:00:00")
+
+
+def _snapshots_sql(start: str) -> str:
+    return f"""
+SELECT dao_id, proposal_id, CAST(scores_total AS DOUBLE) AS vp, CAST(votes AS BIGINT) AS voters, spam, state FROM (
+  SELECT *, row_number() OVER (PARTITION BY dao_id, proposal_id
+                               ORDER BY event_time DESC, votes DESC, scores_total DESC, state DESC, spam DESC) AS rk
+  FROM proposals_raw
+  WHERE "end" >= epoch(TIMESTAMPTZ '{start} 00:00:00+00') AND "end" <= epoch(TIMESTAMPTZ '2026-09-20 00:00:00+00'))
+WHERE rk = 1
+"""
+
+
+ENDED_PROPOSAL_SNAPSHOTS_SQL = _snapshots_sql("2026-08-20")
+
+
+def _top_daos_sql(cohort: str, price_start: str, snap_start: str) -> str:
+    return f"""
+WITH c AS ({DAO_COHORT_SQL}), pc AS ({_price_change_sql(price_start)}), s AS ({_snapshots_sql(snap_start)}),
+el AS (SELECT pc.* FROM pc JOIN c USING (dao_id)
+       WHERE c.cohort = '{cohort}' AND pc.last_tick_at >= TIMESTAMPTZ '2026-09-19 12:00:00+00'),
+agg AS (SELECT dao_id, sum(voters) AS voters, count(DISTINCT proposal_id) AS proposals, sum(vp) AS vp_sum
+        FROM s WHERE NOT spam AND state <> 'canceled' AND dao_id IN (SELECT dao_id FROM el) GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY vp_sum / proposals * el.price DESC, dao_id) AS INTEGER) AS rank, dao_id,
+       CAST(voters AS BIGINT) AS voters, proposals, vp_sum / proposals AS avp_token,
+       vp_sum / proposals * el.price AS avp_usd, el.price AS token_price, el.change_pct AS price_change_pct
+FROM agg JOIN el USING (dao_id)
+"""
+
+
+TOP_DAOS_SQL = _top_daos_sql("other", "2026-09-13 12:00:00", "2026-08-20")
+TOP_NEW_DAOS_SQL = _top_daos_sql("new", "2026-09-19 12:00:00", "2025-09-20")

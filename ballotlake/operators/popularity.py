@@ -131,3 +131,51 @@ def popularity_messages(scores: DataFrame) -> DataFrame:
 def publish_popularity_index(scores: DataFrame, path: str) -> None:
     """Write the messages as JSON lines to ``path`` (replacing an earlier run)."""
     popularity_messages(scores).write.mode("overwrite").json(path)
+
+
+# Reference SQL (DuckDB) for as_of 2026-09-20 12:00:00 UTC and 90 days.
+
+KNOWN_DAOS_SQL = "SELECT DISTINCT dao_id FROM daos_raw"
+
+QUALIFIED_PROPOSAL_COUNTS_SQL = """
+SELECT dao_id, count(DISTINCT proposal_id) AS total FROM proposals_raw
+WHERE event_type = 'core.proposal.created' AND created_day <= DATE '2026-09-20' AND created_day >= DATE '2026-06-22'
+  AND proposal_id IN (SELECT proposal_id FROM votes_raw GROUP BY 1 HAVING count(DISTINCT voter) >= 5)
+GROUP BY 1
+"""
+
+DAO_VOTER_COUNTS_SQL = """
+SELECT dao_id, count(DISTINCT voter) AS total FROM votes_raw WHERE created_day >= DATE '2026-06-22' GROUP BY 1
+"""
+
+DAO_VOTE_COUNTS_SQL = """
+SELECT dao_id, count(DISTINCT struct_pack(voter, proposal_id)) AS total FROM votes_raw
+WHERE created_day >= DATE '2026-06-22' GROUP BY 1
+"""
+
+DAO_ACTIVITY_MEASURES_SQL = """
+SELECT dao_id,
+       count(DISTINCT voter) FILTER (WHERE created_day >= DATE '2026-06-22') AS voters_recent,
+       count(DISTINCT struct_pack(voter, proposal_id)) FILTER (WHERE created_day >= DATE '2026-06-22') AS votes_recent,
+       count(DISTINCT voter) AS voters_all,
+       count(DISTINCT struct_pack(voter, proposal_id)) AS votes_all
+FROM votes_raw GROUP BY 1
+"""
+
+ACTIVE_ADDITIVES_SQL = """
+SELECT dao_id, additive FROM (
+  SELECT dao_id, additive, row_number() OVER (PARTITION BY dao_id ORDER BY start_at DESC, additive DESC) AS rk
+  FROM index_additive
+  WHERE start_at <= DATE '2026-09-20' AND (finish_at IS NULL OR finish_at >= DATE '2026-09-20')) WHERE rk = 1
+"""
+
+POPULARITY_INDEX_SQL = """
+WITH k AS (""" + KNOWN_DAOS_SQL + """), p AS (""" + QUALIFIED_PROPOSAL_COUNTS_SQL + """),
+m AS (""" + DAO_ACTIVITY_MEASURES_SQL + """), a AS (""" + ACTIVE_ADDITIVES_SQL + """)
+SELECT dao_id,
+       5 * ln(greatest(coalesce(p.total, 0), exp(1)))
+       + log2(greatest(coalesce(votes_recent, 0), 1)) + 3 * log2(greatest(coalesce(voters_recent, 0), 1))
+       + 0.3 * (log2(greatest(coalesce(votes_all, 0), 1)) + 3 * log2(greatest(coalesce(voters_all, 0), 1)))
+       + coalesce(a.additive, 0) AS popularity_index
+FROM k LEFT JOIN p USING (dao_id) LEFT JOIN m USING (dao_id) LEFT JOIN a USING (dao_id)
+"""

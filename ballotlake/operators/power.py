@@ -123,3 +123,48 @@ def voter_value_summary(values: DataFrame, prices: DataFrame, min_balance: float
             F.coalesce("voters_overflow", F.lit(0)).cast("long").alias("voters_overflow"),
         )
     )
+
+
+# Reference SQL (DuckDB): all-time values, min_balance 1.
+
+LATEST_TOKEN_PRICE_SQL = """
+SELECT dao_id, CAST(price AS DOUBLE) AS price FROM (
+  SELECT dao_id, price, row_number() OVER (PARTITION BY dao_id ORDER BY created_at DESC, price DESC) AS rk
+  FROM token_price) WHERE rk = 1
+"""
+
+VOTER_VALUES_SQL = """
+WITH lp AS (""" + LATEST_TOKEN_PRICE_SQL + """)
+SELECT dao_id, voter, avg(vp) * coalesce(max(lp.price), 0.0) AS value
+FROM votes_raw LEFT JOIN lp USING (dao_id) GROUP BY dao_id, voter
+"""
+
+_BINS_SQL = """
+WITH lp AS (""" + LATEST_TOKEN_PRICE_SQL + """),
+vals AS (SELECT dao_id, voter, avg(vp) * max(lp.price) AS value
+         FROM votes_raw JOIN lp USING (dao_id) WHERE lp.price > 0 GROUP BY dao_id, voter),
+kept AS (SELECT * FROM vals WHERE value >= 1.0),
+lay AS (SELECT dao_id, greatest(min(value), 1.0) AS base, greatest(max(value), 1.0) AS top FROM kept GROUP BY 1),
+lay2 AS (SELECT dao_id, base, top, (SELECT max(k) FROM range(1, 1100) t(k) WHERE base * pow(2.0, k - 1) <= top) AS n
+         FROM lay),
+bins AS (SELECT dao_id, b AS bin, floor(base * pow(2.0, b + 1)) AS upper_bound
+         FROM (SELECT dao_id, base, unnest(range(0, n)) AS b FROM lay2)),
+assigned AS (SELECT k.dao_id, k.voter, k.value,
+                    (SELECT min(bin) FROM bins WHERE bins.dao_id = k.dao_id AND bins.upper_bound > k.value) AS bin
+             FROM kept k)
+"""
+
+VOTER_VALUE_HISTOGRAM_SQL = _BINS_SQL + """
+SELECT dao_id, CAST(bin AS INTEGER) AS bin, upper_bound, count(a.voter) AS voters, coalesce(sum(a.value), 0.0) AS total_value
+FROM bins LEFT JOIN assigned a USING (dao_id, bin) GROUP BY dao_id, bin, upper_bound
+"""
+
+VOTER_VALUE_SUMMARY_SQL = _BINS_SQL + """
+SELECT v.dao_id, max(lp.price) AS price, count(*) AS voters_total, count(*) FILTER (WHERE v.value < 1.0) AS voters_cut,
+       coalesce(sum(v.value) FILTER (WHERE v.value < 1.0), 0.0)
+         + coalesce((SELECT sum(value) FROM assigned a WHERE a.dao_id = v.dao_id AND a.bin IS NOT NULL), 0.0)
+         AS value_total,
+       coalesce(sum(v.value) FILTER (WHERE v.value < 1.0), 0.0) AS value_cut,
+       (SELECT count(*) FROM assigned a WHERE a.dao_id = v.dao_id AND a.bin IS NULL) AS voters_overflow
+FROM vals v JOIN lp USING (dao_id) GROUP BY v.dao_id
+"""

@@ -89,3 +89,63 @@ def proposal_current_state(proposals: DataFrame) -> DataFrame:
             F.col("w.scores_total").cast("double").alias("scores_total"), "w.votes", "w.event_time", "events",
         )
     )
+
+
+# Reference SQL (DuckDB) for the standard parameters: as_of 2026-09-20 12:00:00 UTC.
+
+DAILY_NEW_PROPOSALS_SQL = """
+WITH p AS (SELECT dao_id, proposal_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS d, spam FROM proposals_raw),
+daos AS (SELECT DISTINCT dao_id FROM p),
+c AS (SELECT dao_id, d, count(*) AS proposals, count(*) FILTER (WHERE s) AS spam
+      FROM (SELECT dao_id, d, proposal_id, bool_or(spam) AS s FROM p WHERE d >= DATE '2026-08-20' GROUP BY 1, 2, 3)
+      GROUP BY 1, 2),
+grid AS (SELECT dao_id, CAST(unnest(generate_series(DATE '2026-08-20', DATE '2026-09-20', INTERVAL 1 DAY)) AS DATE) AS d
+         FROM daos UNION SELECT dao_id, d FROM c)
+SELECT dao_id, d AS period_started, coalesce(proposals, 0) AS proposals, coalesce(spam, 0) AS spam
+FROM grid LEFT JOIN c USING (dao_id, d)
+"""
+
+MONTHLY_NEW_PROPOSALS_SQL = """
+WITH p AS (SELECT dao_id, proposal_id, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS m, spam
+           FROM proposals_raw),
+c AS (SELECT dao_id, m, count(*) AS proposals, count(*) FILTER (WHERE s) AS spam
+      FROM (SELECT dao_id, m, proposal_id, bool_or(spam) AS s FROM p GROUP BY 1, 2, 3) GROUP BY 1, 2),
+span AS (SELECT dao_id, min(m) AS lo, max(m) AS hi FROM c GROUP BY 1),
+grid AS (SELECT dao_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS m FROM span)
+SELECT dao_id, m AS period_started, coalesce(proposals, 0) AS proposals, coalesce(spam, 0) AS spam
+FROM grid LEFT JOIN c USING (dao_id, m)
+"""
+
+MONTHLY_NEW_PROPOSALS_WINDOW_SQL = """
+WITH p AS (SELECT dao_id, proposal_id, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS m, spam
+           FROM proposals_raw),
+daos AS (SELECT DISTINCT dao_id FROM p),
+c AS (SELECT dao_id, m, count(*) AS proposals, count(*) FILTER (WHERE s) AS spam
+      FROM (SELECT dao_id, m, proposal_id, bool_or(spam) AS s FROM p WHERE m >= DATE '2026-04-01' GROUP BY 1, 2, 3)
+      GROUP BY 1, 2),
+grid AS (SELECT dao_id, CAST(unnest(generate_series(DATE '2026-04-01', DATE '2026-09-01', INTERVAL 1 MONTH)) AS DATE) AS m
+         FROM daos UNION SELECT dao_id, m FROM c)
+SELECT dao_id, m AS period_started, coalesce(proposals, 0) AS proposals, coalesce(spam, 0) AS spam
+FROM grid LEFT JOIN c USING (dao_id, m)
+"""
+
+PROPOSAL_OUTCOMES_SQL = """
+WITH k AS (SELECT dao_id, proposal_id, state,
+                  row_number() OVER (PARTITION BY dao_id, proposal_id
+                                     ORDER BY created_at DESC, event_time DESC, state DESC) AS rk
+           FROM proposals_raw WHERE state IN ('succeeded', 'failed', 'defeated')),
+daos AS (SELECT DISTINCT dao_id FROM proposals_raw)
+SELECT dao_id, count(*) FILTER (WHERE state = 'succeeded') AS succeeded, count(state) AS finished
+FROM daos LEFT JOIN (SELECT * FROM k WHERE rk = 1) USING (dao_id) GROUP BY 1
+"""
+
+PROPOSAL_CURRENT_STATE_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY dao_id, proposal_id
+                                        ORDER BY event_time DESC, votes DESC, scores_total DESC, state DESC,
+                                                 spam DESC) AS rk,
+                  count(*) OVER (PARTITION BY dao_id, proposal_id) AS events
+           FROM proposals_raw)
+SELECT dao_id, proposal_id, created_at, start, "end", state, spam, CAST(scores_total AS DOUBLE) AS scores_total,
+       votes, event_time, events
+FROM r WHERE rk = 1
+"""

@@ -135,3 +135,23 @@ def read_merged_rollups(spark, rollup_root: str) -> dict[str, DataFrame]:
         "voter_start": merge_voter_start(read["voter_start"]),
         "month_voter_sketch": merge_month_voter_sketch(read["month_voter_sketch"]),
     }
+
+
+# Reference SQL (DuckDB) of the exact rollups.
+
+DAO_MONTH_VOTERS_SQL = """
+SELECT DISTINCT dao_id, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS month_start, voter
+FROM votes_raw
+"""
+
+DAO_VOTER_FIRST_VOTE_SQL = "SELECT dao_id, voter, min(created_at) AS first_vote_at FROM votes_raw GROUP BY 1, 2"
+
+VOTER_FIRST_VOTE_SQL = "SELECT voter, min(created_at) AS first_vote_at FROM votes_raw GROUP BY 1"
+
+VOTE_ROLLUPS_SQL = """
+SELECT 'dao_month_voters' AS rollup, dao_id, month_start, voter, CAST(NULL AS TIMESTAMPTZ) AS first_vote_at
+FROM (""" + DAO_MONTH_VOTERS_SQL + """)
+UNION ALL SELECT 'dao_voter_start', dao_id, CAST(NULL AS DATE), voter, first_vote_at FROM (""" + DAO_VOTER_FIRST_VOTE_SQL + """)
+UNION ALL SELECT 'voter_start', CAST(NULL AS VARCHAR), CAST(NULL AS DATE), voter, first_vote_at
+FROM (""" + VOTER_FIRST_VOTE_SQL + """)
+"""

@@ -278,3 +278,111 @@ def top_voters_report(votes: DataFrame, months: int = 3, offset: int = 0, limit:
     return ranked.join(totals, "dao_id").select(
         "dao_id", F.col("rank").cast("int"), "voter", "vp_avg", "votes_count", "total_avg_vp", "voters"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the standard
+# parameters: as_of 2026-09-20 12:00:00 UTC.  Tests compare the operators with it.
+
+DAILY_ACTIVE_VOTERS_SQL = """
+WITH v AS (SELECT dao_id, voter, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS d,
+                  created_at AT TIME ZONE 'UTC' AS ts FROM votes_raw),
+daos AS (SELECT DISTINCT dao_id FROM v),
+fv AS (SELECT dao_id, voter, CAST(min(ts) AS DATE) AS d FROM v GROUP BY 1, 2),
+act AS (SELECT dao_id, d, count(DISTINCT voter) AS n FROM v WHERE d > DATE '2026-08-20' GROUP BY 1, 2),
+nw AS (SELECT dao_id, d, count(*) AS n FROM fv WHERE d > DATE '2026-08-20' GROUP BY 1, 2),
+grid AS (SELECT dao_id, CAST(unnest(generate_series(DATE '2026-08-20', DATE '2026-09-20', INTERVAL 1 DAY)) AS DATE) AS d
+         FROM daos UNION SELECT dao_id, d FROM act UNION SELECT dao_id, d FROM nw)
+SELECT dao_id, d AS period_started, coalesce(act.n, 0) AS active_voters, coalesce(nw.n, 0) AS new_voters
+FROM grid LEFT JOIN act USING (dao_id, d) LEFT JOIN nw USING (dao_id, d)
+"""
+
+MONTHLY_ACTIVE_VOTERS_SQL = """
+WITH v AS (SELECT dao_id, voter, created_at AT TIME ZONE 'UTC' AS ts FROM votes_raw),
+act AS (SELECT dao_id, CAST(date_trunc('month', ts) AS DATE) AS m, count(DISTINCT voter) AS n FROM v GROUP BY 1, 2),
+fv AS (SELECT dao_id, voter, CAST(date_trunc('month', min(ts)) AS DATE) AS m FROM v GROUP BY 1, 2),
+nw AS (SELECT dao_id, m, count(*) AS n FROM fv GROUP BY 1, 2),
+span AS (SELECT dao_id, min(m) AS lo, max(m) AS hi FROM act GROUP BY 1),
+grid AS (SELECT dao_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS m FROM span)
+SELECT dao_id, m AS period_started, coalesce(act.n, 0) AS active_voters, coalesce(nw.n, 0) AS new_voters
+FROM grid LEFT JOIN act USING (dao_id, m) LEFT JOIN nw USING (dao_id, m)
+"""
+
+MONTHLY_ACTIVE_VOTERS_WINDOW_SQL = """
+WITH v AS (SELECT dao_id, voter, created_at AT TIME ZONE 'UTC' AS ts FROM votes_raw),
+daos AS (SELECT DISTINCT dao_id FROM v),
+act AS (SELECT dao_id, CAST(date_trunc('month', ts) AS DATE) AS m, count(DISTINCT voter) AS n FROM v GROUP BY 1, 2),
+fv AS (SELECT dao_id, voter, CAST(date_trunc('month', min(ts)) AS DATE) AS m FROM v GROUP BY 1, 2),
+nw AS (SELECT dao_id, m, count(*) AS n FROM fv GROUP BY 1, 2),
+grid AS (SELECT dao_id, CAST(unnest(generate_series(DATE '2026-04-01', DATE '2026-09-01', INTERVAL 1 MONTH)) AS DATE) AS m
+         FROM daos UNION SELECT dao_id, m FROM act WHERE m >= DATE '2026-04-01')
+SELECT dao_id, m AS period_started, coalesce(act.n, 0) AS active_voters, coalesce(nw.n, 0) AS new_voters
+FROM grid LEFT JOIN act USING (dao_id, m) LEFT JOIN nw USING (dao_id, m)
+"""
+
+VOTER_BUCKETS_SQL = """
+WITH n AS (SELECT dao_id, voter, count(DISTINCT proposal_id) AS n FROM votes_raw GROUP BY 1, 2),
+b AS (SELECT dao_id, CASE WHEN n >= 13 THEN 6 WHEN n >= 8 THEN 5 WHEN n >= 5 THEN 4 WHEN n >= 3 THEN 3
+                          WHEN n = 2 THEN 2 ELSE 1 END AS bucket FROM n),
+c AS (SELECT dao_id, bucket, count(*) AS voters FROM b GROUP BY 1, 2),
+lo AS (SELECT dao_id, min(bucket) AS lo FROM c GROUP BY 1),
+grid AS (SELECT dao_id, unnest(range(lo, 7)) AS bucket FROM lo)
+SELECT dao_id, CAST(bucket AS INTEGER) AS bucket,
+       CASE bucket WHEN 1 THEN '1' WHEN 2 THEN '2' WHEN 3 THEN '3-4' WHEN 4 THEN '5-7' WHEN 5 THEN '8-12' ELSE '13+' END
+         AS label,
+       coalesce(voters, 0) AS voters
+FROM grid LEFT JOIN c USING (dao_id, bucket)
+"""
+
+VOTE_FREQUENCY_SQL = """
+SELECT dao_id, n AS proposals_voted, count(*) AS voters
+FROM (SELECT dao_id, voter, count(DISTINCT proposal_id) AS n FROM votes_raw GROUP BY 1, 2)
+GROUP BY 1, 2
+"""
+
+VOTER_BUCKETS_CUMULATIVE_SQL = """
+WITH n AS (SELECT dao_id, voter, count(DISTINCT proposal_id) AS n FROM votes_raw GROUP BY 1, 2)
+SELECT dao_id, 1 AS threshold, '1' AS label, count(*) FILTER (WHERE n >= 1) AS voters FROM n GROUP BY 1
+UNION ALL SELECT dao_id, 2, '2', count(*) FILTER (WHERE n >= 2) FROM n GROUP BY 1
+UNION ALL SELECT dao_id, 5, '5', count(*) FILTER (WHERE n >= 5) FROM n GROUP BY 1
+UNION ALL SELECT dao_id, 10, '10+', count(*) FILTER (WHERE n >= 10) FROM n GROUP BY 1
+"""
+
+EXCLUSIVE_VOTERS_SQL = """
+WITH e AS (SELECT DISTINCT dao_id, voter FROM votes_raw),
+d AS (SELECT voter, count(*) AS k FROM e GROUP BY 1)
+SELECT dao_id, count(*) FILTER (WHERE k = 1) AS exclusive, count(*) AS total FROM e JOIN d USING (voter) GROUP BY 1
+"""
+
+MUTUAL_DAOS_SQL = """
+WITH e AS (SELECT DISTINCT dao_id, voter FROM votes_raw),
+n AS (SELECT dao_id, count(*) AS n FROM e GROUP BY 1),
+p AS (SELECT a.dao_id, b.dao_id AS other_dao_id, count(*) AS shared
+      FROM e a JOIN e b ON a.voter = b.voter AND a.dao_id <> b.dao_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY dao_id ORDER BY shared DESC, other_dao_id) AS rk FROM p)
+SELECT dao_id, CAST(rk AS INTEGER) AS rank, other_dao_id, shared AS shared_voters, 100.0 * shared / n.n AS percent
+FROM r JOIN n USING (dao_id) WHERE rk <= 5
+"""
+
+TOP_VOTERS_SQL = """
+WITH p AS (SELECT dao_id, voter, avg(vp) AS vp_avg, count(DISTINCT proposal_id) AS votes_count,
+                  max(created_at) AS last_vote FROM votes_raw GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY dao_id
+                                   ORDER BY vp_avg DESC, votes_count DESC, last_vote DESC, voter) AS rk FROM p)
+SELECT dao_id, CAST(rk AS INTEGER) AS rank, voter, vp_avg, votes_count FROM r WHERE rk <= 10
+"""
+
+VOTING_POWER_TOTALS_SQL = """
+SELECT dao_id, sum(vp_avg) AS total_avg_vp, count(*) AS voters
+FROM (SELECT dao_id, voter, avg(vp) AS vp_avg FROM votes_raw GROUP BY 1, 2) GROUP BY 1
+"""
+
+TOP_VOTERS_REPORT_SQL = """
+WITH p AS (SELECT dao_id, voter, avg(vp) AS vp_avg, count(DISTINCT proposal_id) AS votes_count,
+                  max(created_at) AS last_vote FROM votes_raw
+           WHERE created_at >= TIMESTAMPTZ '2026-06-20 00:00:00+00' GROUP BY 1, 2),
+t AS (SELECT dao_id, sum(vp_avg) AS total_avg_vp, count(*) AS voters FROM p GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY dao_id
+                                   ORDER BY vp_avg DESC, votes_count DESC, last_vote DESC, voter) AS rk FROM p)
+SELECT dao_id, CAST(rk AS INTEGER) AS rank, voter, vp_avg, votes_count, total_avg_vp, voters
+FROM r JOIN t USING (dao_id) WHERE rk <= 10
+"""

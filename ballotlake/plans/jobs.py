@@ -339,3 +339,16 @@ def maintain_vote_rollups(spark, root, out=None, max_files_per_trigger=None):
                            max_files_per_trigger)
     merged = rollups.read_merged_rollups(spark, f"{folder}/rollups")
     return rollups.rollups_long(merged["dao_month_voters"], merged["dao_voter_start"], merged["voter_start"])
+
+
+def fill_gaps(spark, root):
+    """Daily vote rows per DAO over each DAO's whole active span, with zero rows
+    for days without votes: the gap filler applied to a plain daily count."""
+    from pyspark.sql import functions as F
+
+    from ..functions.series import fill_gaps as fill
+    from ..functions.time import utc_day
+
+    votes = _t(spark, root, "votes_raw")
+    daily = votes.groupBy("dao_id", utc_day("created_at").alias("period_started")).agg(F.count("*").alias("votes"))
+    return fill(daily, ["dao_id"], "period_started", "day")

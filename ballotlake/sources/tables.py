@@ -44,3 +44,18 @@ def upgrade_event_log(old_rows: DataFrame, current: DataFrame, as_of) -> DataFra
         if field.name not in old_rows.columns:
             upgraded = upgraded.withColumn(field.name, fills.get(field.name, F.lit(None)).cast(field.dataType))
     return current.unionByName(upgraded.select(*current.columns))
+
+
+# Reference SQL (DuckDB) of the table-level jobs.
+
+LOAD_VOTE_LOG_SQL = """
+SELECT dao_id, coalesce(created_day, CAST(created_at AT TIME ZONE 'UTC' AS DATE)) AS created_day, created_at,
+       proposal_id, voter, app, choice, vp, vp_by_strategy, vp_state
+FROM votes_raw
+"""
+
+UPGRADE_PROPOSAL_LOG_SQL = """
+SELECT * FROM proposals_raw
+UNION ALL
+SELECT *, TIMESTAMPTZ '2026-09-20 12:00:00+00' AS event_time, false AS spam FROM proposals_legacy
+"""
