@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -43,43 +43,62 @@ def fill_gaps(
 ) -> DataFrame:
     """Add zero rows for the missing points of each key's series.
 
-    ``df`` holds at most one row per (keys, axis).  For every key (taken from
-    ``key_frame`` when given, else from ``df``) the series runs from ``start``
-    through ``stop``, both inclusive; an omitted bound is the key's observed
-    minimum or maximum.  Rows of ``df`` outside the bounds are kept.  Numeric
-    value columns of the added rows are 0, others null.
+    ``df`` holds at most one row per (keys, axis).  Each key's series runs from
+    ``start`` through ``stop``, both inclusive; an omitted bound is the key's
+    observed minimum or maximum.  Rows of ``df`` outside the bounds are kept.
+    Numeric value columns of added rows are 0, others null.
 
-    The grid is generated per key with ``sequence`` and merged with the data by
-    one aggregation on (keys, axis), so the only shuffle is on the output key and
-    the grid never leaves the executors."""
+    The keys are those of ``df``; a row with a null axis value marks a key
+    without points of its own (it gets the grid and is otherwise dropped).  A
+    per-key window finds each key's first and last point and one row per key
+    generates the grid, so ``df`` is read once and no join is needed.  With
+    ``key_frame`` and both bounds, every key of ``key_frame`` gets the range
+    instead.  Either way the grid is merged with the data by one aggregation
+    on (keys, axis).  Per-key windows hold one row per point of a key's series,
+    bounded by the length of the series, never by the raw data."""
     keys = list(keys)
     values = [f for f in df.schema.fields if f.name not in keys and f.name != axis]
-    if key_frame is None:
-        key_frame = df.select(*keys).distinct() if keys else None
-    if start is None or stop is None:
-        observed = df.groupBy(*keys).agg(F.min(axis).alias("_lo"), F.max(axis).alias("_hi"))
-        bounds = key_frame.join(observed, keys, "left") if keys else observed
-    else:
-        bounds = key_frame if keys else df.sparkSession.range(1).drop("id")
-    lo = _bound(start, "_lo", step)
-    hi = _bound(stop, "_hi", step)
-    grid = bounds.select(
-        *keys,
-        F.explode(F.when(lo <= hi, F.sequence(lo, hi, _step(step)))).alias(axis),
-    )
-    if step == "int":
-        grid = grid.withColumn(axis, F.col(axis).cast(df.schema[axis].dataType))
-    zeros = grid.select(
-        *keys,
-        axis,
-        *[
-            (F.lit(0) if isinstance(f.dataType, NumericType) else F.lit(None)).cast(f.dataType).alias(f.name)
+    names = [f.name for f in values]
+
+    def zero(f):
+        return (F.lit(0) if isinstance(f.dataType, NumericType) else F.lit(None)).cast(f.dataType)
+
+    def finish(merged: DataFrame) -> DataFrame:
+        aggs = [
+            (F.sum(f.name) if isinstance(f.dataType, NumericType) else F.max(f.name)).cast(f.dataType).alias(f.name)
             for f in values
-        ],
+        ]
+        return merged.groupBy(*keys, axis).agg(*aggs).select(*df.columns)
+
+    axis_type = df.schema[axis].dataType
+    if key_frame is not None or not keys:
+        if start is not None and stop is not None:
+            lo, hi = _bound(start, "_lo", step), _bound(stop, "_hi", step)
+            frame = key_frame if keys else df.sparkSession.range(1).drop("id")
+            grid = frame.select(*keys, F.explode(F.when(lo <= hi, F.sequence(lo, hi, _step(step)))).alias(axis))
+            zeros = grid.select(*keys, F.col(axis).cast(axis_type).alias(axis),
+                                *[zero(f).alias(f.name) for f in values])
+            return finish(df.where(F.col(axis).isNotNull()).select(*keys, axis, *names).unionByName(zeros))
+
+    part = keys if keys else [F.lit(0)]
+    w = Window.partitionBy(*part)
+    lo = _bound(start, "_lo", step) if start is not None else F.col("_lo")
+    hi = _bound(stop, "_hi", step) if stop is not None else F.col("_hi")
+    point = F.struct(F.col(axis).alias(axis), *[F.col(n).alias(n) for n in names])
+
+    def grid_point(a):
+        return F.struct(a.cast(axis_type).alias(axis), *[zero(f).alias(f.name) for f in values])
+
+    empty = F.filter(F.array(point), lambda _: F.lit(False))
+    own = F.when(F.col(axis).isNotNull(), F.array(point)).otherwise(empty)
+    grid = F.when(F.col("_gen") & (lo <= hi), F.transform(F.sequence(lo, hi, _step(step)), grid_point)).otherwise(empty)
+    spread = (
+        df.select(
+            *keys, axis, *names,
+            F.min(axis).over(w).alias("_lo"), F.max(axis).over(w).alias("_hi"),
+            (F.row_number().over(w.orderBy(F.col(axis).asc_nulls_first())) == 1).alias("_gen"),
+        )
+        .select(*keys, F.explode(F.concat(grid, own)).alias("_p"))
+        .select(*keys, "_p.*")
     )
-    merged = df.select(*keys, axis, *[f.name for f in values]).unionByName(zeros)
-    aggs = [
-        (F.sum(f.name) if isinstance(f.dataType, NumericType) else F.max(f.name)).cast(f.dataType).alias(f.name)
-        for f in values
-    ]
-    return merged.groupBy(*keys, axis).agg(*aggs).select(*df.columns)
+    return finish(spread)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.series import fill_gaps
@@ -90,15 +90,22 @@ def _monthly(total: DataFrame, new: DataFrame, cast: str = "long") -> DataFrame:
     return fill_gaps(joined, [], "period_started", "month")
 
 
+def _first_period_counts(pairs: DataFrame, who: str) -> DataFrame:
+    """From distinct (who, period_started) rows: per period, how many there are
+    and how many have it as their first period (a window over each one's own
+    periods, so no join)."""
+    first = F.min("period_started").over(Window.partitionBy(who))
+    return (
+        pairs.select("period_started", (F.col("period_started") == first).alias("is_new"))
+        .groupBy("period_started")
+        .agg(F.count("*").alias("total"), F.count_if("is_new").alias("total_new"))
+    )
+
+
 def ecosystem_monthly_daos(proposals: DataFrame) -> DataFrame:
     """Per month: DAOs with a proposal created, and DAOs whose first one it was."""
     dao_months = proposals.select("dao_id", utc_month("created_at").alias("period_started")).distinct()
-    total = dao_months.groupBy("period_started").agg(F.count("*").alias("total"))
-    new = (
-        dao_months.groupBy("dao_id").agg(F.min("period_started").alias("period_started"))
-        .groupBy("period_started").agg(F.count("*").alias("total_new"))
-    )
-    return _monthly(total, new)
+    return fill_gaps(_first_period_counts(dao_months, "dao_id"), [], "period_started", "month")
 
 
 def ecosystem_monthly_proposals(proposals: DataFrame) -> DataFrame:
@@ -120,14 +127,15 @@ def _first_votes_by_month(voter_first: DataFrame) -> DataFrame:
 def ecosystem_monthly_voters(votes: DataFrame, dao_month: DataFrame | None = None,
                              voter_first: DataFrame | None = None) -> DataFrame:
     """Per month: distinct voters anywhere, and voters whose first vote anywhere
-    fell in it.  Uses merged rollups when given."""
-    dm = dao_month if dao_month is not None else rollups.dao_month_voters(votes)
-    vf = voter_first if voter_first is not None else rollups.voter_start(rollups.dao_voter_start(votes))
-    total = (
-        dm.select(F.col("month_start").alias("period_started"), "voter").distinct()
-        .groupBy("period_started").agg(F.count("*").alias("total"))
-    )
-    return _monthly(total, _first_votes_by_month(vf))
+    fell in it.  Uses merged rollups when given, else one scan of the votes."""
+    if dao_month is not None and voter_first is not None:
+        total = (
+            dao_month.select(F.col("month_start").alias("period_started"), "voter").distinct()
+            .groupBy("period_started").agg(F.count("*").alias("total"))
+        )
+        return _monthly(total, _first_votes_by_month(voter_first))
+    voter_months = votes.select("voter", utc_month("created_at").alias("period_started")).distinct()
+    return fill_gaps(_first_period_counts(voter_months, "voter"), [], "period_started", "month")
 
 
 def ecosystem_monthly_voters_approx(votes: DataFrame, sketches: DataFrame | None = None,

@@ -42,9 +42,14 @@ def _binned(values: DataFrame, prices: DataFrame, min_balance: float):
     n = the largest integer with base x 2^(n-1) <= top.  Bin i has the exclusive
     upper bound floor(base x 2^(i+1)).  Bounds are base times exact powers of
     two.  A value's bin is found by testing the bounds around a logarithmic
-    estimate, so the assignment itself is an exact comparison."""
+    estimate, so the assignment itself is an exact comparison.
+
+    The values of priced DAOs are checkpointed once: the layout, the binning
+    and the totals all read them, and none goes back to the vote log."""
+    from ..session import materialize
+
     priced = latest_token_price(prices).where(F.col("price") > 0)
-    vals = values.join(priced, "dao_id", "left_semi")
+    vals = materialize(values.join(priced, "dao_id", "left_semi"))
     kept = F.col("value") >= F.lit(float(min_balance))
     layout = (
         vals.where(kept)

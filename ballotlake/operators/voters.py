@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranking import top_k_per_group
@@ -28,22 +28,48 @@ def daily_active_voters(votes: DataFrame, as_of, dao_start: DataFrame | None = N
 
     Days after ``S = T - 1 month`` count; the series is zero-filled from S
     through T, so day S is always 0, and later days with votes are kept.
-    First votes come from the whole history (or a merged ``dao_voter_start``)."""
+    First votes come from the whole history.
+
+    One scan: votes are clustered by (dao_id, voter); each voter's days after S
+    and its older history (as one row) are aggregated, and a window over the
+    voter's own rows finds its first vote."""
     day = report_day(as_of)
     since = add_months(day, -1)
-    first = dao_start if dao_start is not None else rollups.dao_voter_start(votes)
+    cut = lit_instant(midnight(since) + _one_day())
+    if dao_start is not None:
+        return _daily_from_rollup(votes, dao_start, day, since, cut)
+    recent_day = F.when(F.col("created_at") >= cut, utc_day("created_at"))
+    per_day = (
+        votes.select("dao_id", "voter", "created_at", recent_day.alias("d"))
+        .repartition("dao_id", "voter")
+        .groupBy("dao_id", "voter", "d")
+        .agg(F.min("created_at").alias("first_at"))
+    )
+    first_day = utc_day(F.min("first_at").over(Window.partitionBy("dao_id", "voter")))
+    counts = (
+        per_day.select("dao_id", "d", (F.col("d") == first_day).alias("is_new"))
+        .groupBy("dao_id", F.col("d").alias("period_started"))
+        .agg(
+            F.count("d").alias("active_voters"),
+            F.count_if(F.col("is_new")).alias("new_voters"),
+        )
+    )
+    return fill_gaps(counts, ["dao_id"], "period_started", "day", since, day)
+
+
+def _daily_from_rollup(votes, dao_start, day, since, cut):
     active = (
-        votes.where(F.col("created_at") >= lit_instant(midnight(since) + _one_day()))
+        votes.where(F.col("created_at") >= cut)
         .groupBy("dao_id", utc_day("created_at").alias("period_started"))
         .agg(F.count_distinct("voter").alias("active_voters"))
     )
     new = (
-        first.where(F.col("first_vote_at") >= lit_instant(midnight(since) + _one_day()))
-        .groupBy("dao_id", utc_day("first_vote_at").alias("period_started"))
-        .agg(F.count("*").alias("new_voters"))
+        dao_start.groupBy("dao_id", "voter").agg(F.min("first_vote_at").alias("first_vote_at"))
+        .select("dao_id", F.when(F.col("first_vote_at") >= cut, utc_day("first_vote_at")).alias("period_started"))
+        .groupBy("dao_id", "period_started").agg(F.count("period_started").alias("new_voters"))
     )
     joined = active.join(new, ["dao_id", "period_started"], "full").fillna(0, ["active_voters", "new_voters"])
-    return fill_gaps(joined, ["dao_id"], "period_started", "day", since, day, key_frame=first.select("dao_id").distinct())
+    return fill_gaps(joined, ["dao_id"], "period_started", "day", since, day)
 
 
 def daily_active_voters_approx(votes: DataFrame, as_of, rsd: float = 0.01) -> DataFrame:
@@ -52,12 +78,16 @@ def daily_active_voters_approx(votes: DataFrame, as_of, rsd: float = 0.01) -> Da
     that day through T, later days with votes kept."""
     day = report_day(as_of)
     since = add_months(day, -1)
+    cut = lit_instant(midnight(since) + _one_day())
+    d = F.when(F.col("created_at") >= cut, utc_day("created_at"))
     active = (
-        votes.where(F.col("created_at") >= lit_instant(midnight(since) + _one_day()))
-        .groupBy("dao_id", utc_day("created_at").alias("period_started"))
-        .agg(F.approx_count_distinct("voter", rsd).cast("double").alias("active_voters"))
+        votes.select("dao_id", d.alias("d"), "voter")
+        .groupBy("dao_id", "d")
+        .agg(F.approx_count_distinct("voter", rsd).alias("n"))
+        .select("dao_id", F.col("d").alias("period_started"),
+                F.when(F.col("d").isNotNull(), F.col("n")).otherwise(0).cast("double").alias("active_voters"))
     )
-    return fill_gaps(active, ["dao_id"], "period_started", "day", since, day, key_frame=_daos(votes))
+    return fill_gaps(active, ["dao_id"], "period_started", "day", since, day)
 
 
 def _one_day():
@@ -79,25 +109,27 @@ def monthly_active_voters(
     ``months=0`` spans each DAO's first through last active month.  ``months=N``
     gives the N calendar months ending with ``as_of``'s month (plus later months
     with votes); earlier months give no row.  Reads the merged rollups when
-    given, else derives them from ``votes``."""
-    dm = dao_month if dao_month is not None else rollups.dao_month_voters(votes)
-    first = dao_start if dao_start is not None else rollups.dao_voter_start(votes)
-    lo = None
-    if months:
-        lo = add_months(month_start(report_day(as_of)), -(months - 1))
-        dm = dm.where(F.col("month_start") >= lit_day(lo))
-    active = dm.groupBy("dao_id", F.col("month_start").alias("period_started")).agg(
-        F.count("*").alias("active_voters")
+    given; otherwise one scan of the votes: distinct voter-months (combined
+    map-side), a window over each voter's months for its first one, then a
+    count per DAO and month."""
+    lo = add_months(month_start(report_day(as_of)), -(months - 1)) if months else None
+    if dao_month is not None and dao_start is not None:
+        vm = dao_month.select("dao_id", "voter", F.col("month_start").alias("m")).distinct()
+        first = dao_start.groupBy("dao_id", "voter").agg(utc_month(F.min("first_vote_at")).alias("first_m"))
+        tagged = vm.join(first, ["dao_id", "voter"], "left")
+    else:
+        vm = votes.select("dao_id", "voter", utc_month("created_at").alias("m")).distinct()
+        tagged = vm.withColumn("first_m", F.min("m").over(Window.partitionBy("dao_id", "voter")))
+    period = F.col("m") if lo is None else F.when(F.col("m") >= lit_day(lo), F.col("m"))
+    counts = (
+        tagged.select("dao_id", period.alias("period_started"), (F.col("m") == F.col("first_m")).alias("is_new"))
+        .groupBy("dao_id", "period_started")
+        .agg(F.count("period_started").alias("active_voters"),
+             F.count_if(F.col("is_new") & F.col("period_started").isNotNull()).alias("new_voters"))
     )
-    new = first.select("dao_id", utc_month("first_vote_at").alias("period_started"))
-    if lo is not None:
-        new = new.where(F.col("period_started") >= lit_day(lo))
-    new = new.groupBy("dao_id", "period_started").agg(F.count("*").alias("new_voters"))
-    joined = active.join(new, ["dao_id", "period_started"], "full").fillna(0, ["active_voters", "new_voters"])
-    if not months:
-        return fill_gaps(joined, ["dao_id"], "period_started", "month")
-    hi = month_start(report_day(as_of))
-    return fill_gaps(joined, ["dao_id"], "period_started", "month", lo, hi, key_frame=first.select("dao_id").distinct())
+    if lo is None:
+        return fill_gaps(counts, ["dao_id"], "period_started", "month")
+    return fill_gaps(counts, ["dao_id"], "period_started", "month", lo, month_start(report_day(as_of)))
 
 
 def voter_proposal_counts(votes: DataFrame) -> DataFrame:
@@ -131,8 +163,7 @@ def voter_buckets(votes: DataFrame) -> DataFrame:
         .groupBy("dao_id", _bucket_of(F.col("n")).cast("int").alias("bucket"))
         .agg(F.count("*").alias("voters"))
     )
-    lowest = counts.groupBy("dao_id").agg(F.min("bucket").alias("lo"))
-    filled = fill_gaps(counts, ["dao_id"], "bucket", "int", F.col("lo"), 6, key_frame=lowest)
+    filled = fill_gaps(counts, ["dao_id"], "bucket", "int", stop=6)
     return filled.select("dao_id", "bucket", _bucket_label(F.col("bucket")).alias("label"), "voters")
 
 
@@ -166,25 +197,20 @@ def voter_buckets_cumulative(votes: DataFrame, thresholds: Sequence[int] = (1, 2
     return per_dao.select("dao_id", F.inline(rows))
 
 
+def voter_dao_edges(votes: DataFrame, dao_start: DataFrame | None = None) -> DataFrame:
+    """Distinct (dao_id, voter) edges with each voter's number of DAOs, ``daos``.
+
+    The degree is a window over the voter's own edges, so it needs no join;
+    a voter's window holds at most one row per DAO."""
+    src = dao_start if dao_start is not None else votes
+    edges = src.select("dao_id", "voter").distinct()
+    return edges.withColumn("daos", F.count("*").over(Window.partitionBy("voter")))
+
+
 def exclusive_voters(votes: DataFrame, dao_start: DataFrame | None = None) -> DataFrame:
-    """Per DAO: voters with no vote under any other dao_id, and all its voters.
-
-    A voter is exclusive when it has exactly one DAO; that DAO is then its
-    ``min(dao_id)``.  Two aggregations replace a join of the edge list with the
-    voter degrees, so voters of every DAO never meet in one task."""
-    edges = (dao_start if dao_start is not None else rollups.dao_voter_start(votes)).select("dao_id", "voter")
-    edges = edges.distinct() if dao_start is not None else edges
-    totals = edges.groupBy("dao_id").agg(F.count("*").alias("total"))
-    exclusive = (
-        edges.groupBy("voter")
-        .agg(F.count("*").alias("daos"), F.min("dao_id").alias("dao_id"))
-        .where(F.col("daos") == 1)
-        .groupBy("dao_id")
-        .agg(F.count("*").alias("exclusive"))
-    )
-    return (
-        totals.join(exclusive, "dao_id", "left")
-        .select("dao_id", F.coalesce("exclusive", F.lit(0)).cast("long").alias("exclusive"), "total")
+    """Per DAO: voters with no vote under any other dao_id, and all its voters."""
+    return voter_dao_edges(votes, dao_start).groupBy("dao_id").agg(
+        F.count_if(F.col("daos") == 1).alias("exclusive"), F.count("*").alias("total")
     )
 
 
@@ -197,21 +223,23 @@ def mutual_daos(votes: DataFrame, limit: int = 5, dao_start: DataFrame | None =
     """Per DAO A, the ``limit`` other DAOs sharing the most voters with it.
 
     ``percent`` is 100 x shared / A's voters; ties go to the smaller
-    ``other_dao_id``.  The overlap of every DAO pair is counted exactly from the
-    merged voter-DAO edge list: edges of each voter are joined with themselves.
-    The edge list is deduplicated first, so the cost is the sum over voters of
-    their DAO count squared, never the raw vote count.  Voters in more than
-    ``HOT_VOTER_DAOS`` DAOs are split over ``spread`` tasks by the partner DAO,
-    so the pairs of a voter who votes everywhere do not land in one task."""
-    edges = (dao_start if dao_start is not None else rollups.dao_voter_start(votes)).select("dao_id", "voter").distinct()
-    degree = edges.groupBy("voter").agg(F.count("*").alias("deg"))
-    tagged = edges.join(degree, "voter")
-    hot = F.col("deg") > HOT_VOTER_DAOS
-    left = tagged.select(
-        "voter", F.col("dao_id"),
+    ``other_dao_id``.  The overlap of every DAO pair that shares a voter is
+    counted exactly with a self-join of the voter-DAO edge list on the voter.
+    The edge list is deduplicated and checkpointed first, so the join costs the
+    sum over voters of their DAO count squared, never the raw vote count, and
+    the votes are scanned once.  Voters in more than ``HOT_VOTER_DAOS`` DAOs are
+    split over ``spread`` tasks by the partner DAO, so the pairs of a voter who
+    votes everywhere are not produced by one task; pair counts are combined
+    map-side before the shuffle on (dao_id, other_dao_id)."""
+    from ..session import materialize
+
+    edges = materialize(voter_dao_edges(votes, dao_start))
+    hot = F.col("daos") > HOT_VOTER_DAOS
+    left = edges.select(
+        "voter", "dao_id",
         F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))).alias("part"),
     )
-    right = tagged.select(
+    right = edges.select(
         "voter", F.col("dao_id").alias("other_dao_id"),
         F.when(hot, F.pmod(F.xxhash64("dao_id"), F.lit(spread))).otherwise(F.lit(0)).alias("part"),
     )
@@ -272,7 +300,9 @@ def top_voters_report(votes: DataFrame, months: int = 3, offset: int = 0, limit:
 
     The per-voter aggregate is computed once and feeds both the ranking and the
     totals."""
-    power = voter_power(votes, months, as_of)
+    from ..session import materialize
+
+    power = materialize(voter_power(votes, months, as_of))
     totals = power.groupBy("dao_id").agg(F.sum("vp_avg").alias("total_avg_vp"), F.count("*").alias("voters"))
     ranked = _rank_voters(power, offset, limit)
     return ranked.join(totals, "dao_id").select(

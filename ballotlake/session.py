@@ -60,3 +60,12 @@ def job_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job under the shared root."""
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame that
+    reads it back.  Used where an intermediate result feeds several branches of
+    one plan: the input is scanned once, and a lost executor costs a re-read of
+    the checkpoint files rather than a recomputation from the raw tables."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
