@@ -129,8 +129,8 @@ def popularity_messages(scores: DataFrame) -> DataFrame:
 
 
 def publish_popularity_index(scores: DataFrame, path: str) -> None:
-    """Write the messages as JSON lines to ``path`` (replacing an earlier run)."""
-    popularity_messages(scores).write.mode("overwrite").json(path)
+    """Write the messages as JSON lines to ``path``, a folder that must not exist yet."""
+    popularity_messages(scores).write.mode("errorifexists").json(path)
 
 
 # Reference SQL (DuckDB) for as_of 2026-09-20 12:00:00 UTC and 90 days.

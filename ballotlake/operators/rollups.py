@@ -6,7 +6,7 @@
 * ``month_voter_sketch``: an HLL sketch of the voters of each month.
 
 Each state merges by set union, ``min`` or sketch union, all of which are
-idempotent, so a batch written twice or a backfill that overlaps a stream
+idempotent, so a replayed batch or a backfill that overlaps a stream
 changes no merged result.  Readers always merge first: a stored state may hold
 several rows per key."""
 
@@ -96,32 +96,39 @@ def partial_states(votes: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_states(states: dict[str, DataFrame], rollup_root: str, batch_id: int) -> None:
-    """Write (or rewrite) one batch's states as ``<rollup>/batch_id=<n>``.
+    """Write one batch's states as ``<rollup>/batch_id=<n>``.
 
-    Rewriting the same batch replaces its directory, so a replayed batch leaves
+    A batch already committed is not written again, so a replayed batch leaves
     the merged result unchanged.  Rows are sorted by their leading key within
     each file so row-group statistics let readers skip data."""
+    from ..streaming.tables import write_batch
+
     for name, df in states.items():
         lead = "month_start" if name == "month_voter_sketch" else ("voter" if name == "voter_start" else "dao_id")
-        (df.sortWithinPartitions(lead).write.mode("overwrite")
-           .parquet(f"{rollup_root.rstrip('/')}/{name}/batch_id={batch_id}"))
+        write_batch(df, f"{rollup_root.rstrip('/')}/{name}", batch_id, lead)
 
 
 BACKFILL_BATCH_ID = -1
 
 
-def backfill_rollups(votes: DataFrame, rollup_root: str) -> None:
-    """Fill the four rollups from the whole vote history under the reserved batch id -1."""
-    write_states(partial_states(votes), rollup_root, BACKFILL_BATCH_ID)
+def backfill_rollups(votes: DataFrame, rollup_root: str, batch_id: int = BACKFILL_BATCH_ID) -> None:
+    """Fill the four rollups from the whole vote history.
+
+    Backfills use negative batch ids (-1 by default) so they never collide
+    with stream batches; a later backfill takes the next lower id.  Because
+    every merge is idempotent, overlap with streamed batches is harmless."""
+    write_states(partial_states(votes), rollup_root, batch_id)
 
 
 def read_merged_rollups(spark, rollup_root: str) -> dict[str, DataFrame]:
     """Read every batch of every rollup under ``rollup_root`` and merge them."""
     from .. import schemas
 
+    from ..streaming.tables import read_batches
+
     root = rollup_root.rstrip("/")
     read = {
-        name: spark.read.schema(schema).parquet(f"{root}/{name}")
+        name: read_batches(spark, f"{root}/{name}", schema)
         for name, schema in (
             ("dao_month_voters", schemas.DAO_MONTH_VOTERS),
             ("dao_voter_start", schemas.DAO_VOTER_START),

@@ -132,9 +132,21 @@ def monthly_active_voters(
     return fill_gaps(counts, ["dao_id"], "period_started", "month", lo, month_start(report_day(as_of)))
 
 
+def by_voter(votes: DataFrame) -> DataFrame:
+    """Cluster vote rows by (dao_id, voter).
+
+    Voter-level aggregates that mix a distinct count with plain ones would
+    otherwise shuffle twice (once per aggregation level); after this one
+    exchange every level is computed in place.  A DAO holding a third of the
+    votes is still spread over tasks by voter."""
+    return votes.repartition("dao_id", "voter")
+
+
 def voter_proposal_counts(votes: DataFrame) -> DataFrame:
     """Per (dao_id, voter): the number of distinct proposals voted on."""
-    return votes.groupBy("dao_id", "voter").agg(F.count_distinct("proposal_id").alias("n"))
+    return by_voter(votes.select("dao_id", "voter", "proposal_id")).groupBy("dao_id", "voter").agg(
+        F.count_distinct("proposal_id").alias("n")
+    )
 
 
 #: Participation bands: (bucket, label, smallest proposal count of the band).
@@ -268,7 +280,8 @@ def voter_power(votes: DataFrame, months: int = 0, as_of=None) -> DataFrame:
     """Per (dao_id, voter): mean vp (each delivered row counts), distinct
     proposals and the latest vote time, over all time or the last ``months``
     rolling months before T."""
-    return _since_months(votes, months, as_of).groupBy("dao_id", "voter").agg(
+    rows = _since_months(votes, months, as_of).select("dao_id", "voter", "proposal_id", "vp", "created_at")
+    return by_voter(rows).groupBy("dao_id", "voter").agg(
         F.avg("vp").alias("vp_avg"),
         F.count_distinct("proposal_id").alias("votes_count"),
         F.max("created_at").alias("last_vote_at"),

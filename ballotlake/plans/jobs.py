@@ -58,7 +58,7 @@ def month_voter_sketch(spark, root, out=None):
     """Write one HLL sketch per month as a binary column, then read the stored
     sketches back, merge them and report their estimates."""
     path = out or job_folder(spark, "month_voter_sketch")
-    rollups.month_voter_sketch(_t(spark, root, "votes_raw")).write.mode("overwrite").parquet(path)
+    rollups.month_voter_sketch(_t(spark, root, "votes_raw")).write.mode("errorifexists").parquet(path)
     from .. import schemas
 
     stored = spark.read.schema(schemas.MONTH_VOTER_SKETCH).parquet(path)
@@ -165,7 +165,7 @@ def proposal_current_state(spark, root, out=None):
     """Fold the change log and write the current-state table; return it read back."""
     path = out or job_folder(spark, "proposal_current_state")
     state = proposals.proposal_current_state(_t(spark, root, "proposals_raw"))
-    state.sortWithinPartitions("dao_id").write.mode("overwrite").parquet(path)
+    state.sortWithinPartitions("dao_id").write.mode("errorifexists").parquet(path)
     return spark.read.schema(state.schema).parquet(path)
 
 
@@ -174,7 +174,7 @@ def upgrade_proposal_log(spark, root, as_of=STANDARD_AS_OF, out=None):
     write the result as a table; return it read back."""
     path = out or job_folder(spark, "proposals_upgraded")
     merged = upgrade_event_log(_t(spark, root, "proposals_legacy"), _t(spark, root, "proposals_raw"), as_of)
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.schema(merged.schema).parquet(path)
 
 

@@ -1,32 +1,71 @@
 """Append-only tables written one micro-batch at a time.
 
-A table is a folder of ``batch_id=<n>`` directories.  A micro-batch writes (or,
-when replayed after a failure, rewrites) exactly its own directory, so the
-table holds each batch once whatever the number of restarts: together with the
-stream checkpoint this gives exactly-once appends on plain Parquet."""
+A table is a folder of ``batch_id=<n>/attempt=<id>`` directories.  A batch is
+committed once one of its attempts holds a ``_SUCCESS`` marker; a replayed
+batch that is already committed writes nothing, and an interrupted attempt is
+never read.  Readers take exactly one committed attempt per batch.  Together
+with the stream checkpoint this gives exactly-once appends on plain Parquet
+without ever deleting or overwriting a file."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, sort_by: str | None = None) -> None:
-    """Write one batch's rows as ``<table>/batch_id=<batch_id>``, replacing an earlier attempt."""
-    if sort_by:
-        df = df.sortWithinPartitions(sort_by)
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _fs(spark, path)
     return fs.exists(p)
 
 
+def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(prefix)
+    )
+
+
+def committed_attempt(spark: SparkSession, table: str, batch_id: int) -> str | None:
+    """The first committed attempt of a batch, or None."""
+    base = f"{table.rstrip('/')}/batch_id={batch_id}"
+    for name in _children(spark, base, "attempt="):
+        if path_exists(spark, f"{base}/{name}/_SUCCESS"):
+            return f"{base}/{name}"
+    return None
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int, sort_by: str | None = None) -> None:
+    """Write one batch's rows as a new attempt of ``<table>/batch_id=<n>``,
+    unless an attempt of that batch is already committed."""
+    spark = df.sparkSession
+    if committed_attempt(spark, table, batch_id) is not None:
+        return
+    if sort_by:
+        df = df.sortWithinPartitions(sort_by)
+    attempt = f"{table.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
+
+
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All batches of a table with its declared columns; empty if nothing was written."""
-    if not path_exists(spark, table):
+    """All committed batches of a table with its declared columns; empty if none."""
+    paths = []
+    for batch in _children(spark, table, "batch_id="):
+        found = committed_attempt(spark, table, int(batch.split("=", 1)[1]))
+        if found:
+            paths.append(found)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
+    return (
+        spark.read.schema(schema).option("basePath", table.rstrip("/")).parquet(*paths)
+        .select(*schema.fieldNames())
+    )
