@@ -11,21 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+from ..functions.daos import only_dao, with_zero_row
 from .voters import voter_power
 
 
-def latest_token_price(prices: DataFrame) -> DataFrame:
-    """Per DAO, the price of its latest tick (highest price at a tie), widened to double."""
-    return prices.groupBy("dao_id").agg(
+def latest_token_price(prices: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """Per DAO, the price of its latest tick (highest price at a tie), widened
+    to double; a named DAO without ticks gets price 0."""
+    out = only_dao(prices, dao_id).groupBy("dao_id").agg(
         F.max_by(F.col("price"), F.struct("created_at", "price")).cast("double").alias("price")
     )
+    return with_zero_row(out, dao_id, {"price": 0.0})
 
 
-def voter_values(votes: DataFrame, prices: DataFrame, months: int = 0, as_of=None) -> DataFrame:
+def voter_values(votes: DataFrame, prices: DataFrame, months: int = 0, as_of=None,
+                 dao_id: str | None = None) -> DataFrame:
     """Per (dao_id, voter): mean vp times the DAO's latest price; 0 without a price."""
-    power = voter_power(votes, months, as_of).select("dao_id", "voter", "vp_avg")
+    power = voter_power(votes, months, as_of, dao_id).select("dao_id", "voter", "vp_avg")
     return (
-        power.join(latest_token_price(prices), "dao_id", "left")
+        power.join(latest_token_price(only_dao(prices, dao_id)), "dao_id", "left")
         .select("dao_id", "voter", (F.col("vp_avg") * F.coalesce("price", F.lit(0.0))).alias("value"))
     )
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.daos import only_dao, with_zero_row
 from ..functions.series import fill_gaps
 from ..functions.time import add_months, lit_day, lit_instant, midnight, month_start, report_day, utc_day, utc_month
 
@@ -26,21 +27,23 @@ def _new_proposals(proposals: DataFrame, period) -> DataFrame:
     )
 
 
-def daily_new_proposals(proposals: DataFrame, as_of) -> DataFrame:
+def daily_new_proposals(proposals: DataFrame, as_of, dao_id: str | None = None) -> DataFrame:
     """Per DAO and creation day from ``T - 1 month`` (inclusive) through T, and
     later days with proposals: distinct proposals and spam proposals."""
     day = report_day(as_of)
     since = add_months(day, -1)
+    proposals = only_dao(proposals, dao_id)
     recent = proposals.where(F.col("created_at") >= lit_instant(midnight(since)))
     counts = _new_proposals(recent, utc_day("created_at"))
     return fill_gaps(counts, ["dao_id"], "period_started", "day", since, day,
                      key_frame=proposals.select("dao_id").distinct())
 
 
-def monthly_new_proposals(proposals: DataFrame, months: int = 0, as_of=None) -> DataFrame:
+def monthly_new_proposals(proposals: DataFrame, months: int = 0, as_of=None, dao_id: str | None = None) -> DataFrame:
     """Per DAO and creation month: distinct and spam proposals.  ``months=0``
     spans each DAO's first through last month; ``months=N`` the N months ending
     with ``as_of``'s month, plus later months with proposals."""
+    proposals = only_dao(proposals, dao_id)
     if not months:
         return fill_gaps(_new_proposals(proposals, utc_month("created_at")), ["dao_id"], "period_started", "month")
     hi = month_start(report_day(as_of))
@@ -51,28 +54,29 @@ def monthly_new_proposals(proposals: DataFrame, months: int = 0, as_of=None) ->
                      key_frame=proposals.select("dao_id").distinct())
 
 
-def proposal_outcomes(proposals: DataFrame) -> DataFrame:
+def proposal_outcomes(proposals: DataFrame, dao_id: str | None = None) -> DataFrame:
     """Per DAO: finished proposals and how many succeeded.
 
     Only events in a finished state are considered; of those, the one with the
     greatest (created_at, event_time, state) decides.  Events in other states
     never change an outcome.  Every DAO of the log gets a row."""
     kept = F.col("state").isin(*FINISHED_STATES)
-    per_proposal = proposals.groupBy("dao_id", "proposal_id").agg(
+    per_proposal = only_dao(proposals, dao_id).groupBy("dao_id", "proposal_id").agg(
         F.max_by(F.col("state"), F.when(kept, F.struct("created_at", "event_time", "state"))).alias("outcome"),
         F.max(kept.cast("int")).alias("finished"),
     )
-    return per_proposal.groupBy("dao_id").agg(
+    out = per_proposal.groupBy("dao_id").agg(
         F.count_if((F.col("finished") == 1) & (F.col("outcome") == "succeeded")).alias("succeeded"),
         F.count_if(F.col("finished") == 1).alias("finished"),
     )
+    return with_zero_row(out, dao_id, {"succeeded": 0, "finished": 0})
 
 
 #: Version order of a proposal's events: the greatest tuple is the current one.
 VERSION_ORDER = ("event_time", "votes", "scores_total", "state", "spam")
 
 
-def proposal_current_state(proposals: DataFrame) -> DataFrame:
+def proposal_current_state(proposals: DataFrame, dao_id: str | None = None) -> DataFrame:
     """Fold the change log into one current row per (dao_id, proposal_id).
 
     The winning event has the greatest (event_time, votes, scores_total, state,
@@ -82,7 +86,7 @@ def proposal_current_state(proposals: DataFrame) -> DataFrame:
         F.struct(*VERSION_ORDER),
     )
     return (
-        proposals.groupBy("dao_id", "proposal_id")
+        only_dao(proposals, dao_id).groupBy("dao_id", "proposal_id")
         .agg(latest.alias("w"), F.count("*").alias("events"))
         .select(
             "dao_id", "proposal_id", "w.created_at", "w.start", "w.end", "w.state", "w.spam",

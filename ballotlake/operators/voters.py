@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.daos import only_dao, with_zero_row
 from ..functions.ranking import top_k_per_group
 from ..functions.series import fill_gaps
 from ..functions.time import add_months, lit_day, lit_instant, midnight, month_start, report_day, utc_day, utc_month
@@ -23,7 +24,8 @@ def _daos(votes: DataFrame) -> DataFrame:
     return votes.select("dao_id").distinct()
 
 
-def daily_active_voters(votes: DataFrame, as_of, dao_start: DataFrame | None = None) -> DataFrame:
+def daily_active_voters(votes: DataFrame, as_of, dao_start: DataFrame | None = None,
+                        dao_id: str | None = None) -> DataFrame:
     """Per DAO and UTC day: distinct voters and first-time voters in the DAO.
 
     Days after ``S = T - 1 month`` count; the series is zero-filled from S
@@ -36,8 +38,9 @@ def daily_active_voters(votes: DataFrame, as_of, dao_start: DataFrame | None = N
     day = report_day(as_of)
     since = add_months(day, -1)
     cut = lit_instant(midnight(since) + _one_day())
+    votes = only_dao(votes, dao_id)
     if dao_start is not None:
-        return _daily_from_rollup(votes, dao_start, day, since, cut)
+        return _daily_from_rollup(votes, only_dao(dao_start, dao_id), day, since, cut)
     recent_day = F.when(F.col("created_at") >= cut, utc_day("created_at"))
     per_day = (
         votes.select("dao_id", "voter", "created_at", recent_day.alias("d"))
@@ -72,7 +75,7 @@ def _daily_from_rollup(votes, dao_start, day, since, cut):
     return fill_gaps(joined, ["dao_id"], "period_started", "day", since, day)
 
 
-def daily_active_voters_approx(votes: DataFrame, as_of, rsd: float = 0.01) -> DataFrame:
+def daily_active_voters_approx(votes: DataFrame, as_of, rsd: float = 0.01, dao_id: str | None = None) -> DataFrame:
     """Per DAO and UTC day, estimated distinct voters (HLL++, ``rsd`` relative
     standard deviation), counting days after ``T - 1 month``; zero-filled from
     that day through T, later days with votes kept."""
@@ -81,7 +84,7 @@ def daily_active_voters_approx(votes: DataFrame, as_of, rsd: float = 0.01) -> Da
     cut = lit_instant(midnight(since) + _one_day())
     d = F.when(F.col("created_at") >= cut, utc_day("created_at"))
     active = (
-        votes.select("dao_id", d.alias("d"), "voter")
+        only_dao(votes, dao_id).select("dao_id", d.alias("d"), "voter")
         .groupBy("dao_id", "d")
         .agg(F.approx_count_distinct("voter", rsd).alias("n"))
         .select("dao_id", F.col("d").alias("period_started"),
@@ -102,6 +105,7 @@ def monthly_active_voters(
     as_of=None,
     dao_month: DataFrame | None = None,
     dao_start: DataFrame | None = None,
+    dao_id: str | None = None,
 ) -> DataFrame:
     """Per DAO and calendar month: distinct voters and voters whose first vote
     in the DAO fell in that month.
@@ -113,7 +117,9 @@ def monthly_active_voters(
     map-side), a window over each voter's months for its first one, then a
     count per DAO and month."""
     lo = add_months(month_start(report_day(as_of)), -(months - 1)) if months else None
+    votes = only_dao(votes, dao_id)
     if dao_month is not None and dao_start is not None:
+        dao_month, dao_start = only_dao(dao_month, dao_id), only_dao(dao_start, dao_id)
         vm = dao_month.select("dao_id", "voter", F.col("month_start").alias("m")).distinct()
         first = dao_start.groupBy("dao_id", "voter").agg(utc_month(F.min("first_vote_at")).alias("first_m"))
         tagged = vm.join(first, ["dao_id", "voter"], "left")
@@ -167,11 +173,11 @@ def _bucket_label(bucket):
     return expr
 
 
-def voter_buckets(votes: DataFrame) -> DataFrame:
+def voter_buckets(votes: DataFrame, dao_id: str | None = None) -> DataFrame:
     """Voters per participation band; bands from the DAO's lowest occupied one
     through 6, empty bands 0."""
     counts = (
-        voter_proposal_counts(votes)
+        voter_proposal_counts(only_dao(votes, dao_id))
         .groupBy("dao_id", _bucket_of(F.col("n")).cast("int").alias("bucket"))
         .agg(F.count("*").alias("voters"))
     )
@@ -179,16 +185,17 @@ def voter_buckets(votes: DataFrame) -> DataFrame:
     return filled.select("dao_id", "bucket", _bucket_label(F.col("bucket")).alias("label"), "voters")
 
 
-def vote_frequency(votes: DataFrame) -> DataFrame:
+def vote_frequency(votes: DataFrame, dao_id: str | None = None) -> DataFrame:
     """How many voters voted on exactly n distinct proposals, per n that occurs."""
     return (
-        voter_proposal_counts(votes)
+        voter_proposal_counts(only_dao(votes, dao_id))
         .groupBy("dao_id", F.col("n").cast("long").alias("proposals_voted"))
         .agg(F.count("*").alias("voters"))
     )
 
 
-def voter_buckets_cumulative(votes: DataFrame, thresholds: Sequence[int] = (1, 2, 5, 10)) -> DataFrame:
+def voter_buckets_cumulative(votes: DataFrame, thresholds: Sequence[int] = (1, 2, 5, 10),
+                             dao_id: str | None = None) -> DataFrame:
     """For each threshold t, voters with at least t distinct proposals.
 
     Thresholds must be strictly ascending; the label is t, with ``+`` after the
@@ -198,9 +205,10 @@ def voter_buckets_cumulative(votes: DataFrame, thresholds: Sequence[int] = (1, 2
         raise ValueError(f"thresholds must be strictly ascending: {ts}")
     if not ts:
         return votes.sparkSession.createDataFrame([], "dao_id string, threshold int, label string, voters bigint")
-    per_dao = voter_proposal_counts(votes).groupBy("dao_id").agg(
+    per_dao = voter_proposal_counts(only_dao(votes, dao_id)).groupBy("dao_id").agg(
         *[F.count_if(F.col("n") >= t).alias(f"t{i}") for i, t in enumerate(ts)]
     )
+    per_dao = with_zero_row(per_dao, dao_id, {f"t{i}": 0 for i in range(len(ts))})
     rows = F.array(*[
         F.struct(F.lit(t).alias("threshold"), F.lit(f"{t}+" if i == len(ts) - 1 else str(t)).alias("label"),
                  F.col(f"t{i}").alias("voters"))
@@ -209,21 +217,27 @@ def voter_buckets_cumulative(votes: DataFrame, thresholds: Sequence[int] = (1, 2
     return per_dao.select("dao_id", F.inline(rows))
 
 
-def voter_dao_edges(votes: DataFrame, dao_start: DataFrame | None = None) -> DataFrame:
+def voter_dao_edges(votes: DataFrame, dao_start: DataFrame | None = None, dao_id: str | None = None) -> DataFrame:
     """Distinct (dao_id, voter) edges with each voter's number of DAOs, ``daos``.
 
     The degree is a window over the voter's own edges, so it needs no join;
-    a voter's window holds at most one row per DAO."""
+    a voter's window holds at most one row per DAO.  For one DAO, only the
+    edges of that DAO's voters are kept (a semi join), since their other DAOs
+    still matter."""
     src = dao_start if dao_start is not None else votes
     edges = src.select("dao_id", "voter").distinct()
+    if dao_id is not None:
+        edges = edges.join(only_dao(edges, dao_id).select("voter"), "voter", "left_semi")
     return edges.withColumn("daos", F.count("*").over(Window.partitionBy("voter")))
 
 
-def exclusive_voters(votes: DataFrame, dao_start: DataFrame | None = None) -> DataFrame:
-    """Per DAO: voters with no vote under any other dao_id, and all its voters."""
-    return voter_dao_edges(votes, dao_start).groupBy("dao_id").agg(
+def exclusive_voters(votes: DataFrame, dao_start: DataFrame | None = None, dao_id: str | None = None) -> DataFrame:
+    """Per DAO: voters with no vote under any other dao_id, and all its voters.
+    A named DAO without votes gives one row of zeros."""
+    out = only_dao(voter_dao_edges(votes, dao_start, dao_id), dao_id).groupBy("dao_id").agg(
         F.count_if(F.col("daos") == 1).alias("exclusive"), F.count("*").alias("total")
     )
+    return with_zero_row(out, dao_id, {"exclusive": 0, "total": 0})
 
 
 #: Voters in more DAOs than this have their DAO pairs spread over several tasks.
@@ -231,7 +245,7 @@ HOT_VOTER_DAOS = 64
 
 
 def mutual_daos(votes: DataFrame, limit: int = 5, dao_start: DataFrame | None = None,
-                spread: int = 16) -> DataFrame:
+                spread: int = 16, dao_id: str | None = None) -> DataFrame:
     """Per DAO A, the ``limit`` other DAOs sharing the most voters with it.
 
     ``percent`` is 100 x shared / A's voters; ties go to the smaller
@@ -245,9 +259,9 @@ def mutual_daos(votes: DataFrame, limit: int = 5, dao_start: DataFrame | None =
     map-side before the shuffle on (dao_id, other_dao_id)."""
     from ..session import materialize
 
-    edges = materialize(voter_dao_edges(votes, dao_start))
+    edges = materialize(voter_dao_edges(votes, dao_start, dao_id))
     hot = F.col("daos") > HOT_VOTER_DAOS
-    left = edges.select(
+    left = only_dao(edges, dao_id).select(
         "voter", "dao_id",
         F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))).alias("part"),
     )
@@ -276,11 +290,11 @@ def _since_months(votes: DataFrame, months: int, as_of) -> DataFrame:
     return votes.where(F.col("created_at") >= lit_instant(midnight(lo)))
 
 
-def voter_power(votes: DataFrame, months: int = 0, as_of=None) -> DataFrame:
+def voter_power(votes: DataFrame, months: int = 0, as_of=None, dao_id: str | None = None) -> DataFrame:
     """Per (dao_id, voter): mean vp (each delivered row counts), distinct
     proposals and the latest vote time, over all time or the last ``months``
     rolling months before T."""
-    rows = _since_months(votes, months, as_of).select("dao_id", "voter", "proposal_id", "vp", "created_at")
+    rows = _since_months(only_dao(votes, dao_id), months, as_of).select("dao_id", "voter", "proposal_id", "vp", "created_at")
     return by_voter(rows).groupBy("dao_id", "voter").agg(
         F.avg("vp").alias("vp_avg"),
         F.count_distinct("proposal_id").alias("votes_count"),
@@ -293,29 +307,33 @@ def _rank_voters(power: DataFrame, offset: int, limit: int | None) -> DataFrame:
     return top_k_per_group(power, ["dao_id"], order, limit, offset=offset)
 
 
-def top_voters(votes: DataFrame, months: int = 0, offset: int = 0, limit: int = 10, as_of=None) -> DataFrame:
+def top_voters(votes: DataFrame, months: int = 0, offset: int = 0, limit: int = 10, as_of=None,
+               dao_id: str | None = None) -> DataFrame:
     """Per DAO, a page of voters by mean vp, then proposal count, then latest vote, descending."""
-    ranked = _rank_voters(voter_power(votes, months, as_of), offset, limit)
+    ranked = _rank_voters(voter_power(votes, months, as_of, dao_id), offset, limit)
     return ranked.select("dao_id", F.col("rank").cast("int"), "voter", "vp_avg", "votes_count")
 
 
-def voting_power_totals(votes: DataFrame, months: int = 0, as_of=None) -> DataFrame:
-    """Per DAO, the sum of the voters' mean vp and the number of voters."""
-    return (
-        voter_power(votes, months, as_of)
+def voting_power_totals(votes: DataFrame, months: int = 0, as_of=None, dao_id: str | None = None) -> DataFrame:
+    """Per DAO, the sum of the voters' mean vp and the number of voters; a
+    named DAO without votes gives one row of zeros."""
+    out = (
+        voter_power(votes, months, as_of, dao_id)
         .groupBy("dao_id")
         .agg(F.coalesce(F.sum("vp_avg"), F.lit(0.0)).alias("total_avg_vp"), F.count("*").alias("voters"))
     )
+    return with_zero_row(out, dao_id, {"total_avg_vp": 0.0, "voters": 0})
 
 
-def top_voters_report(votes: DataFrame, months: int = 3, offset: int = 0, limit: int = 10, as_of=None) -> DataFrame:
+def top_voters_report(votes: DataFrame, months: int = 3, offset: int = 0, limit: int = 10, as_of=None,
+                      dao_id: str | None = None) -> DataFrame:
     """A page of top voters per DAO with the DAO's totals over the same period.
 
     The per-voter aggregate is computed once and feeds both the ranking and the
     totals."""
     from ..session import materialize
 
-    power = materialize(voter_power(votes, months, as_of))
+    power = materialize(voter_power(votes, months, as_of, dao_id))
     totals = power.groupBy("dao_id").agg(F.sum("vp_avg").alias("total_avg_vp"), F.count("*").alias("voters"))
     ranked = _rank_voters(power, offset, limit)
     return ranked.join(totals, "dao_id").select(
