@@ -63,9 +63,15 @@ def job_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and return a DataFrame that
-    reads it back.  Used where an intermediate result feeds several branches of
-    one plan: the input is scanned once, and a lost executor costs a re-read of
-    the checkpoint files rather than a recomputation from the raw tables."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table under the shared folder and return a
+    DataFrame that reads it back.
+
+    Used where an intermediate result feeds several branches of one plan: the
+    input is scanned once, the result is computed once (a reliable RDD
+    checkpoint would run its last stage twice), and a lost executor costs a
+    re-read of the written files rather than a recomputation from the raw
+    tables."""
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
