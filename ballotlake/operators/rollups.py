@@ -85,13 +85,28 @@ def rollups_long(dao_month: DataFrame, dao_start: DataFrame, voter_first: DataFr
 ROLLUP_NAMES = ("dao_month_voters", "dao_voter_start", "voter_start", "month_voter_sketch")
 
 
-def partial_states(votes: DataFrame) -> dict[str, DataFrame]:
-    """The four partial states of one batch of votes."""
+def voter_months(votes: DataFrame) -> DataFrame:
+    """Distinct (dao_id, voter, month_start) with the earliest vote in it: every
+    rollup is a projection or a re-aggregation of this one intermediate."""
+    return votes.groupBy("dao_id", "voter", utc_month("created_at").alias("month_start")).agg(
+        F.min("created_at").alias("first_vote_at")
+    )
+
+
+def partial_states(votes: DataFrame, keep=None) -> dict[str, DataFrame]:
+    """The four partial states of one batch of votes.
+
+    They all derive from ``voter_months``; ``keep`` (for example
+    ``session.materialize``) stores that intermediate so the votes are read once
+    for all four."""
+    vm = voter_months(votes)
+    if keep is not None:
+        vm = keep(vm)
     return {
-        "dao_month_voters": dao_month_voters(votes),
-        "dao_voter_start": dao_voter_start(votes),
-        "voter_start": voter_start(votes),
-        "month_voter_sketch": month_voter_sketch(votes),
+        "dao_month_voters": vm.select("dao_id", "month_start", "voter"),
+        "dao_voter_start": vm.groupBy("dao_id", "voter").agg(F.min("first_vote_at").alias("first_vote_at")),
+        "voter_start": vm.groupBy("voter").agg(F.min("first_vote_at").alias("first_vote_at")),
+        "month_voter_sketch": vm.groupBy("month_start").agg(F.hll_sketch_agg("voter", SKETCH_LG_K).alias("sketch")),
     }
 
 
@@ -116,8 +131,12 @@ def backfill_rollups(votes: DataFrame, rollup_root: str, batch_id: int = BACKFIL
 
     Backfills use negative batch ids (-1 by default) so they never collide
     with stream batches; a later backfill takes the next lower id.  Because
-    every merge is idempotent, overlap with streamed batches is harmless."""
-    write_states(partial_states(votes), rollup_root, batch_id)
+    every merge is idempotent, overlap with streamed batches is harmless.
+    The votes are scanned once: their voter-month aggregate is written to the
+    shared folder and the four states are derived from it."""
+    from ..session import materialize
+
+    write_states(partial_states(votes, keep=materialize), rollup_root, batch_id)
 
 
 def read_merged_rollups(spark, rollup_root: str) -> dict[str, DataFrame]:
