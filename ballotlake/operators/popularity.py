@@ -68,12 +68,11 @@ def dao_vote_counts(votes: DataFrame, days: int = 90, as_of=None) -> DataFrame:
 def dao_activity_measures(votes: DataFrame, days: int = 90, as_of=None) -> DataFrame:
     """The four vote measures of the score in one pass over the votes.
 
-    Votes are clustered once by (dao_id, voter); the pair, voter and DAO levels
-    are then aggregated without another exchange of vote rows."""
+    Pairs, voters and DAOs are aggregated in turn, each combined map-side, so
+    a hot DAO or voter is reduced before it is shuffled."""
     recent = _recent(days, report_day(as_of))
     pairs = (
         votes.select("dao_id", "voter", "proposal_id", recent.alias("r"))
-        .repartition("dao_id", "voter")
         .groupBy("dao_id", "voter", "proposal_id").agg(F.max(F.col("r").cast("int")).alias("r"))
     )
     per_voter = pairs.groupBy("dao_id", "voter").agg(

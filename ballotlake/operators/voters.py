@@ -4,7 +4,9 @@ exclusive voters, DAO overlap and voting-power rankings.
 Every operator answers for all DAOs at once and returns ``dao_id`` first.
 Voter-level work is grouped by (dao_id, voter) before anything is grouped by
 DAO alone, so a DAO holding a large share of the votes is spread over many
-tasks and only small partial aggregates meet per DAO."""
+tasks and only small partial aggregates meet per DAO.  Aggregations keep
+Spark's map-side combine (no raw repartitioning), so a single voter or pair
+holding a large share of the rows is reduced before it is shuffled."""
 
 from __future__ import annotations
 
@@ -32,9 +34,10 @@ def daily_active_voters(votes: DataFrame, as_of, dao_start: DataFrame | None = N
     through T, so day S is always 0, and later days with votes are kept.
     First votes come from the whole history.
 
-    One scan: votes are clustered by (dao_id, voter); each voter's days after S
-    and its older history (as one row) are aggregated, and a window over the
-    voter's own rows finds its first vote."""
+    One scan: each voter's days after S and its older history (as one row)
+    are aggregated (combined map-side, so a voter with a huge share of the
+    votes is reduced before any shuffle), and a window over the voter's own
+    day rows finds its first vote."""
     day = report_day(as_of)
     since = add_months(day, -1)
     cut = lit_instant(midnight(since) + _one_day())
@@ -44,7 +47,6 @@ def daily_active_voters(votes: DataFrame, as_of, dao_start: DataFrame | None = N
     recent_day = F.when(F.col("created_at") >= cut, utc_day("created_at"))
     per_day = (
         votes.select("dao_id", "voter", "created_at", recent_day.alias("d"))
-        .repartition("dao_id", "voter")
         .groupBy("dao_id", "voter", "d")
         .agg(F.min("created_at").alias("first_at"))
     )
@@ -138,21 +140,9 @@ def monthly_active_voters(
     return fill_gaps(counts, ["dao_id"], "period_started", "month", lo, month_start(report_day(as_of)))
 
 
-def by_voter(votes: DataFrame) -> DataFrame:
-    """Cluster vote rows by (dao_id, voter).
-
-    Voter-level aggregates that mix a distinct count with plain ones would
-    otherwise shuffle twice (once per aggregation level); after this one
-    exchange every level is computed in place.  A DAO holding a third of the
-    votes is still spread over tasks by voter."""
-    return votes.repartition("dao_id", "voter")
-
-
 def voter_proposal_counts(votes: DataFrame) -> DataFrame:
     """Per (dao_id, voter): the number of distinct proposals voted on."""
-    return by_voter(votes.select("dao_id", "voter", "proposal_id")).groupBy("dao_id", "voter").agg(
-        F.count_distinct("proposal_id").alias("n")
-    )
+    return votes.groupBy("dao_id", "voter").agg(F.count_distinct("proposal_id").alias("n"))
 
 
 #: Participation bands: (bucket, label, smallest proposal count of the band).
@@ -294,8 +284,7 @@ def voter_power(votes: DataFrame, months: int = 0, as_of=None, dao_id: str | Non
     """Per (dao_id, voter): mean vp (each delivered row counts), distinct
     proposals and the latest vote time, over all time or the last ``months``
     rolling months before T."""
-    rows = _since_months(only_dao(votes, dao_id), months, as_of).select("dao_id", "voter", "proposal_id", "vp", "created_at")
-    return by_voter(rows).groupBy("dao_id", "voter").agg(
+    return _since_months(only_dao(votes, dao_id), months, as_of).groupBy("dao_id", "voter").agg(
         F.avg("vp").alias("vp_avg"),
         F.count_distinct("proposal_id").alias("votes_count"),
         F.max("created_at").alias("last_vote_at"),
