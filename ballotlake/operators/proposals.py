@@ -95,6 +95,25 @@ def proposal_current_state(proposals: DataFrame, dao_id: str | None = None) -> D
     )
 
 
+
+def proposal_turnout(proposals: DataFrame, votes: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """Per proposal of the change log: its latest reported vote counter against
+    the distinct voters actually delivered in the vote log, and the gap.
+
+    A positive ``missing_voters`` means votes the counter knows of never
+    reached the vote log; a negative one means the counter lags the votes.
+    Both sides are one row per (dao_id, proposal_id) before they are joined."""
+    current = proposal_current_state(proposals, dao_id).select("dao_id", "proposal_id", "state", "votes")
+    delivered = only_dao(votes, dao_id).groupBy("dao_id", "proposal_id").agg(
+        F.count_distinct("voter").alias("delivered_voters")
+    )
+    return current.join(delivered, ["dao_id", "proposal_id"], "left").select(
+        "dao_id", "proposal_id", "state",
+        F.col("votes").cast("long").alias("counted_voters"),
+        F.coalesce("delivered_voters", F.lit(0)).alias("delivered_voters"),
+        (F.col("votes").cast("long") - F.coalesce("delivered_voters", F.lit(0))).alias("missing_voters"),
+    )
+
 # Reference SQL (DuckDB) for the standard parameters: as_of 2026-09-20 12:00:00 UTC.
 
 DAILY_NEW_PROPOSALS_SQL = """
@@ -153,3 +172,11 @@ SELECT dao_id, proposal_id, created_at, start, "end", state, spam, CAST(scores_t
        votes, event_time, events
 FROM r WHERE rk = 1
 """
+
+PROPOSAL_TURNOUT_SQL = """
+WITH c AS (""" + PROPOSAL_CURRENT_STATE_SQL + """),
+d AS (SELECT dao_id, proposal_id, count(DISTINCT voter) AS n FROM votes_raw GROUP BY 1, 2)
+SELECT dao_id, proposal_id, state, CAST(votes AS BIGINT) AS counted_voters, coalesce(d.n, 0) AS delivered_voters,
+       CAST(votes AS BIGINT) - coalesce(d.n, 0) AS missing_voters
+FROM c LEFT JOIN d USING (dao_id, proposal_id)
+"""

@@ -330,6 +330,23 @@ def top_voters_report(votes: DataFrame, months: int = 3, offset: int = 0, limit:
     )
 
 
+
+def dao_voter_retention(votes: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """Per DAO and calendar month over the DAO's whole span: distinct voters,
+    and those of them who vote in the same DAO again the next month.
+
+    Distinct voter-months are combined map-side; a window over each voter's own
+    months (``lead``) tells whether the next calendar month follows, so no
+    self-join is needed.  Months inside the span without votes give 0 and 0."""
+    vm = only_dao(votes, dao_id).select("dao_id", "voter", utc_month("created_at").alias("m")).distinct()
+    nxt = F.lead("m").over(Window.partitionBy("dao_id", "voter").orderBy("m"))
+    counts = (
+        vm.select("dao_id", "m", (nxt == F.add_months("m", 1)).alias("kept"))
+        .groupBy("dao_id", F.col("m").alias("period_started"))
+        .agg(F.count("*").alias("active_voters"), F.count_if(F.coalesce("kept", F.lit(False))).alias("retained_voters"))
+    )
+    return fill_gaps(counts, ["dao_id"], "period_started", "month")
+
 # Reference SQL (DuckDB, tables as views under their names) for the standard
 # parameters: as_of 2026-09-20 12:00:00 UTC.  Tests compare the operators with it.
 
@@ -436,3 +453,16 @@ r AS (SELECT *, row_number() OVER (PARTITION BY dao_id
 SELECT dao_id, CAST(rk AS INTEGER) AS rank, voter, vp_avg, votes_count, total_avg_vp, voters
 FROM r JOIN t USING (dao_id) WHERE rk <= 10
 """
+
+DAO_VOTER_RETENTION_SQL = """
+WITH vm AS (SELECT DISTINCT dao_id, voter, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS m
+            FROM votes_raw),
+c AS (SELECT a.dao_id, a.m, count(*) AS active_voters, count(b.voter) AS retained_voters
+      FROM vm a LEFT JOIN vm b ON a.dao_id = b.dao_id AND a.voter = b.voter AND b.m = CAST(a.m + INTERVAL 1 MONTH AS DATE)
+      GROUP BY 1, 2),
+span AS (SELECT dao_id, min(m) AS lo, max(m) AS hi FROM c GROUP BY 1),
+grid AS (SELECT dao_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS m FROM span)
+SELECT dao_id, m AS period_started, coalesce(active_voters, 0) AS active_voters,
+       coalesce(retained_voters, 0) AS retained_voters
+FROM grid LEFT JOIN c USING (dao_id, m)
+"""

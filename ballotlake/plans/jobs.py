@@ -83,6 +83,10 @@ def monthly_active_voters_window(spark, root, as_of=STANDARD_AS_OF, months=6):
     return voters.monthly_active_voters(_t(spark, root, "votes_raw"), months=months, as_of=as_of)
 
 
+def dao_voter_retention(spark, root):
+    return voters.dao_voter_retention(_t(spark, root, "votes_raw"))
+
+
 def voter_buckets(spark, root):
     return voters.voter_buckets(_t(spark, root, "votes_raw"))
 
@@ -169,6 +173,10 @@ def proposal_current_state(spark, root, out=None):
     return spark.read.schema(state.schema).parquet(path)
 
 
+def proposal_turnout(spark, root):
+    return proposals.proposal_turnout(_t(spark, root, "proposals_raw"), _t(spark, root, "votes_raw"))
+
+
 def upgrade_proposal_log(spark, root, as_of=STANDARD_AS_OF, out=None):
     """Upgrade the legacy proposal events, merge them with the current log and
     write the result as a table; return it read back."""

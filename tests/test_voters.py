@@ -114,3 +114,18 @@ def test_fill_gaps_keeps_rows_outside_bounds(spark):
                    ("k", dt.date(2026, 1, 4), 0), ("k", dt.date(2026, 1, 10), 7)]
     ints = spark.createDataFrame([("k", 1, 1.5), ("k", 4, 2.0)], "key string, i int, x double")
     assert [r[1] for r in fill_gaps(ints, ["key"], "i", "int").orderBy("i").collect()] == [1, 2, 3, 4]
+
+
+def test_retention_counts_only_the_next_calendar_month(spark):
+    v = votes(spark, [
+        (D1, "2026-01-15 00:00:00", "p1", "a", 1),
+        (D1, "2026-02-01 00:00:00", "p2", "a", 1),   # a retained in January
+        (D1, "2026-01-20 00:00:00", "p1", "b", 1),
+        (D1, "2026-03-05 00:00:00", "p3", "b", 1),   # b skips February: not retained
+    ])
+    got = rows(voters.dao_voter_retention(v), "period_started")
+    assert got == [
+        (D1, dt.date(2026, 1, 1), 2, 1),
+        (D1, dt.date(2026, 2, 1), 1, 0),
+        (D1, dt.date(2026, 3, 1), 1, 0),
+    ]
