@@ -149,7 +149,7 @@ def ecosystem_monthly_voters_approx(votes: DataFrame, sketches: DataFrame | None
     return _monthly(total, _first_votes_by_month(vf), cast="double")
 
 
-# Reference SQL (DuckDB) for as_of 2026-09-20 12:00:00 UTC and 30-day periods.
+# Equivalent SQL (DuckDB) for as_of 2026-09-20 12:00:00 UTC and 30-day periods.
 
 VOTER_PERIOD_TOTALS_SQL = """
 WITH v AS (SELECT voter, proposal_id, date_diff('day', CAST(created_at AT TIME ZONE 'UTC' AS DATE), DATE '2026-09-20') AS age

@@ -132,7 +132,7 @@ def top_daos(daos: DataFrame, proposals: DataFrame, prices: DataFrame, whitelist
     )
 
 
-# Reference SQL (DuckDB) for as_of 2026-09-20 12:00:00 UTC.
+# Equivalent SQL (DuckDB) for as_of 2026-09-20 12:00:00 UTC.
 
 WHITELISTED_DAOS_SQL = """
 SELECT dao_id FROM (

@@ -132,7 +132,7 @@ def publish_popularity_index(scores: DataFrame, path: str) -> None:
     popularity_messages(scores).write.mode("errorifexists").json(path)
 
 
-# Reference SQL (DuckDB) for as_of 2026-09-20 12:00:00 UTC and 90 days.
+# Equivalent SQL (DuckDB) for as_of 2026-09-20 12:00:00 UTC and 90 days.
 
 KNOWN_DAOS_SQL = "SELECT DISTINCT dao_id FROM daos_raw"
 

@@ -134,7 +134,7 @@ def voter_value_summary(values: DataFrame, prices: DataFrame, min_balance: float
     )
 
 
-# Reference SQL (DuckDB): all-time values, min_balance 1.
+# Equivalent SQL (DuckDB): all-time values, min_balance 1.
 
 LATEST_TOKEN_PRICE_SQL = """
 SELECT dao_id, CAST(price AS DOUBLE) AS price FROM (

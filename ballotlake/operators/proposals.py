@@ -114,7 +114,7 @@ def proposal_turnout(proposals: DataFrame, votes: DataFrame, dao_id: str | None
         (F.col("votes").cast("long") - F.coalesce("delivered_voters", F.lit(0))).alias("missing_voters"),
     )
 
-# Reference SQL (DuckDB) for the standard parameters: as_of 2026-09-20 12:00:00 UTC.
+# Equivalent SQL (DuckDB) for the standard parameters: as_of 2026-09-20 12:00:00 UTC.
 
 DAILY_NEW_PROPOSALS_SQL = """
 WITH p AS (SELECT dao_id, proposal_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS d, spam FROM proposals_raw),

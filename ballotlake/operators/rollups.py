@@ -163,7 +163,7 @@ def read_merged_rollups(spark, rollup_root: str) -> dict[str, DataFrame]:
     }
 
 
-# Reference SQL (DuckDB) of the exact rollups.
+# Equivalent SQL (DuckDB) of the exact rollups.
 
 DAO_MONTH_VOTERS_SQL = """
 SELECT DISTINCT dao_id, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS month_start, voter

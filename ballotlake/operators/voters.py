@@ -347,7 +347,7 @@ def dao_voter_retention(votes: DataFrame, dao_id: str | None = None) -> DataFram
     )
     return fill_gaps(counts, ["dao_id"], "period_started", "month")
 
-# Reference SQL (DuckDB, tables as views under their names) for the standard
+# Equivalent SQL (DuckDB, tables as views under their names) for the standard
 # parameters: as_of 2026-09-20 12:00:00 UTC.  Tests compare the operators with it.
 
 DAILY_ACTIVE_VOTERS_SQL = """

@@ -46,7 +46,7 @@ def upgrade_event_log(old_rows: DataFrame, current: DataFrame, as_of) -> DataFra
     return current.unionByName(upgraded.select(*current.columns))
 
 
-# Reference SQL (DuckDB) of the table-level jobs.
+# Equivalent SQL (DuckDB) of the table-level jobs.
 
 LOAD_VOTE_LOG_SQL = """
 SELECT dao_id, coalesce(created_day, CAST(created_at AT TIME ZONE 'UTC' AS DATE)) AS created_day, created_at,

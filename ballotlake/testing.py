@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference query over the same tables."""
+"""Comparison of a Spark result with equivalent SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 

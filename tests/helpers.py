@@ -4,9 +4,9 @@ import datetime as dt
 
 from ballotlake import schemas
 
-D1 = "11111111-1111-1111-1111-111111111111"
-D2 = "22222222-2222-2222-2222-222222222222"
-D3 = "33333333-3333-3333-3333-333333333333"
+DAO_A = "11111111-1111-1111-1111-111111111111"
+DAO_B = "22222222-2222-2222-2222-222222222222"
+DAO_C = "33333333-3333-3333-3333-333333333333"
 
 
 def ts(text: str) -> dt.datetime:
@@ -28,7 +28,7 @@ def proposals(spark, rows):
     for r in rows:
         created = ts(r.get("created_at", "2026-09-01 00:00:00"))
         base = {
-            "dao_id": D1, "event_type": "core.proposal.created", "created_day": created.date(), "created_at": created,
+            "dao_id": DAO_A, "event_type": "core.proposal.created", "created_day": created.date(), "created_at": created,
             "proposal_id": "p1", "network": "1", "strategies": "[]", "author": "a", "type": "basic", "title": "t",
             "body": "b", "choices": ["For"], "start": 0, "end": 0, "quorum": 0.0, "state": "active", "scores": [],
             "scores_state": "", "scores_total": 0.0, "scores_updated": 0, "votes": 0,

@@ -8,7 +8,7 @@ from ballotlake import schemas
 from ballotlake.operators import rollups
 from ballotlake.streaming.rollups import run_rollup_maintenance
 
-from .helpers import D1, votes
+from .helpers import DAO_A, votes
 
 
 def _long(spark, root):
@@ -57,6 +57,6 @@ def test_stream_equals_backfill_with_late_votes_and_replay(spark, data_dir, scra
 
 
 def test_month_voter_sketch_single_dao(spark):
-    v = votes(spark, [(D1, "2026-01-0%d 00:00:00" % (1 + i % 9), "p", f"v{i}", 1) for i in range(50)])
+    v = votes(spark, [(DAO_A, "2026-01-0%d 00:00:00" % (1 + i % 9), "p", f"v{i}", 1) for i in range(50)])
     est = rollups.sketch_estimates(rollups.month_voter_sketch(v)).collect()
     assert [(str(r[0]), r[1]) for r in est] == [("2026-01-01", 50.0)]

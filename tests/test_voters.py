@@ -5,19 +5,19 @@ import pytest
 from ballotlake.functions.series import fill_gaps
 from ballotlake.operators import voters
 
-from .helpers import D1, D2, D3, rows, votes
+from .helpers import DAO_A, DAO_B, DAO_C, rows, votes
 
 AS_OF = "2026-09-20 12:00:00"
 
 
 def test_daily_active_voters_boundary_and_first_votes(spark):
     v = votes(spark, [
-        (D1, "2026-08-20 10:00:00", "p1", "a", 1),   # day S: never counted
-        (D1, "2026-08-21 10:00:00", "p1", "a", 1),   # a is not new: first vote on S
-        (D1, "2026-08-21 11:00:00", "p1", "b", 1),   # b is new
-        (D1, "2026-08-21 11:00:00", "p1", "b", 1),   # repeated row
-        (D1, "2026-01-01 00:00:00", "p0", "c", 1),   # old first vote of c
-        (D1, "2026-09-25 00:00:00", "p2", "c", 1),   # after T: kept, c not new
+        (DAO_A, "2026-08-20 10:00:00", "p1", "a", 1),   # day S: never counted
+        (DAO_A, "2026-08-21 10:00:00", "p1", "a", 1),   # a is not new: first vote on S
+        (DAO_A, "2026-08-21 11:00:00", "p1", "b", 1),   # b is new
+        (DAO_A, "2026-08-21 11:00:00", "p1", "b", 1),   # repeated row
+        (DAO_A, "2026-01-01 00:00:00", "p0", "c", 1),   # old first vote of c
+        (DAO_A, "2026-09-25 00:00:00", "p2", "c", 1),   # after T: kept, c not new
     ])
     out = {r[1]: (r[2], r[3]) for r in voters.daily_active_voters(v, AS_OF).collect()}
     assert out[dt.date(2026, 8, 20)] == (0, 0)
@@ -29,81 +29,81 @@ def test_daily_active_voters_boundary_and_first_votes(spark):
 
 def test_monthly_active_voters_whole_span_fills_inner_gaps(spark):
     v = votes(spark, [
-        (D1, "2026-01-15 00:00:00", "p1", "a", 1),
-        (D1, "2026-03-02 00:00:00", "p2", "a", 1),
-        (D1, "2026-03-03 00:00:00", "p2", "B", 1),
-        (D1, "2026-03-03 00:00:00", "p2", "b", 1),   # case matters: a third voter
+        (DAO_A, "2026-01-15 00:00:00", "p1", "a", 1),
+        (DAO_A, "2026-03-02 00:00:00", "p2", "a", 1),
+        (DAO_A, "2026-03-03 00:00:00", "p2", "B", 1),
+        (DAO_A, "2026-03-03 00:00:00", "p2", "b", 1),   # case matters: a third voter
     ])
     got = rows(voters.monthly_active_voters(v), "period_started")
     assert got == [
-        (D1, dt.date(2026, 1, 1), 1, 1),
-        (D1, dt.date(2026, 2, 1), 0, 0),
-        (D1, dt.date(2026, 3, 1), 3, 2),
+        (DAO_A, dt.date(2026, 1, 1), 1, 1),
+        (DAO_A, dt.date(2026, 2, 1), 0, 0),
+        (DAO_A, dt.date(2026, 3, 1), 3, 2),
     ]
 
 
 def test_voter_buckets_start_at_lowest_occupied_band(spark):
-    data = [(D1, "2026-01-01 00:00:00", f"p{i}", "a", 1) for i in range(3)]
-    data += [(D1, "2026-01-01 00:00:00", f"p{i}", "b", 1) for i in range(13)]
+    data = [(DAO_A, "2026-01-01 00:00:00", f"p{i}", "a", 1) for i in range(3)]
+    data += [(DAO_A, "2026-01-01 00:00:00", f"p{i}", "b", 1) for i in range(13)]
     got = rows(voters.voter_buckets(votes(spark, data)), "bucket")
-    assert got == [(D1, 3, "3-4", 1), (D1, 4, "5-7", 0), (D1, 5, "8-12", 0), (D1, 6, "13+", 1)]
+    assert got == [(DAO_A, 3, "3-4", 1), (DAO_A, 4, "5-7", 0), (DAO_A, 5, "8-12", 0), (DAO_A, 6, "13+", 1)]
 
 
 def test_cumulative_thresholds_are_true_counts_even_across_empty_bands(spark):
     # one voter with 1 proposal, one with 12: nobody between 2 and 9
-    data = [(D1, "2026-01-01 00:00:00", "p0", "a", 1)]
-    data += [(D1, "2026-01-01 00:00:00", f"p{i}", "b", 1) for i in range(12)]
+    data = [(DAO_A, "2026-01-01 00:00:00", "p0", "a", 1)]
+    data += [(DAO_A, "2026-01-01 00:00:00", f"p{i}", "b", 1) for i in range(12)]
     got = rows(voters.voter_buckets_cumulative(votes(spark, data)), "threshold")
-    assert got == [(D1, 1, "1", 2), (D1, 2, "2", 1), (D1, 5, "5", 1), (D1, 10, "10+", 1)]
+    assert got == [(DAO_A, 1, "1", 2), (DAO_A, 2, "2", 1), (DAO_A, 5, "5", 1), (DAO_A, 10, "10+", 1)]
     with pytest.raises(ValueError):
         voters.voter_buckets_cumulative(votes(spark, data), [5, 2])
 
 
 def test_exclusive_voters(spark):
     v = votes(spark, [
-        (D1, "2026-01-01 00:00:00", "p1", "a", 1),
-        (D1, "2026-01-01 00:00:00", "p1", "b", 1),
-        (D2, "2026-01-01 00:00:00", "q1", "b", 1),
-        (D3, "2026-01-01 00:00:00", "r1", "c", 1),
+        (DAO_A, "2026-01-01 00:00:00", "p1", "a", 1),
+        (DAO_A, "2026-01-01 00:00:00", "p1", "b", 1),
+        (DAO_B, "2026-01-01 00:00:00", "q1", "b", 1),
+        (DAO_C, "2026-01-01 00:00:00", "r1", "c", 1),
     ])
-    assert rows(voters.exclusive_voters(v), "dao_id") == [(D1, 1, 2), (D2, 0, 1), (D3, 1, 1)]
+    assert rows(voters.exclusive_voters(v), "dao_id") == [(DAO_A, 1, 2), (DAO_B, 0, 1), (DAO_C, 1, 1)]
 
 
 def test_mutual_daos_ranks_by_shared_then_id(spark):
     data = []
     for voter in "abc":
-        data.append((D1, "2026-01-01 00:00:00", "p", voter, 1))
+        data.append((DAO_A, "2026-01-01 00:00:00", "p", voter, 1))
     for voter in "ab":
-        data.append((D2, "2026-01-01 00:00:00", "q", voter, 1))
-    data.append((D3, "2026-01-01 00:00:00", "r", "c", 1))
+        data.append((DAO_B, "2026-01-01 00:00:00", "q", voter, 1))
+    data.append((DAO_C, "2026-01-01 00:00:00", "r", "c", 1))
     got = rows(voters.mutual_daos(votes(spark, data), limit=5), "dao_id", "rank")
-    assert got[:2] == [(D1, 1, D2, 2, pytest.approx(200 / 3)), (D1, 2, D3, 1, pytest.approx(100 / 3))]
-    assert (D3, 1, D1, 1, 100.0) in got
+    assert got[:2] == [(DAO_A, 1, DAO_B, 2, pytest.approx(200 / 3)), (DAO_A, 2, DAO_C, 1, pytest.approx(100 / 3))]
+    assert (DAO_C, 1, DAO_A, 1, 100.0) in got
 
 
 def test_mutual_daos_hot_voters_spread_counts_exactly(spark, monkeypatch):
     monkeypatch.setattr(voters, "HOT_VOTER_DAOS", 1)
-    data = [(d, "2026-01-01 00:00:00", "p", v, 1) for d in (D1, D2, D3) for v in "xyz"]
+    data = [(d, "2026-01-01 00:00:00", "p", v, 1) for d in (DAO_A, DAO_B, DAO_C) for v in "xyz"]
     got = rows(voters.mutual_daos(votes(spark, data), limit=5, spread=4), "dao_id", "rank")
     assert [(r[0], r[1], r[2], r[3]) for r in got] == [
-        (D1, 1, D2, 3), (D1, 2, D3, 3), (D2, 1, D1, 3), (D2, 2, D3, 3), (D3, 1, D1, 3), (D3, 2, D2, 3)
+        (DAO_A, 1, DAO_B, 3), (DAO_A, 2, DAO_C, 3), (DAO_B, 1, DAO_A, 3), (DAO_B, 2, DAO_C, 3), (DAO_C, 1, DAO_A, 3), (DAO_C, 2, DAO_B, 3)
     ]
 
 
 def test_top_voters_order_and_repeated_rows_count_in_mean(spark):
     v = votes(spark, [
-        (D1, "2026-01-01 00:00:00", "p1", "a", 10),
-        (D1, "2026-01-01 00:00:00", "p1", "a", 10),
-        (D1, "2026-01-02 00:00:00", "p2", "a", 4),   # mean 8 over three rows
-        (D1, "2026-01-01 00:00:00", "p1", "b", 8),   # same mean, fewer proposals
-        (D1, "2026-01-03 00:00:00", "p1", "c", 8),   # same mean and count, later vote
+        (DAO_A, "2026-01-01 00:00:00", "p1", "a", 10),
+        (DAO_A, "2026-01-01 00:00:00", "p1", "a", 10),
+        (DAO_A, "2026-01-02 00:00:00", "p2", "a", 4),   # mean 8 over three rows
+        (DAO_A, "2026-01-01 00:00:00", "p1", "b", 8),   # same mean, fewer proposals
+        (DAO_A, "2026-01-03 00:00:00", "p1", "c", 8),   # same mean and count, later vote
     ])
     got = rows(voters.top_voters(v, limit=2), "rank")
-    assert got == [(D1, 1, "a", 8.0, 2), (D1, 2, "c", 8.0, 1)]
+    assert got == [(DAO_A, 1, "a", 8.0, 2), (DAO_A, 2, "c", 8.0, 1)]
     page = rows(voters.top_voters(v, offset=2, limit=2), "rank")
-    assert page == [(D1, 1, "b", 8.0, 1)]
+    assert page == [(DAO_A, 1, "b", 8.0, 1)]
     totals = rows(voters.voting_power_totals(v))
-    assert totals == [(D1, 24.0, 3)]
+    assert totals == [(DAO_A, 24.0, 3)]
 
 
 def test_fill_gaps_keeps_rows_outside_bounds(spark):
@@ -118,14 +118,14 @@ def test_fill_gaps_keeps_rows_outside_bounds(spark):
 
 def test_retention_counts_only_the_next_calendar_month(spark):
     v = votes(spark, [
-        (D1, "2026-01-15 00:00:00", "p1", "a", 1),
-        (D1, "2026-02-01 00:00:00", "p2", "a", 1),   # a retained in January
-        (D1, "2026-01-20 00:00:00", "p1", "b", 1),
-        (D1, "2026-03-05 00:00:00", "p3", "b", 1),   # b skips February: not retained
+        (DAO_A, "2026-01-15 00:00:00", "p1", "a", 1),
+        (DAO_A, "2026-02-01 00:00:00", "p2", "a", 1),   # a retained in January
+        (DAO_A, "2026-01-20 00:00:00", "p1", "b", 1),
+        (DAO_A, "2026-03-05 00:00:00", "p3", "b", 1),   # b skips February: not retained
     ])
     got = rows(voters.dao_voter_retention(v), "period_started")
     assert got == [
-        (D1, dt.date(2026, 1, 1), 2, 1),
-        (D1, dt.date(2026, 2, 1), 1, 0),
-        (D1, dt.date(2026, 3, 1), 1, 0),
+        (DAO_A, dt.date(2026, 1, 1), 2, 1),
+        (DAO_A, dt.date(2026, 2, 1), 1, 0),
+        (DAO_A, dt.date(2026, 3, 1), 1, 0),
     ]
