@@ -18,25 +18,30 @@ FINISHED_STATES = ("succeeded", "failed", "defeated")
 def _new_proposals(proposals: DataFrame, period) -> DataFrame:
     """Distinct proposals per (dao_id, period) and those flagged spam on any of
     their events in that period.  The per-proposal step groups by
-    (dao_id, period, proposal_id) so one DAO's proposals spread over tasks."""
+    (dao_id, period, proposal_id) so one DAO's proposals spread over tasks.
+    Rows whose period is null (outside the report) leave one marker row per
+    DAO with zero counts, so the DAO still gets its filled range."""
     return (
         proposals.groupBy("dao_id", period.alias("period_started"), "proposal_id")
         .agg(F.max(F.col("spam").cast("int")).alias("is_spam"))
         .groupBy("dao_id", "period_started")
-        .agg(F.count("*").alias("proposals"), F.coalesce(F.sum("is_spam"), F.lit(0)).cast("long").alias("spam"))
+        .agg(
+            F.count("period_started").alias("proposals"),
+            F.coalesce(F.sum(F.when(F.col("period_started").isNotNull(), F.col("is_spam"))), F.lit(0))
+            .cast("long").alias("spam"),
+        )
     )
 
 
 def daily_new_proposals(proposals: DataFrame, as_of, dao_id: str | None = None) -> DataFrame:
     """Per DAO and creation day from ``T - 1 month`` (inclusive) through T, and
-    later days with proposals: distinct proposals and spam proposals."""
+    later days with proposals: distinct proposals and spam proposals.  One scan
+    of the log: older events only mark their DAO."""
     day = report_day(as_of)
     since = add_months(day, -1)
-    proposals = only_dao(proposals, dao_id)
-    recent = proposals.where(F.col("created_at") >= lit_instant(midnight(since)))
-    counts = _new_proposals(recent, utc_day("created_at"))
-    return fill_gaps(counts, ["dao_id"], "period_started", "day", since, day,
-                     key_frame=proposals.select("dao_id").distinct())
+    period = F.when(F.col("created_at") >= lit_instant(midnight(since)), utc_day("created_at"))
+    counts = _new_proposals(only_dao(proposals, dao_id), period)
+    return fill_gaps(counts, ["dao_id"], "period_started", "day", since, day)
 
 
 def monthly_new_proposals(proposals: DataFrame, months: int = 0, as_of=None, dao_id: str | None = None) -> DataFrame:
@@ -48,10 +53,8 @@ def monthly_new_proposals(proposals: DataFrame, months: int = 0, as_of=None, dao
         return fill_gaps(_new_proposals(proposals, utc_month("created_at")), ["dao_id"], "period_started", "month")
     hi = month_start(report_day(as_of))
     lo = add_months(hi, -(months - 1))
-    recent = proposals.where(F.col("created_at") >= lit_instant(midnight(lo)))
-    counts = _new_proposals(recent, utc_month("created_at"))
-    return fill_gaps(counts, ["dao_id"], "period_started", "month", lo, hi,
-                     key_frame=proposals.select("dao_id").distinct())
+    period = F.when(F.col("created_at") >= lit_instant(midnight(lo)), utc_month("created_at"))
+    return fill_gaps(_new_proposals(proposals, period), ["dao_id"], "period_started", "month", lo, hi)
 
 
 def proposal_outcomes(proposals: DataFrame, dao_id: str | None = None) -> DataFrame:
