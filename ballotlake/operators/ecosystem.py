@@ -141,13 +141,25 @@ def ecosystem_monthly_voters(votes: DataFrame, dao_month: DataFrame | None = Non
 def ecosystem_monthly_voters_approx(votes: DataFrame, sketches: DataFrame | None = None,
                                     voter_first: DataFrame | None = None) -> DataFrame:
     """As ``ecosystem_monthly_voters`` with ``total`` estimated from mergeable
-    monthly HLL sketches; ``total_new`` stays exact."""
-    sk = sketches if sketches is not None else rollups.month_voter_sketch(votes)
-    vf = voter_first if voter_first is not None else rollups.voter_start(rollups.dao_voter_start(votes))
-    total = rollups.sketch_estimates(sk).select(F.col("month_start").alias("period_started"),
-                                               F.col("estimate").alias("total"))
-    return _monthly(total, _first_votes_by_month(vf), cast="double")
-
+    monthly HLL sketches; ``total_new`` stays exact.
+
+    Without stored rollups this is one scan: distinct voter-months carry the
+    first-month flag (a window over each voter's months), and one aggregation
+    per month builds the sketch and counts the first-time voters."""
+    if sketches is not None and voter_first is not None:
+        total = rollups.sketch_estimates(sketches).select(F.col("month_start").alias("period_started"),
+                                                          F.col("estimate").alias("total"))
+        return _monthly(total, _first_votes_by_month(voter_first), cast="double")
+    voter_months = votes.select("voter", utc_month("created_at").alias("period_started")).distinct()
+    first = F.min("period_started").over(Window.partitionBy("voter"))
+    counts = (
+        voter_months.select("period_started", "voter", (F.col("period_started") == first).alias("is_new"))
+        .groupBy("period_started")
+        .agg(F.hll_sketch_agg("voter", rollups.SKETCH_LG_K).alias("sketch"), F.count_if("is_new").alias("n"))
+        .select("period_started", F.hll_sketch_estimate("sketch").cast("double").alias("total"),
+                F.col("n").cast("double").alias("total_new"))
+    )
+    return fill_gaps(counts, [], "period_started", "month")
 
 # Equivalent SQL (DuckDB) for as_of 2026-09-20 12:00:00 UTC and 30-day periods.
 

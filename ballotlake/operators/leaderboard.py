@@ -100,8 +100,9 @@ def top_daos(daos: DataFrame, proposals: DataFrame, prices: DataFrame, whitelist
     is total vp per proposal and ``avp_usd`` that times the price.  Ranked by
     ``avp_usd`` descending, then ``dao_id``.
 
-    Proposals are narrowed to eligible DAOs with a semi join before they are
-    grouped.  The final ranking runs over one row per eligible DAO."""
+    Proposals are narrowed to eligible DAOs (carrying their price) with one
+    join before they are grouped, so each input is read once.  The final
+    ranking runs over one row per eligible DAO."""
     ts = as_instant(as_of)
     cohort = dao_cohort(whitelisted_daos(whitelist), daos, ts)
     wanted = "new" if category == "new" else "other"
@@ -112,18 +113,19 @@ def top_daos(daos: DataFrame, proposals: DataFrame, prices: DataFrame, whitelist
     snaps = (
         ended_proposal_snapshots(proposals, interval, ts)
         .where(~F.col("spam") & (F.col("state") != CANCELED))
-        .join(eligible.select("dao_id"), "dao_id", "left_semi")
+        .join(eligible.select("dao_id", "price", "change_pct"), "dao_id")
     )
     per_dao = snaps.groupBy("dao_id").agg(
         F.sum("voters").alias("voters"),
         F.count_distinct("proposal_id").alias("proposals"),
         F.sum("vp").alias("vp_sum"),
+        F.max("price").alias("token_price"),
+        F.max("change_pct").alias("price_change_pct"),
     )
-    board = per_dao.join(eligible, "dao_id").select(
+    board = per_dao.select(
         "dao_id", "voters", "proposals",
         (F.col("vp_sum") / F.col("proposals")).alias("avp_token"),
-        F.col("price").alias("token_price"),
-        F.col("change_pct").alias("price_change_pct"),
+        "token_price", "price_change_pct",
     ).withColumn("avp_usd", F.col("avp_token") * F.col("token_price"))
     rank = F.row_number().over(Window.orderBy(F.col("avp_usd").desc(), F.col("dao_id").asc()))
     return board.select(
