@@ -56,13 +56,24 @@ def write_batch(df: DataFrame, table: str, batch_id: int, sort_by: str | None =
     df.write.mode("errorifexists").parquet(attempt)
 
 
+def committed_attempts(spark: SparkSession, table: str) -> list[str]:
+    """The first committed attempt of every batch of a table, found with one
+    glob for commit markers (a single listing call, whatever the batch count)."""
+    fs, p = _fs(spark, f"{table.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
+    found = fs.globStatus(p)
+    chosen: dict[str, str] = {}
+    for status in found or []:
+        attempt = status.getPath().getParent()
+        batch = attempt.getParent().getName()
+        path = attempt.toString()
+        if batch not in chosen or path < chosen[batch]:
+            chosen[batch] = path
+    return [chosen[b] for b in sorted(chosen)]
+
+
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All committed batches of a table with its declared columns; empty if none."""
-    paths = []
-    for batch in _children(spark, table, "batch_id="):
-        found = committed_attempt(spark, table, int(batch.split("=", 1)[1]))
-        if found:
-            paths.append(found)
+    paths = committed_attempts(spark, table)
     if not paths:
         return spark.createDataFrame([], schema)
     return (
