@@ -96,3 +96,37 @@ def test_top_k_limits_rows_before_the_shuffle(spark, data_dir):
 
     plan = jobs.top_voters(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+series_rows = st.lists(
+    st.tuples(st.sampled_from(["k1", "k2", "k3"]), st.integers(0, 60), st.integers(1, 9)),
+    min_size=1, max_size=25, unique_by=lambda r: (r[0], r[1]),
+)
+
+
+@settings(**SETTINGS)
+@given(series_rows, st.one_of(st.none(), st.tuples(st.integers(0, 30), st.integers(20, 70))))
+def test_fill_gaps_keeps_rows_and_fills_every_point(spark, rows, bounds):
+    from ballotlake.functions.series import fill_gaps
+
+    base = dt.date(2026, 1, 1)
+    df = spark.createDataFrame([(k, base + dt.timedelta(days=d), n) for k, d, n in rows],
+                               "key string, day date, n bigint")
+    if bounds is None:
+        out = fill_gaps(df, ["key"], "day", "day")
+    else:
+        out = fill_gaps(df, ["key"], "day", "day", base + dt.timedelta(days=bounds[0]),
+                        base + dt.timedelta(days=bounds[1]))
+    got = {(r.key, r.day): r.n for r in out.collect()}
+    assert len(got) == out.count()
+    for k, d, n in rows:
+        assert got[(k, base + dt.timedelta(days=d))] == n
+    for key in {r[0] for r in rows}:
+        own = sorted(base + dt.timedelta(days=r[1]) for r in rows if r[0] == key)
+        lo = own[0] if bounds is None else base + dt.timedelta(days=bounds[0])
+        hi = own[-1] if bounds is None else base + dt.timedelta(days=bounds[1])
+        span = {lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)}
+        have = {d for (k, d) in got if k == key}
+        assert span <= have
+        assert have - span == {d for d in own if d not in span}
+        assert all(got[(key, d)] == 0 for d in have if d not in set(own))
