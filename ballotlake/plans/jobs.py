@@ -9,11 +9,18 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote, read back."
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .. import schemas
+from ..functions.series import fill_gaps as fill
+from ..functions.time import utc_day
 from ..operators import ecosystem, leaderboard, popularity, power, proposals, rollups, voters
 from ..session import job_folder, use_utc
 from ..sources import tables as _tables
-from ..sources.tables import read_table, upgrade_event_log
+from ..sources.messages import quarantine
+from ..sources.tables import read_table, table_path, upgrade_event_log
+from ..streaming.ingest import ingest_counts, read_log, run_ingest
+from ..streaming.rollups import run_rollup_maintenance
 
 #: The instant the bundled reports are computed for.
 STANDARD_AS_OF = "2026-09-20 12:00:00"
@@ -59,7 +66,6 @@ def month_voter_sketch(spark, root, out=None):
     sketches back, merge them and report their estimates."""
     path = out or job_folder(spark, "month_voter_sketch")
     rollups.month_voter_sketch(_t(spark, root, "votes_raw")).write.mode("errorifexists").parquet(path)
-    from .. import schemas
 
     stored = spark.read.schema(schemas.MONTH_VOTER_SKETCH).parquet(path)
     return rollups.sketch_estimates(stored)
@@ -283,8 +289,6 @@ def top_new_daos(spark, root, as_of=STANDARD_AS_OF):
 # --- streaming ingest and rollup maintenance -------------------------------
 
 def _ingest(spark, root, logs, out=None):
-    from ..sources.tables import table_path
-    from ..streaming.ingest import run_ingest
 
     use_utc(spark)
     folder = out or job_folder(spark, "ingest")
@@ -294,35 +298,30 @@ def _ingest(spark, root, logs, out=None):
 
 def ingest_vote_messages(spark, root, out=None):
     """Stream vote messages into the vote log; return the log as written."""
-    from ..streaming.ingest import read_log
 
     return read_log(spark, _ingest(spark, root, ["votes_raw", "quarantine"], out), "votes_raw")
 
 
 def ingest_proposal_messages(spark, root, out=None):
     """Stream the eight proposal subjects into the proposal log; return it as written."""
-    from ..streaming.ingest import read_log
 
     return read_log(spark, _ingest(spark, root, ["proposals_raw", "quarantine"], out), "proposals_raw")
 
 
 def ingest_dao_messages(spark, root, out=None):
     """Stream DAO messages into the DAO log; return it as written."""
-    from ..streaming.ingest import read_log
 
     return read_log(spark, _ingest(spark, root, ["daos_raw", "quarantine"], out), "daos_raw")
 
 
 def ingest_price_messages(spark, root, out=None):
     """Stream price messages into the price series; return it as written."""
-    from ..streaming.ingest import read_log
 
     return read_log(spark, _ingest(spark, root, ["token_price", "quarantine"], out), "token_price")
 
 
 def ingest_all_messages(spark, root, out=None):
     """Route every subject to its log in one streaming job; return the rows each target holds."""
-    from ..streaming.ingest import ingest_counts
 
     return ingest_counts(spark, _ingest(spark, root, ["votes_raw", "proposals_raw", "daos_raw", "token_price",
                                                        "quarantine"], out))
@@ -330,7 +329,6 @@ def ingest_all_messages(spark, root, out=None):
 
 def message_quarantine(spark, root):
     """The known-subject messages the decoders reject, with the reason."""
-    from ..sources.messages import quarantine
 
     return quarantine(_t(spark, root, "bus_messages"))
 
@@ -338,8 +336,6 @@ def message_quarantine(spark, root):
 def maintain_vote_rollups(spark, root, out=None, max_files_per_trigger=None):
     """Read the vote log as a stream, add partial rollup states per batch, and
     return the merged exact rollups in long form."""
-    from ..sources.tables import table_path
-    from ..streaming.rollups import run_rollup_maintenance
 
     use_utc(spark)
     folder = out or job_folder(spark, "rollup_stream")
@@ -352,10 +348,6 @@ def maintain_vote_rollups(spark, root, out=None, max_files_per_trigger=None):
 def fill_gaps(spark, root):
     """Daily vote rows per DAO over each DAO's whole active span, with zero rows
     for days without votes: the gap filler applied to a plain daily count."""
-    from pyspark.sql import functions as F
-
-    from ..functions.series import fill_gaps as fill
-    from ..functions.time import utc_day
 
     votes = _t(spark, root, "votes_raw")
     daily = votes.groupBy("dao_id", utc_day("created_at").alias("period_started")).agg(F.count("*").alias("votes"))
