@@ -39,7 +39,7 @@ def _floor(x):
     return x - F.pmod(x, F.lit(1.0))
 
 
-def _binned(values: DataFrame, prices: DataFrame, min_balance: float):
+def _binned(values: DataFrame, prices: DataFrame, min_balance: float, dao_id: str | None = None):
     """Values of priced DAOs with their bin, and the per-DAO bin layout.
 
     Over kept values (>= min_balance): base = max(smallest, 1), top = max(largest, 1),
@@ -52,8 +52,8 @@ def _binned(values: DataFrame, prices: DataFrame, min_balance: float):
     and the totals all read them, and none goes back to the vote log."""
     from ..session import materialize
 
-    priced = latest_token_price(prices).where(F.col("price") > 0)
-    vals = materialize(values.join(priced, "dao_id", "left_semi"))
+    priced = latest_token_price(only_dao(prices, dao_id)).where(F.col("price") > 0)
+    vals = materialize(only_dao(values, dao_id).join(priced, "dao_id", "left_semi"))
     kept = F.col("value") >= F.lit(float(min_balance))
     layout = (
         vals.where(kept)
@@ -91,10 +91,11 @@ def _binned(values: DataFrame, prices: DataFrame, min_balance: float):
     return vals, binned, layout, priced
 
 
-def voter_value_histogram(values: DataFrame, prices: DataFrame, min_balance: float = 1.0) -> DataFrame:
+def voter_value_histogram(values: DataFrame, prices: DataFrame, min_balance: float = 1.0,
+                          dao_id: str | None = None) -> DataFrame:
     """Doubling-width histogram of voter values at or above ``min_balance`` per
     priced DAO; empty bins are emitted, values past the last bound are in no bin."""
-    _, binned, layout, _ = _binned(values, prices, min_balance)
+    _, binned, layout, _ = _binned(values, prices, min_balance, dao_id)
     counts = binned.where(F.col("bin").isNotNull()).groupBy("dao_id", "bin").agg(
         F.count("*").alias("voters"), F.sum("value").alias("total_value")
     )
@@ -108,10 +109,12 @@ def voter_value_histogram(values: DataFrame, prices: DataFrame, min_balance: flo
     )
 
 
-def voter_value_summary(values: DataFrame, prices: DataFrame, min_balance: float = 1.0) -> DataFrame:
+def voter_value_summary(values: DataFrame, prices: DataFrame, min_balance: float = 1.0,
+                        dao_id: str | None = None) -> DataFrame:
     """Per priced DAO: the price, all voters, the count and value below
-    ``min_balance``, voters past the last bin, and cut plus binned value."""
-    vals, binned, _, priced = _binned(values, prices, min_balance)
+    ``min_balance``, voters past the last bin, and cut plus binned value.  A
+    named DAO with a positive price and no votes gets its price and zeros."""
+    vals, binned, _, priced = _binned(values, prices, min_balance, dao_id)
     low = F.col("value") < F.lit(float(min_balance))
     base = vals.groupBy("dao_id").agg(
         F.count("*").alias("voters_total"),
@@ -122,7 +125,7 @@ def voter_value_summary(values: DataFrame, prices: DataFrame, min_balance: float
         F.coalesce(F.sum(F.when(F.col("bin").isNotNull(), F.col("value"))), F.lit(0.0)).alias("value_binned"),
         F.count_if(F.col("bin").isNull()).alias("voters_overflow"),
     )
-    return (
+    out = (
         base.join(priced, "dao_id")
         .join(binned_totals, "dao_id", "left")
         .select(
@@ -132,6 +135,13 @@ def voter_value_summary(values: DataFrame, prices: DataFrame, min_balance: float
             F.coalesce("voters_overflow", F.lit(0)).cast("long").alias("voters_overflow"),
         )
     )
+    if dao_id is None:
+        return out
+    idle = priced.join(out.select("dao_id"), "dao_id", "left_anti").select(
+        "dao_id", "price", *[F.lit(0).cast(out.schema[c].dataType).alias(c) for c in
+                             ("voters_total", "voters_cut", "value_total", "value_cut", "voters_overflow")]
+    )
+    return out.unionByName(idle)
 
 
 # Equivalent SQL (DuckDB): all-time values, min_balance 1.
