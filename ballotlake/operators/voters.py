@@ -10,6 +10,7 @@ holding a large share of the rows is reduced before it is shuffled."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -21,10 +22,7 @@ from ..functions.series import fill_gaps
 from ..functions.time import add_months, lit_day, lit_instant, midnight, month_start, report_day, utc_day, utc_month
 from . import rollups
 
-
-def _daos(votes: DataFrame) -> DataFrame:
-    return votes.select("dao_id").distinct()
-
+ONE_DAY = dt.timedelta(days=1)
 
 def daily_active_voters(votes: DataFrame, as_of, dao_start: DataFrame | None = None,
                         dao_id: str | None = None) -> DataFrame:
@@ -40,7 +38,7 @@ def daily_active_voters(votes: DataFrame, as_of, dao_start: DataFrame | None = N
     day rows finds its first vote."""
     day = report_day(as_of)
     since = add_months(day, -1)
-    cut = lit_instant(midnight(since) + _one_day())
+    cut = lit_instant(midnight(since) + ONE_DAY)
     votes = only_dao(votes, dao_id)
     if dao_start is not None:
         return _daily_from_rollup(votes, only_dao(dao_start, dao_id), day, since, cut)
@@ -83,7 +81,7 @@ def daily_active_voters_approx(votes: DataFrame, as_of, rsd: float = 0.01, dao_i
     that day through T, later days with votes kept."""
     day = report_day(as_of)
     since = add_months(day, -1)
-    cut = lit_instant(midnight(since) + _one_day())
+    cut = lit_instant(midnight(since) + ONE_DAY)
     d = F.when(F.col("created_at") >= cut, utc_day("created_at"))
     active = (
         only_dao(votes, dao_id).select("dao_id", d.alias("d"), "voter")
@@ -95,12 +93,6 @@ def daily_active_voters_approx(votes: DataFrame, as_of, rsd: float = 0.01, dao_i
     return fill_gaps(active, ["dao_id"], "period_started", "day", since, day)
 
 
-def _one_day():
-    import datetime as dt
-
-    return dt.timedelta(days=1)
-
-
 def monthly_active_voters(
     votes: DataFrame,
     months: int = 0,

@@ -129,3 +129,24 @@ def test_retention_counts_only_the_next_calendar_month(spark):
         (DAO_A, dt.date(2026, 2, 1), 1, 0),
         (DAO_A, dt.date(2026, 3, 1), 1, 0),
     ]
+
+
+def test_rollup_inputs_give_the_same_series(spark, data_dir):
+    import os
+
+    from ballotlake.operators import ecosystem, rollups
+    from ballotlake.sources.tables import read_table
+
+    v = read_table(spark, os.path.join(data_dir, "sf0.01"), "votes_raw")
+    dm, ds = rollups.dao_month_voters(v), rollups.dao_voter_start(v)
+    as_of = "2026-09-20 12:00:00"
+    pairs = [
+        (voters.daily_active_voters(v, as_of), voters.daily_active_voters(v, as_of, dao_start=ds)),
+        (voters.monthly_active_voters(v), voters.monthly_active_voters(v, dao_month=dm, dao_start=ds)),
+        (voters.monthly_active_voters(v, 6, as_of), voters.monthly_active_voters(v, 6, as_of, dao_month=dm, dao_start=ds)),
+        (ecosystem.ecosystem_monthly_voters(v),
+         ecosystem.ecosystem_monthly_voters(v, dao_month=dm, voter_first=rollups.voter_start(ds))),
+        (voters.exclusive_voters(v), voters.exclusive_voters(v, dao_start=ds)),
+    ]
+    for direct, from_rollups in pairs:
+        assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, from_rollups.collect()))
