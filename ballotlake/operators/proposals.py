@@ -117,6 +117,33 @@ def proposal_turnout(proposals: DataFrame, votes: DataFrame, dao_id: str | None
         (F.col("votes").cast("long") - F.coalesce("delivered_voters", F.lit(0))).alias("missing_voters"),
     )
 
+
+def late_votes(votes: DataFrame, proposals: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """Per DAO: delivered vote rows, those whose proposal is in the change log,
+    and those cast after that proposal's voting ended (its current ``end``).
+
+    Each vote row is joined with its proposal's end; a proposal holding a large
+    share of the votes is a skewed join key, which adaptive execution splits at
+    run time.  ``late_share`` is late over matched votes, 0 when none match."""
+    ends = proposal_current_state(proposals, dao_id).select(
+        "dao_id", "proposal_id", F.timestamp_seconds("end").alias("ended_at")
+    )
+    tagged = only_dao(votes, dao_id).select("dao_id", "proposal_id", "created_at").join(
+        ends, ["dao_id", "proposal_id"], "left"
+    )
+    return (
+        tagged.groupBy("dao_id")
+        .agg(
+            F.count("*").alias("votes"),
+            F.count("ended_at").alias("matched_votes"),
+            F.count_if(F.col("created_at") > F.col("ended_at")).alias("late_votes"),
+        )
+        .withColumn(
+            "late_share",
+            F.when(F.col("matched_votes") > 0, F.col("late_votes") / F.col("matched_votes")).otherwise(F.lit(0.0)),
+        )
+    )
+
 # Equivalent SQL (DuckDB) for the standard parameters: as_of 2026-09-20 12:00:00 UTC.
 
 DAILY_NEW_PROPOSALS_SQL = """
@@ -183,3 +210,14 @@ SELECT dao_id, proposal_id, state, CAST(votes AS BIGINT) AS counted_voters, coal
        CAST(votes AS BIGINT) - coalesce(d.n, 0) AS missing_voters
 FROM c LEFT JOIN d USING (dao_id, proposal_id)
 """
+
+LATE_VOTES_SQL = """
+WITH c AS (""" + PROPOSAL_CURRENT_STATE_SQL + """),
+t AS (SELECT v.dao_id, v.created_at, to_timestamp(c."end") AS ended_at
+      FROM votes_raw v LEFT JOIN c ON v.dao_id = c.dao_id AND v.proposal_id = c.proposal_id)
+SELECT dao_id, count(*) AS votes, count(ended_at) AS matched_votes,
+       count(*) FILTER (WHERE created_at > ended_at) AS late_votes,
+       CASE WHEN count(ended_at) > 0 THEN (count(*) FILTER (WHERE created_at > ended_at)) / count(ended_at)
+            ELSE 0.0 END AS late_share
+FROM t GROUP BY 1
+"""

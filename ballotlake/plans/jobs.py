@@ -183,6 +183,10 @@ def proposal_turnout(spark, root):
     return proposals.proposal_turnout(_t(spark, root, "proposals_raw"), _t(spark, root, "votes_raw"))
 
 
+def late_votes(spark, root):
+    return proposals.late_votes(_t(spark, root, "votes_raw"), _t(spark, root, "proposals_raw"))
+
+
 def upgrade_proposal_log(spark, root, as_of=STANDARD_AS_OF, out=None):
     """Upgrade the legacy proposal events, merge them with the current log and
     write the result as a table; return it read back."""

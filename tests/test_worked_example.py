@@ -159,3 +159,9 @@ def test_cumulative_buckets(spark, spread, expected):
     got = rows(voters.voter_buckets_cumulative(v).orderBy("threshold"))
     assert [r[3] for r in got] == expected and [r[2] for r in got] == ["1", "2", "5", "10+"]
     assert rows(v.select(F.countDistinct("voter")))[0][0] == expected[0]
+
+
+def test_late_votes(example):
+    votes, props = example[0], example[1]
+    got = rows(proposals.late_votes(votes, props), "dao_id")
+    assert got == [(A, 5, 5, 1, 0.2), (B, 2, 2, 0, 0.0)]
