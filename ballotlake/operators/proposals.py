@@ -5,7 +5,7 @@ creation time on every event and ``event_time`` is the only version order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.daos import only_dao, with_zero_row
@@ -144,6 +144,53 @@ def late_votes(votes: DataFrame, proposals: DataFrame, dao_id: str | None = None
         )
     )
 
+
+def vote_timing(votes: DataFrame, proposals: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """When each proposal's turnout arrives: one row per (dao_id, proposal_id)
+    and UTC clock hour in which voters cast their first vote on it.
+
+    ``voting_hour`` counts clock hours from the hour holding the proposal's
+    voting start (negative before it); ``hours_to_end`` counts clock hours to
+    the hour holding its end (0 is the final hour, negative is after the end).
+    Both are null for a proposal missing from the change log, whose arrivals
+    are still reported.  ``cumulative_voters`` and ``turnout_share`` are the
+    running count and share of the proposal's distinct voters so far.  Votes
+    without a voter or a time identify no arrival and are left out.
+
+    Votes are reduced to one row per (proposal, voter), combined map-side, and
+    then to one row per (proposal, hour) before the proposal windows are
+    joined, so a proposal holding a large share of the votes reaches the join
+    and the per-proposal window as a bounded number of hourly rows."""
+    first = (
+        only_dao(votes, dao_id)
+        .where(F.col("voter").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy("dao_id", "proposal_id", "voter")
+        .agg(F.min("created_at").alias("first_vote"))
+    )
+    arrivals = first.groupBy(
+        "dao_id", "proposal_id", F.date_trunc("hour", "first_vote").alias("hour_started")
+    ).agg(F.count("*").alias("new_voters"))
+    windows = proposal_current_state(proposals, dao_id).select(
+        "dao_id", "proposal_id",
+        F.date_trunc("hour", F.timestamp_seconds("start")).alias("start_hour"),
+        F.date_trunc("hour", F.timestamp_seconds("end")).alias("end_hour"),
+    )
+
+    def hours_between(later: str, earlier: str):
+        return ((F.unix_seconds(F.col(later)) - F.unix_seconds(F.col(earlier))) / 3600).cast("int")
+
+    proposal = Window.partitionBy("dao_id", "proposal_id")
+    so_far = proposal.orderBy("hour_started").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return arrivals.join(windows, ["dao_id", "proposal_id"], "left").select(
+        "dao_id", "proposal_id", "hour_started",
+        hours_between("hour_started", "start_hour").alias("voting_hour"),
+        hours_between("end_hour", "hour_started").alias("hours_to_end"),
+        "new_voters",
+        F.sum("new_voters").over(so_far).alias("cumulative_voters"),
+        (F.sum("new_voters").over(so_far) / F.sum("new_voters").over(proposal)).alias("turnout_share"),
+    )
+
+
 # Equivalent SQL (DuckDB) for the standard parameters: as_of 2026-09-20 12:00:00 UTC.
 
 DAILY_NEW_PROPOSALS_SQL = """
@@ -221,3 +268,22 @@ SELECT dao_id, count(*) AS votes, count(ended_at) AS matched_votes,
             ELSE 0.0 END AS late_share
 FROM t GROUP BY 1
 """
+
+VOTE_TIMING_SQL = """
+WITH c AS (""" + PROPOSAL_CURRENT_STATE_SQL + """),
+f AS (SELECT dao_id, proposal_id, voter, min(created_at) AS first_vote FROM votes_raw
+      WHERE voter IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2, 3),
+a AS (SELECT dao_id, proposal_id, date_trunc('hour', first_vote) AS hour_started, count(*) AS new_voters
+      FROM f GROUP BY 1, 2, 3),
+j AS (SELECT a.*, date_trunc('hour', to_timestamp(c.start)) AS start_hour,
+             date_trunc('hour', to_timestamp(c."end")) AS end_hour
+      FROM a LEFT JOIN c USING (dao_id, proposal_id))
+SELECT dao_id, proposal_id, hour_started,
+       CAST((epoch(hour_started) - epoch(start_hour)) / 3600 AS INTEGER) AS voting_hour,
+       CAST((epoch(end_hour) - epoch(hour_started)) / 3600 AS INTEGER) AS hours_to_end,
+       new_voters,
+       sum(new_voters) OVER (PARTITION BY dao_id, proposal_id ORDER BY hour_started) AS cumulative_voters,
+       sum(new_voters) OVER (PARTITION BY dao_id, proposal_id ORDER BY hour_started)
+         / sum(new_voters) OVER (PARTITION BY dao_id, proposal_id) AS turnout_share
+FROM j
+"""
