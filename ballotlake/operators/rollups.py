@@ -139,22 +139,24 @@ def backfill_rollups(votes: DataFrame, rollup_root: str, batch_id: int = BACKFIL
     write_states(partial_states(votes, keep=materialize), rollup_root, batch_id)
 
 
-def read_merged_rollups(spark, rollup_root: str) -> dict[str, DataFrame]:
-    """Read every batch of every rollup under ``rollup_root`` and merge them."""
+def rollup_schemas() -> dict:
+    """The stored rollups under a rollup root and the schema of their partial states."""
     from .. import schemas
 
+    return {
+        "dao_month_voters": schemas.DAO_MONTH_VOTERS,
+        "dao_voter_start": schemas.DAO_VOTER_START,
+        "voter_start": schemas.VOTER_START,
+        "month_voter_sketch": schemas.MONTH_VOTER_SKETCH,
+    }
+
+
+def read_merged_rollups(spark, rollup_root: str) -> dict[str, DataFrame]:
+    """Read every batch of every rollup under ``rollup_root`` and merge them."""
     from ..streaming.tables import read_batches
 
     root = rollup_root.rstrip("/")
-    read = {
-        name: read_batches(spark, f"{root}/{name}", schema)
-        for name, schema in (
-            ("dao_month_voters", schemas.DAO_MONTH_VOTERS),
-            ("dao_voter_start", schemas.DAO_VOTER_START),
-            ("voter_start", schemas.VOTER_START),
-            ("month_voter_sketch", schemas.MONTH_VOTER_SKETCH),
-        )
-    }
+    read = {name: read_batches(spark, f"{root}/{name}", schema) for name, schema in rollup_schemas().items()}
     return {
         "dao_month_voters": merge_dao_month_voters(read["dao_month_voters"]),
         "dao_voter_start": merge_dao_voter_start(read["dao_voter_start"]),

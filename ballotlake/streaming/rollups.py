@@ -14,6 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import rollups
+from .tables import compact_batches
+
+ROLLUP_SORT_KEYS = {"dao_month_voters": "dao_id", "dao_voter_start": "dao_id", "voter_start": "voter",
+                    "month_voter_sketch": "month_start"}
 
 
 def vote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,3 +52,15 @@ def run_rollup_maintenance(spark: SparkSession, source: str, rollup_root: str, c
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def compact_rollups(spark: SparkSession, rollup_root: str,
+                    target_file_bytes: int = 256 * 1024 * 1024) -> dict[str, str | None]:
+    """Compact the stored partial states of every rollup under ``rollup_root``
+    into files of about ``target_file_bytes``, sorted by DAO, voter or month
+    within each file; the states are kept as they are and readers still merge them."""
+    root = rollup_root.rstrip("/")
+    return {
+        name: compact_batches(spark, f"{root}/{name}", schema, ROLLUP_SORT_KEYS[name], target_file_bytes)
+        for name, schema in rollups.rollup_schemas().items()
+    }

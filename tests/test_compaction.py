@@ -1,0 +1,92 @@
+"""Compaction of append-only batch tables: same rows before and after, nothing lost or read twice."""
+
+import glob
+import os
+
+from ballotlake import schemas
+from ballotlake.streaming.tables import compact_batches, latest_compaction, read_batches, write_batch
+
+from .helpers import DAO_A, DAO_B, ts
+
+
+def _prices(spark, rows):
+    data = [(d, ts(t).date(), ts(t), float(p)) for d, t, p in rows]
+    return spark.createDataFrame(data, schemas.TOKEN_PRICE)
+
+
+def _all(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def test_compaction_keeps_every_committed_row_once(spark, scratch):
+    table = os.path.join(scratch, "prices")
+    batches = {
+        0: [(DAO_A, "2026-09-01 00:00:00", 1.0), (DAO_A, "2026-09-01 00:00:00", 1.0)],   # an exact repeat stays
+        1: [(DAO_B, "2026-09-02 00:00:00", 2.0)],
+        2: [],
+    }
+    for batch_id, rows in batches.items():
+        write_batch(_prices(spark, rows), table, batch_id, "dao_id")
+    before = _all(read_batches(spark, table, schemas.TOKEN_PRICE))
+    assert len(before) == 3
+
+    first = compact_batches(spark, table, schemas.TOKEN_PRICE, sort_by="dao_id")
+    assert first is not None and "compacted=1" in first
+    assert _all(read_batches(spark, table, schemas.TOKEN_PRICE)) == before
+    assert len(glob.glob(os.path.join(first, "*.parquet"))) == 1
+    assert latest_compaction(spark, table)[2] == frozenset({0, 1, 2})
+
+    # nothing new: no second compaction; a replayed compacted batch writes nothing
+    assert compact_batches(spark, table, schemas.TOKEN_PRICE) is None
+    write_batch(_prices(spark, [(DAO_B, "2026-09-09 00:00:00", 9.0)]), table, 1)
+    assert _all(read_batches(spark, table, schemas.TOKEN_PRICE)) == before
+
+    # a later batch and a backfill under the reserved id -1, both after the compaction
+    write_batch(_prices(spark, [(DAO_A, "2026-09-03 00:00:00", 3.0)]), table, 3)
+    write_batch(_prices(spark, [(DAO_B, "2026-08-01 00:00:00", 0.5)]), table, -1)
+    grown = _all(read_batches(spark, table, schemas.TOKEN_PRICE))
+    assert len(grown) == 5
+
+    second = compact_batches(spark, table, schemas.TOKEN_PRICE, target_file_bytes=2048)
+    assert "compacted=2" in second
+    assert _all(read_batches(spark, table, schemas.TOKEN_PRICE)) == grown
+    assert latest_compaction(spark, table)[2] == frozenset({-1, 0, 1, 2, 3})
+
+
+def test_uncommitted_compaction_is_not_read(spark, scratch):
+    table = os.path.join(scratch, "prices")
+    write_batch(_prices(spark, [(DAO_A, "2026-09-01 00:00:00", 1.0)]), table, 0)
+    # a compaction folder without its manifest, as left by an interrupted run
+    _prices(spark, [(DAO_B, "2026-09-05 00:00:00", 7.0)]).write.parquet(os.path.join(table, "compacted=9", "attempt=x"))
+    assert latest_compaction(spark, table) is None
+    assert _all(read_batches(spark, table, schemas.TOKEN_PRICE)) == [
+        (DAO_A, ts("2026-09-01 00:00:00").date(), ts("2026-09-01 00:00:00"), 1.0)
+    ]
+
+
+def test_compacted_rollups_merge_to_the_same_result(spark, data_dir, scratch):
+    from ballotlake.operators import rollups
+    from ballotlake.sources.tables import read_table
+    from ballotlake.streaming.rollups import compact_rollups
+
+    from .helpers import votes
+
+    def merged(root):
+        m = rollups.read_merged_rollups(spark, root)
+        long = rollups.rollups_long(m["dao_month_voters"], m["dao_voter_start"], m["voter_start"])
+        sketch = rollups.sketch_estimates(m["month_voter_sketch"])
+        return sorted(map(tuple, long.collect())), sorted(map(tuple, sketch.collect()))
+
+    src = read_table(spark, os.path.join(data_dir, "sf0.001"), "votes_raw")
+    root = os.path.join(scratch, "rollups")
+    rollups.backfill_rollups(src, root)
+    before = merged(root)
+    assert all(compact_rollups(spark, root).values())
+    assert merged(root) == before
+
+    # a late vote of a new voter, dated before every other vote, lands in a batch after the compaction
+    late = votes(spark, [(DAO_A, "2021-06-01 00:00:00", "0xlate", "0xlatevoter", 1)])
+    rollups.write_states(rollups.partial_states(late), root, 7)
+    fresh = os.path.join(scratch, "fresh")
+    rollups.backfill_rollups(src.unionByName(late), fresh)
+    assert merged(root) == merged(fresh)
