@@ -29,7 +29,8 @@ def with_zero_row(result: DataFrame, dao_id: str | None, zeros: dict) -> DataFra
     if dao_id is None:
         return result
     spark = result.sparkSession
-    row = spark.createDataFrame([{"dao_id": checked_dao_id(dao_id), **zeros}]).select(
-        *[F.col(f.name).cast(f.dataType) for f in result.schema.fields]
+    values = {"dao_id": checked_dao_id(dao_id), **zeros}
+    row = spark.range(1).select(
+        *[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in result.schema.fields]
     )
     return result.unionByName(row.join(result.select("dao_id"), "dao_id", "left_anti"))

@@ -191,6 +191,54 @@ def vote_timing(votes: DataFrame, proposals: DataFrame, dao_id: str | None = Non
     )
 
 
+def quorum_attainment(proposals: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """Per DAO: how its finished proposals met their quorum and how decisive
+    the result was.
+
+    Each proposal is folded to its current event (the greatest version, as in
+    ``proposal_current_state``; events equal in that order and differing in
+    quorum or scores are redelivered variants, and the greater quorum, then
+    the greater scores, wins); it is finished when that event's state is
+    succeeded, failed or defeated.  ``with_quorum`` counts finished proposals
+    with a positive quorum and ``reached_quorum`` those whose ``scores_total``
+    is at least the quorum; ``reached_share`` is their ratio, 0 when no
+    finished proposal had a quorum.  ``avg_margin`` averages, over finished
+    proposals with two or more choices and a positive total, the lead of the
+    best choice over the runner-up as a share of the total; null when there
+    is none.  Every DAO of the log gets a row.
+
+    One scan of the log; both aggregations combine map-side, so a DAO with a
+    large share of the proposals reaches its final task as one partial row
+    per map task."""
+    latest = F.max_by(
+        F.struct("state", "quorum", "scores_total", "scores"), F.struct(*VERSION_ORDER, "quorum", "scores")
+    )
+    current = (
+        only_dao(proposals, dao_id).groupBy("dao_id", "proposal_id").agg(latest.alias("w"))
+        .select("dao_id", "w.state", F.col("w.quorum").cast("double").alias("quorum"),
+                F.col("w.scores_total").cast("double").alias("total"),
+                F.sort_array(F.col("w.scores").cast("array<double>"), asc=False).alias("ranked"))
+    )
+    finished = F.col("state").isin(*FINISHED_STATES)
+    has_quorum = finished & (F.col("quorum") > 0)
+    contested = finished & (F.size("ranked") >= 2) & (F.col("total") > 0)
+    margin = (F.get("ranked", 0) - F.get("ranked", 1)) / F.col("total")
+    out = current.groupBy("dao_id").agg(
+        F.count_if(finished).alias("finished"),
+        F.count_if(has_quorum).alias("with_quorum"),
+        F.count_if(has_quorum & (F.col("total") >= F.col("quorum"))).alias("reached_quorum"),
+        F.avg(F.when(contested, margin)).alias("avg_margin"),
+    )
+    out = out.select(
+        "dao_id", "finished", "with_quorum", "reached_quorum",
+        F.when(F.col("with_quorum") > 0, F.col("reached_quorum") / F.col("with_quorum"))
+        .otherwise(F.lit(0.0)).alias("reached_share"),
+        "avg_margin",
+    )
+    return with_zero_row(out, dao_id, {"finished": 0, "with_quorum": 0, "reached_quorum": 0, "reached_share": 0.0,
+                                       "avg_margin": None})
+
+
 # Equivalent SQL (DuckDB) for the standard parameters: as_of 2026-09-20 12:00:00 UTC.
 
 DAILY_NEW_PROPOSALS_SQL = """
@@ -287,3 +335,22 @@ SELECT dao_id, proposal_id, hour_started,
          / sum(new_voters) OVER (PARTITION BY dao_id, proposal_id) AS turnout_share
 FROM j
 """
+
+QUORUM_ATTAINMENT_SQL = """
+WITH r AS (SELECT dao_id, proposal_id, state, CAST(quorum AS DOUBLE) AS quorum, CAST(scores_total AS DOUBLE) AS total,
+                  list_sort(CAST(scores AS DOUBLE[]), 'DESC') AS ranked,
+                  row_number() OVER (PARTITION BY dao_id, proposal_id
+                                     ORDER BY event_time DESC, votes DESC, scores_total DESC, state DESC,
+                                              spam DESC, quorum DESC, scores DESC) AS rk
+           FROM proposals_raw),
+c AS (SELECT *, state IN ('succeeded', 'failed', 'defeated') AS fin FROM r WHERE rk = 1),
+a AS (SELECT dao_id, count(*) FILTER (WHERE fin) AS finished,
+             count(*) FILTER (WHERE fin AND quorum > 0) AS with_quorum,
+             count(*) FILTER (WHERE fin AND quorum > 0 AND total >= quorum) AS reached_quorum,
+             avg(CASE WHEN fin AND len(ranked) >= 2 AND total > 0 THEN (ranked[1] - ranked[2]) / total END)
+               AS avg_margin
+      FROM c GROUP BY 1)
+SELECT dao_id, finished, with_quorum, reached_quorum,
+       CASE WHEN with_quorum > 0 THEN reached_quorum / with_quorum ELSE 0.0 END AS reached_share, avg_margin
+FROM a
+"""

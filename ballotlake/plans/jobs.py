@@ -191,6 +191,10 @@ def vote_timing(spark, root):
     return proposals.vote_timing(_t(spark, root, "votes_raw"), _t(spark, root, "proposals_raw"))
 
 
+def quorum_attainment(spark, root):
+    return proposals.quorum_attainment(_t(spark, root, "proposals_raw"))
+
+
 def upgrade_proposal_log(spark, root, as_of=STANDARD_AS_OF, out=None):
     """Upgrade the legacy proposal events, merge them with the current log and
     write the result as a table; return it read back."""
