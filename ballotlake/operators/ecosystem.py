@@ -161,6 +161,38 @@ def ecosystem_monthly_voters_approx(votes: DataFrame, sketches: DataFrame | None
     )
     return fill_gaps(counts, [], "period_started", "month")
 
+
+def dao_categories(daos: DataFrame) -> DataFrame:
+    """``dao_id, category``: the distinct categories of each DAO's latest
+    change-log event (greatest ``event_time``, then greatest category list);
+    a DAO whose latest event lists none has no rows."""
+    latest = daos.groupBy("dao_id").agg(
+        F.max_by("categories", F.struct("event_time", "categories")).alias("categories")
+    )
+    return latest.select("dao_id", F.explode(F.array_distinct("categories")).alias("category"))
+
+
+def category_monthly_voters(votes: DataFrame, daos: DataFrame) -> DataFrame:
+    """Per DAO category and UTC month: distinct voters across the category's
+    DAOs, DAOs with a vote, and vote rows.  A DAO counts in each of its
+    current categories; votes of DAOs without a category (none listed, or
+    absent from the DAO log) form the null category, so no vote is lost.
+
+    Votes are first reduced to (dao, month, voter) rows with their vote
+    counts, combined map-side, so a hot DAO or voter is shrunk before the
+    join with the small per-DAO category list; the category aggregation then
+    spreads a large category over tasks by voter and by DAO."""
+    dao_month_voter = votes.groupBy("dao_id", utc_month("created_at").alias("month_start"), "voter").agg(
+        F.count("*").alias("votes")
+    )
+    tagged = dao_month_voter.join(dao_categories(daos), "dao_id", "left")
+    return tagged.groupBy("category", "month_start").agg(
+        F.count_distinct("voter").alias("voters"),
+        F.count_distinct("dao_id").alias("active_daos"),
+        F.sum("votes").alias("votes"),
+    )
+
+
 # Equivalent SQL (DuckDB) for as_of 2026-09-20 12:00:00 UTC and 30-day periods.
 
 VOTER_PERIOD_TOTALS_SQL = """
@@ -217,3 +249,16 @@ nw AS (SELECT m, count(*) AS total_new FROM (
          SELECT voter, CAST(date_trunc('month', min(created_at) AT TIME ZONE 'UTC') AS DATE) AS m FROM votes_raw GROUP BY 1)
        GROUP BY 1),
 """ + _MONTH_GRID_SQL
+
+CATEGORY_MONTHLY_VOTERS_SQL = """
+WITH cur AS (SELECT dao_id, categories,
+                    row_number() OVER (PARTITION BY dao_id ORDER BY event_time DESC, categories DESC) AS rk
+             FROM daos_raw),
+cats AS (SELECT DISTINCT dao_id, unnest(categories) AS category FROM cur WHERE rk = 1),
+v AS (SELECT dao_id, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS month_start, voter
+      FROM votes_raw)
+SELECT c.category, v.month_start, count(DISTINCT v.voter) AS voters, count(DISTINCT v.dao_id) AS active_daos,
+       count(*) AS votes
+FROM v LEFT JOIN cats c USING (dao_id)
+GROUP BY 1, 2
+"""
