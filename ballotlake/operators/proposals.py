@@ -239,6 +239,41 @@ def quorum_attainment(proposals: DataFrame, dao_id: str | None = None) -> DataFr
                                        "avg_margin": None})
 
 
+def proposal_participation(proposals: DataFrame, votes: DataFrame, months: int = 3,
+                           dao_id: str | None = None) -> DataFrame:
+    """Per proposal of the change log: its distinct voters against the DAO's
+    active base, the distinct voters of the DAO in the ``months`` calendar
+    months before the UTC month of the proposal's voting start.
+
+    ``turnout_rate`` is voters over base, null when the base is empty; it can
+    exceed 1 when first-time voters join.  The voting start is that of the
+    proposal's current event.  The base is built from one row per (dao,
+    month, voter), each repeated for the ``months`` months it counts towards
+    (a fixed fan-out, not a join), deduplicated and counted with map-side
+    combining; proposals meet it on (dao, month) only.  The vote log is read
+    twice, for (dao, proposal, voter) and for (dao, time, voter), which costs
+    less than writing and re-reading a vote-sized intermediate."""
+    if months < 1:
+        raise ValueError("months must be at least 1")
+    rows = only_dao(votes, dao_id)
+    voters = rows.groupBy("dao_id", "proposal_id").agg(F.count_distinct("voter").alias("voters"))
+    dao_month = rows.select("dao_id", utc_month("created_at").alias("m"), "voter").distinct()
+    later = F.array(*[F.add_months("m", k) for k in range(1, months + 1)])
+    base = (
+        dao_month.select("dao_id", "voter", F.explode(later).alias("start_month")).distinct()
+        .groupBy("dao_id", "start_month").agg(F.count("*").alias("active_base"))
+    )
+    current = proposal_current_state(proposals, dao_id).select(
+        "dao_id", "proposal_id", utc_month(F.timestamp_seconds("start")).alias("start_month")
+    )
+    out = current.join(voters, ["dao_id", "proposal_id"], "left").join(base, ["dao_id", "start_month"], "left")
+    n, b = F.coalesce("voters", F.lit(0)), F.coalesce("active_base", F.lit(0))
+    return out.select(
+        "dao_id", "proposal_id", "start_month", n.alias("voters"), b.alias("active_base"),
+        F.when(b > 0, n / b).alias("turnout_rate"),
+    )
+
+
 # Equivalent SQL (DuckDB) for the standard parameters: as_of 2026-09-20 12:00:00 UTC.
 
 DAILY_NEW_PROPOSALS_SQL = """
@@ -354,3 +389,15 @@ SELECT dao_id, finished, with_quorum, reached_quorum,
        CASE WHEN with_quorum > 0 THEN reached_quorum / with_quorum ELSE 0.0 END AS reached_share, avg_margin
 FROM a
 """
+
+PROPOSAL_PARTICIPATION_SQL = """
+WITH c AS (""" + PROPOSAL_CURRENT_STATE_SQL + """),
+pv AS (SELECT dao_id, proposal_id, count(DISTINCT voter) AS n FROM votes_raw GROUP BY 1, 2),
+dm AS (SELECT DISTINCT dao_id, CAST(date_trunc('month', created_at) AS DATE) AS m, voter FROM votes_raw),
+base AS (SELECT dao_id, CAST(m + to_months(k) AS DATE) AS start_month, count(DISTINCT voter) AS b
+         FROM dm, (VALUES (1), (2), (3)) AS t(k) GROUP BY 1, 2),
+p AS (SELECT dao_id, proposal_id, CAST(date_trunc('month', to_timestamp(start)) AS DATE) AS start_month FROM c)
+SELECT p.dao_id, p.proposal_id, p.start_month, coalesce(pv.n, 0) AS voters, coalesce(base.b, 0) AS active_base,
+       CASE WHEN coalesce(base.b, 0) > 0 THEN coalesce(pv.n, 0) / base.b END AS turnout_rate
+FROM p LEFT JOIN pv USING (dao_id, proposal_id) LEFT JOIN base USING (dao_id, start_month)
+"""

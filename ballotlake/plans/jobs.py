@@ -195,6 +195,10 @@ def quorum_attainment(spark, root):
     return proposals.quorum_attainment(_t(spark, root, "proposals_raw"))
 
 
+def proposal_participation(spark, root):
+    return proposals.proposal_participation(_t(spark, root, "proposals_raw"), _t(spark, root, "votes_raw"))
+
+
 def category_monthly_voters(spark, root):
     return ecosystem.category_monthly_voters(_t(spark, root, "votes_raw"), _t(spark, root, "daos_raw"))
 
