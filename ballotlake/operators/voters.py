@@ -339,6 +339,39 @@ def dao_voter_retention(votes: DataFrame, dao_id: str | None = None) -> DataFram
     )
     return fill_gaps(counts, ["dao_id"], "period_started", "month")
 
+
+def vote_revisions(votes: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """Per DAO: how the vote log repeats itself.
+
+    ``votes`` counts rows and ``copies`` the rows that exactly repeat another
+    row (redeliveries, which averages over rows count again); ``pairs``
+    counts distinct (proposal, voter) pairs, ``revoted_pairs`` those voted at
+    more than one instant and ``changed_pairs`` those with more than one
+    distinct choice.
+
+    Exact copies are combined first (grouped by every column, map-side), then
+    pairs, then DAOs, so a voter who repeats one vote many times is reduced
+    before any shuffle.  "More than one" distinct instant or choice is told
+    by least and greatest value, which combine map-side without the extra
+    shuffle distinct counts would take."""
+    rows = only_dao(votes, dao_id)
+    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
+    pairs = copies.groupBy("dao_id", "proposal_id", "voter").agg(
+        F.sum("n").alias("rows"),
+        F.count("*").alias("distinct_rows"),
+        (F.min("created_at") != F.max("created_at")).alias("revoted"),
+        (F.min("choice") != F.max("choice")).alias("changed"),
+    )
+    out = pairs.groupBy("dao_id").agg(
+        F.sum("rows").alias("votes"),
+        F.sum(F.col("rows") - F.col("distinct_rows")).alias("copies"),
+        F.count("*").alias("pairs"),
+        F.count_if(F.coalesce("revoted", F.lit(False))).alias("revoted_pairs"),
+        F.count_if(F.coalesce("changed", F.lit(False))).alias("changed_pairs"),
+    )
+    return with_zero_row(out, dao_id, {"votes": 0, "copies": 0, "pairs": 0, "revoted_pairs": 0, "changed_pairs": 0})
+
+
 # Equivalent SQL (DuckDB, tables as views under their names) for the standard
 # parameters: as_of 2026-09-20 12:00:00 UTC.  Tests compare the operators with it.
 
@@ -458,3 +491,15 @@ SELECT dao_id, m AS period_started, coalesce(active_voters, 0) AS active_voters,
        coalesce(retained_voters, 0) AS retained_voters
 FROM grid LEFT JOIN c USING (dao_id, m)
 """
+
+VOTE_REVISIONS_SQL = """
+WITH c AS (SELECT dao_id, proposal_id, voter, created_at, choice, count(*) AS n
+           FROM votes_raw GROUP BY ALL),
+pairs AS (SELECT dao_id, proposal_id, voter, sum(n) AS rows, count(DISTINCT created_at) AS instants,
+                 count(DISTINCT choice) AS choices
+          FROM c GROUP BY 1, 2, 3),
+d AS (SELECT dao_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM votes_raw) GROUP BY 1)
+SELECT p.dao_id, sum(rows) AS votes, sum(rows) - any_value(d.distinct_rows) AS copies, count(*) AS pairs,
+       count(*) FILTER (WHERE instants > 1) AS revoted_pairs, count(*) FILTER (WHERE choices > 1) AS changed_pairs
+FROM pairs p JOIN d USING (dao_id) GROUP BY 1
+"""
