@@ -372,6 +372,26 @@ def vote_revisions(votes: DataFrame, dao_id: str | None = None) -> DataFrame:
     return with_zero_row(out, dao_id, {"votes": 0, "copies": 0, "pairs": 0, "revoted_pairs": 0, "changed_pairs": 0})
 
 
+def voter_cohorts(votes: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """Per DAO, cohort month and months since: the voters whose first vote in
+    the DAO fell in the cohort month (UTC) and who vote in it again that many
+    calendar months later (0 is the cohort month itself, so it holds the
+    cohort's size).  Only months with such voters appear.
+
+    Distinct voter-months are combined map-side; each voter's first month is
+    a window over that voter's own months in the DAO, bounded by the number
+    of months, never by the vote count; one aggregation then counts each
+    (DAO, cohort, offset), combining map-side so a large DAO spreads over
+    tasks by voter until then."""
+    vm = only_dao(votes, dao_id).select("dao_id", "voter", utc_month("created_at").alias("m")).distinct()
+    first = F.min("m").over(Window.partitionBy("dao_id", "voter"))
+    return (
+        vm.select("dao_id", first.alias("cohort_month"), "m")
+        .groupBy("dao_id", "cohort_month", F.months_between("m", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("voters"))
+    )
+
+
 # Equivalent SQL (DuckDB, tables as views under their names) for the standard
 # parameters: as_of 2026-09-20 12:00:00 UTC.  Tests compare the operators with it.
 
@@ -503,3 +523,11 @@ SELECT p.dao_id, sum(rows) AS votes, sum(rows) - any_value(d.distinct_rows) AS c
        count(*) FILTER (WHERE instants > 1) AS revoted_pairs, count(*) FILTER (WHERE choices > 1) AS changed_pairs
 FROM pairs p JOIN d USING (dao_id) GROUP BY 1
 """
+
+VOTER_COHORTS_SQL = """
+WITH vm AS (SELECT DISTINCT dao_id, voter, CAST(date_trunc('month', created_at) AS DATE) AS m FROM votes_raw),
+f AS (SELECT *, min(m) OVER (PARTITION BY dao_id, voter) AS cohort_month FROM vm)
+SELECT dao_id, cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since,
+       count(*) AS voters
+FROM f GROUP BY 1, 2, 3
+"""

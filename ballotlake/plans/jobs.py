@@ -203,6 +203,10 @@ def vote_revisions(spark, root):
     return voters.vote_revisions(_t(spark, root, "votes_raw"))
 
 
+def voter_cohorts(spark, root):
+    return voters.voter_cohorts(_t(spark, root, "votes_raw"))
+
+
 def category_monthly_voters(spark, root):
     return ecosystem.category_monthly_voters(_t(spark, root, "votes_raw"), _t(spark, root, "daos_raw"))
 
