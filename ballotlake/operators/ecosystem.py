@@ -193,6 +193,24 @@ def category_monthly_voters(votes: DataFrame, daos: DataFrame) -> DataFrame:
     )
 
 
+def app_monthly_usage(votes: DataFrame) -> DataFrame:
+    """Per UTC month and voting client (``app``; the empty string when the
+    client was not named): vote rows, distinct voters, distinct DAOs, and the
+    client's share of the month's vote rows.
+
+    The distinct counts group by (month, app, voter) and (month, app, dao)
+    first, combining map-side, so the dominant client spreads over tasks by
+    voter; the share is a window over the handful of client rows of each
+    month."""
+    counts = votes.groupBy(utc_month("created_at").alias("month_start"), "app").agg(
+        F.count("*").alias("votes"),
+        F.count_distinct("voter").alias("voters"),
+        F.count_distinct("dao_id").alias("daos"),
+    )
+    month = Window.partitionBy("month_start")
+    return counts.withColumn("vote_share", F.col("votes") / F.sum("votes").over(month))
+
+
 # Equivalent SQL (DuckDB) for as_of 2026-09-20 12:00:00 UTC and 30-day periods.
 
 VOTER_PERIOD_TOTALS_SQL = """
@@ -262,3 +280,10 @@ SELECT c.category, v.month_start, count(DISTINCT v.voter) AS voters, count(DISTI
 FROM v LEFT JOIN cats c USING (dao_id)
 GROUP BY 1, 2
 """
+
+APP_MONTHLY_USAGE_SQL = """
+WITH c AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month_start, app, count(*) AS votes,
+                  count(DISTINCT voter) AS voters, count(DISTINCT dao_id) AS daos
+           FROM votes_raw GROUP BY 1, 2)
+SELECT *, votes / sum(votes) OVER (PARTITION BY month_start) AS vote_share FROM c
+"""

@@ -211,6 +211,10 @@ def category_monthly_voters(spark, root):
     return ecosystem.category_monthly_voters(_t(spark, root, "votes_raw"), _t(spark, root, "daos_raw"))
 
 
+def app_monthly_usage(spark, root):
+    return ecosystem.app_monthly_usage(_t(spark, root, "votes_raw"))
+
+
 def upgrade_proposal_log(spark, root, as_of=STANDARD_AS_OF, out=None):
     """Upgrade the legacy proposal events, merge them with the current log and
     write the result as a table; return it read back."""
