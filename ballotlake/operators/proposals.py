@@ -274,6 +274,31 @@ def proposal_participation(proposals: DataFrame, votes: DataFrame, months: int =
     )
 
 
+def proposal_schedule(proposals: DataFrame, votes: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """Per DAO, how its proposals are scheduled, from each proposal's current
+    event: proposals, the mean hours from creation to voting start, the mean
+    length of the voting window in hours, and, over proposals with votes, the
+    mean hours from voting start to the first vote (negative when votes
+    arrive before the announced start).  Every DAO of the change log gets a
+    row; means over no proposals are null.
+
+    Votes are reduced to one first-vote time per (dao, proposal), combined
+    map-side, before they meet the proposals."""
+    current = proposal_current_state(proposals, dao_id).select("dao_id", "proposal_id", "created_at", "start", "end")
+    first = only_dao(votes, dao_id).groupBy("dao_id", "proposal_id").agg(F.min("created_at").alias("first_vote"))
+
+    def seconds(ts: str):
+        return F.unix_micros(F.col(ts)) / 1e6
+
+    out = current.join(first, ["dao_id", "proposal_id"], "left").groupBy("dao_id").agg(
+        F.count("*").alias("proposals"),
+        F.avg((F.col("start") - seconds("created_at")) / 3600).alias("avg_lead_hours"),
+        F.avg((F.col("end") - F.col("start")) / 3600).alias("avg_voting_hours"),
+        F.avg((seconds("first_vote") - F.col("start")) / 3600).alias("avg_first_vote_hours"),
+    )
+    return with_zero_row(out, dao_id, {"proposals": 0})
+
+
 # Equivalent SQL (DuckDB) for the standard parameters: as_of 2026-09-20 12:00:00 UTC.
 
 DAILY_NEW_PROPOSALS_SQL = """
@@ -401,3 +426,13 @@ SELECT p.dao_id, p.proposal_id, p.start_month, coalesce(pv.n, 0) AS voters, coal
        CASE WHEN coalesce(base.b, 0) > 0 THEN coalesce(pv.n, 0) / base.b END AS turnout_rate
 FROM p LEFT JOIN pv USING (dao_id, proposal_id) LEFT JOIN base USING (dao_id, start_month)
 """
+
+PROPOSAL_SCHEDULE_SQL = """
+WITH c AS (""" + PROPOSAL_CURRENT_STATE_SQL + """),
+f AS (SELECT dao_id, proposal_id, min(created_at) AS first_vote FROM votes_raw GROUP BY 1, 2)
+SELECT c.dao_id, count(*) AS proposals,
+       avg((c.start - epoch_us(c.created_at) / 1e6) / 3600) AS avg_lead_hours,
+       avg((c."end" - c.start) / 3600) AS avg_voting_hours,
+       avg((epoch_us(f.first_vote) / 1e6 - c.start) / 3600) AS avg_first_vote_hours
+FROM c LEFT JOIN f USING (dao_id, proposal_id) GROUP BY 1
+"""

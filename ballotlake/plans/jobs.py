@@ -199,6 +199,10 @@ def proposal_participation(spark, root):
     return proposals.proposal_participation(_t(spark, root, "proposals_raw"), _t(spark, root, "votes_raw"))
 
 
+def proposal_schedule(spark, root):
+    return proposals.proposal_schedule(_t(spark, root, "proposals_raw"), _t(spark, root, "votes_raw"))
+
+
 def vote_revisions(spark, root):
     return voters.vote_revisions(_t(spark, root, "votes_raw"))
 
