@@ -127,6 +127,8 @@ def top_daos(daos: DataFrame, proposals: DataFrame, prices: DataFrame, whitelist
         (F.col("vp_sum") / F.col("proposals")).alias("avp_token"),
         "token_price", "price_change_pct",
     ).withColumn("avp_usd", F.col("avp_token") * F.col("token_price"))
+    # One row per eligible DAO (whitelisted, priced, fresh tick): bounded by the number of DAOs, never by
+    # votes, so the global rank runs in one task.
     rank = F.row_number().over(Window.orderBy(F.col("avp_usd").desc(), F.col("dao_id").asc()))
     return board.select(
         rank.cast("int").alias("rank"), "dao_id", "voters", "proposals", "avp_token", "avp_usd",
