@@ -392,6 +392,35 @@ def voter_cohorts(votes: DataFrame, dao_id: str | None = None) -> DataFrame:
     )
 
 
+def power_concentration(votes: DataFrame, top: int = 10, months: int = 0, as_of=None,
+                        dao_id: str | None = None) -> DataFrame:
+    """Per DAO, how concentrated voting power is: voters, the sum of their
+    mean vp, the part held by the ``top`` voters with the highest mean vp and
+    by the single highest, and both as shares of the sum (null when the sum
+    is not positive).  Over all time, or the last ``months`` rolling months.
+
+    The per-voter aggregate is written once and feeds the totals and the
+    ranking; the ranking keeps at most ``top`` rows per DAO and map task
+    before its shuffle.  The top sum depends only on the ``top`` greatest
+    means, so ties between voters cannot change it."""
+    if top < 1:
+        raise ValueError("top must be at least 1")
+    from ..session import materialize
+
+    power = materialize(voter_power(votes, months, as_of, dao_id))
+    totals = power.groupBy("dao_id").agg(F.count("*").alias("voters"), F.sum("vp_avg").alias("total_power"))
+    leaders = _rank_voters(power, 0, top).groupBy("dao_id").agg(
+        F.sum("vp_avg").alias("top_power"), F.max("vp_avg").alias("top1_power")
+    )
+    share = F.col("total_power") > 0
+    out = totals.join(leaders, "dao_id").select(
+        "dao_id", "voters", "total_power", "top_power", "top1_power",
+        F.when(share, F.col("top_power") / F.col("total_power")).alias("top_share"),
+        F.when(share, F.col("top1_power") / F.col("total_power")).alias("top1_share"),
+    )
+    return with_zero_row(out, dao_id, {"voters": 0, "total_power": 0.0, "top_power": 0.0, "top1_power": 0.0})
+
+
 # Equivalent SQL (DuckDB, tables as views under their names) for the standard
 # parameters: as_of 2026-09-20 12:00:00 UTC.  Tests compare the operators with it.
 
@@ -531,3 +560,13 @@ SELECT dao_id, cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER
        count(*) AS voters
 FROM f GROUP BY 1, 2, 3
 """
+
+POWER_CONCENTRATION_SQL = """
+WITH p AS (SELECT dao_id, voter, avg(vp) AS a FROM votes_raw GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY dao_id ORDER BY a DESC, voter) AS rk FROM p)
+SELECT dao_id, count(*) AS voters, sum(a) AS total_power, sum(a) FILTER (WHERE rk <= 10) AS top_power,
+       max(a) AS top1_power,
+       CASE WHEN sum(a) > 0 THEN sum(a) FILTER (WHERE rk <= 10) / sum(a) END AS top_share,
+       CASE WHEN sum(a) > 0 THEN max(a) / sum(a) END AS top1_share
+FROM r GROUP BY 1
+"""

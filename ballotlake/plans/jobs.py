@@ -211,6 +211,10 @@ def voter_cohorts(spark, root):
     return voters.voter_cohorts(_t(spark, root, "votes_raw"))
 
 
+def power_concentration(spark, root):
+    return voters.power_concentration(_t(spark, root, "votes_raw"))
+
+
 def category_monthly_voters(spark, root):
     return ecosystem.category_monthly_voters(_t(spark, root, "votes_raw"), _t(spark, root, "daos_raw"))
 
