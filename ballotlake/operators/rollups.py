@@ -110,17 +110,22 @@ def partial_states(votes: DataFrame, keep=None) -> dict[str, DataFrame]:
     }
 
 
+#: The leading key of each rollup, by which its files are sorted.
+ROLLUP_SORT_KEYS = {"dao_month_voters": "dao_id", "dao_voter_start": "dao_id", "voter_start": "voter",
+                    "month_voter_sketch": "month_start"}
+
+
 def write_states(states: dict[str, DataFrame], rollup_root: str, batch_id: int) -> None:
     """Write one batch's states as ``<rollup>/batch_id=<n>``.
 
     A batch already committed is not written again, so a replayed batch leaves
     the merged result unchanged.  Rows are sorted by their leading key within
-    each file so row-group statistics let readers skip data."""
-    from ..streaming.tables import write_batch
+    each file so row-group statistics let readers skip data.  The four tables
+    are written as concurrent jobs."""
+    from ..streaming.tables import write_batches
 
-    for name, df in states.items():
-        lead = "month_start" if name == "month_voter_sketch" else ("voter" if name == "voter_start" else "dao_id")
-        write_batch(df, f"{rollup_root.rstrip('/')}/{name}", batch_id, lead)
+    root = rollup_root.rstrip("/")
+    write_batches([(df, f"{root}/{name}", ROLLUP_SORT_KEYS[name]) for name, df in states.items()], batch_id)
 
 
 BACKFILL_BATCH_ID = -1

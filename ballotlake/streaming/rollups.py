@@ -16,9 +16,6 @@ from .. import schemas
 from ..operators import rollups
 from .tables import compact_batches
 
-ROLLUP_SORT_KEYS = {"dao_month_voters": "dao_id", "dao_voter_start": "dao_id", "voter_start": "voter",
-                    "month_voter_sketch": "month_start"}
-
 
 def vote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.VOTES)
@@ -34,6 +31,7 @@ def start_rollup_maintenance(votes: DataFrame, rollup_root: str, checkpoint: str
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            batch.count()   # fill the cache once before the four writes read it concurrently
             rollups.write_states(rollups.partial_states(batch), rollup_root, batch_id)
         finally:
             batch.unpersist()
@@ -61,6 +59,6 @@ def compact_rollups(spark: SparkSession, rollup_root: str,
     within each file; the states are kept as they are and readers still merge them."""
     root = rollup_root.rstrip("/")
     return {
-        name: compact_batches(spark, f"{root}/{name}", schema, ROLLUP_SORT_KEYS[name], target_file_bytes)
+        name: compact_batches(spark, f"{root}/{name}", schema, rollups.ROLLUP_SORT_KEYS[name], target_file_bytes)
         for name, schema in rollups.rollup_schemas().items()
     }

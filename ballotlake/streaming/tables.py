@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -69,6 +70,19 @@ def _batch_id(name: str) -> int:
     return int(name.split("=", 1)[1])
 
 
+def write_batches(writes: list[tuple[DataFrame, str, str | None]], batch_id: int) -> None:
+    """``write_batch`` for several (rows, table, sort_by) at once.
+
+    Each table commits on its own, so the writes run as concurrent Spark jobs
+    (small batches overlap their scheduling, large ones share the cluster).
+    Every write is awaited and the first failure is raised, so the batch
+    fails as a whole; a replay then skips the tables already committed."""
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        done = [pool.submit(write_batch, rows, table, batch_id, key) for rows, table, key in writes]
+    for future in done:
+        future.result()
+
+
 def committed_attempts(spark: SparkSession, table: str, skip: frozenset[int] = frozenset()) -> list[str]:
     """The first committed attempt of every batch of a table not in ``skip``,
     found with one glob for commit markers (a single listing call, whatever
