@@ -1,4 +1,4 @@
-"""Compaction of append-only batch tables: same rows before and after, nothing lost or read twice."""
+"""Append-only batch tables: compaction keeps every row once, and a failed batch write is completed by its replay."""
 
 import glob
 import os
@@ -90,3 +90,22 @@ def test_compacted_rollups_merge_to_the_same_result(spark, data_dir, scratch):
     fresh = os.path.join(scratch, "fresh")
     rollups.backfill_rollups(src.unionByName(late), fresh)
     assert merged(root) == merged(fresh)
+
+
+def test_a_failed_write_fails_the_batch_and_its_replay_completes_it(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from ballotlake.streaming.tables import committed_attempt, write_batches
+
+    good, bad = os.path.join(scratch, "good"), os.path.join(scratch, "bad")
+    rows = _prices(spark, [(DAO_A, "2026-09-01 00:00:00", 1.0)])
+    failing = rows.withColumn("price", F.raise_error(F.lit("made-up failure for the test")).cast("float"))
+    with pytest.raises(Exception):
+        write_batches([(rows, good, "dao_id"), (failing, bad, "dao_id")], 0)
+    assert committed_attempt(spark, good, 0) is not None
+    assert committed_attempt(spark, bad, 0) is None
+    # the replay writes only the table that was not committed
+    write_batches([(rows, good, "dao_id"), (rows, bad, "dao_id")], 0)
+    assert _all(read_batches(spark, good, schemas.TOKEN_PRICE)) == _all(rows)
+    assert _all(read_batches(spark, bad, schemas.TOKEN_PRICE)) == _all(rows)
