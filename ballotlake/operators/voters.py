@@ -421,6 +421,27 @@ def power_concentration(votes: DataFrame, top: int = 10, months: int = 0, as_of=
     return with_zero_row(out, dao_id, {"voters": 0, "total_power": 0.0, "top_power": 0.0, "top1_power": 0.0})
 
 
+def new_voter_sources(votes: DataFrame) -> DataFrame:
+    """Per DAO and UTC month: voters whose first vote in the DAO fell in that
+    month, and how many of them had voted in another DAO before it.  Only
+    months with new voters appear.
+
+    Each voter's first vote per DAO is combined map-side; the first vote
+    anywhere is the least of those, a window over the voter's own DAO rows
+    (bounded by the number of DAOs, never by votes), so no join back to the
+    votes is needed."""
+    first_here = votes.groupBy("dao_id", "voter").agg(F.min("created_at").alias("first_here"))
+    first_anywhere = F.min("first_here").over(Window.partitionBy("voter"))
+    return (
+        first_here.select("dao_id", "first_here", first_anywhere.alias("first_anywhere"))
+        .groupBy("dao_id", utc_month("first_here").alias("month_start"))
+        .agg(
+            F.count("*").alias("new_voters"),
+            F.count_if(F.col("first_anywhere") < F.col("first_here")).alias("from_other_daos"),
+        )
+    )
+
+
 # Equivalent SQL (DuckDB, tables as views under their names) for the standard
 # parameters: as_of 2026-09-20 12:00:00 UTC.  Tests compare the operators with it.
 
@@ -570,3 +591,11 @@ SELECT dao_id, count(*) AS voters, sum(a) AS total_power, sum(a) FILTER (WHERE r
        CASE WHEN sum(a) > 0 THEN max(a) / sum(a) END AS top1_share
 FROM r GROUP BY 1
 """
+
+NEW_VOTER_SOURCES_SQL = """
+WITH h AS (SELECT dao_id, voter, min(created_at) AS first_here FROM votes_raw GROUP BY 1, 2),
+a AS (SELECT *, min(first_here) OVER (PARTITION BY voter) AS first_anywhere FROM h)
+SELECT dao_id, CAST(date_trunc('month', first_here) AS DATE) AS month_start, count(*) AS new_voters,
+       count(*) FILTER (WHERE first_anywhere < first_here) AS from_other_daos
+FROM a GROUP BY 1, 2
+"""

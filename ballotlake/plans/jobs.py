@@ -215,6 +215,10 @@ def power_concentration(spark, root):
     return voters.power_concentration(_t(spark, root, "votes_raw"))
 
 
+def new_voter_sources(spark, root):
+    return voters.new_voter_sources(_t(spark, root, "votes_raw"))
+
+
 def category_monthly_voters(spark, root):
     return ecosystem.category_monthly_voters(_t(spark, root, "votes_raw"), _t(spark, root, "daos_raw"))
 
