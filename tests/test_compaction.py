@@ -109,3 +109,23 @@ def test_a_failed_write_fails_the_batch_and_its_replay_completes_it(spark, scrat
     write_batches([(rows, good, "dao_id"), (rows, bad, "dao_id")], 0)
     assert _all(read_batches(spark, good, schemas.TOKEN_PRICE)) == _all(rows)
     assert _all(read_batches(spark, bad, schemas.TOKEN_PRICE)) == _all(rows)
+
+
+def test_any_interleaving_of_writes_replays_and_compactions_reads_each_batch_once(spark, scratch):
+    import random
+
+    rng = random.Random(7)
+    table = os.path.join(scratch, "prices")
+    expected: dict[int, list] = {}
+    ids = [0, 1, 2, 3, -1]
+    for step in range(12):
+        if step % 4 == 3:
+            compact_batches(spark, table, schemas.TOKEN_PRICE, sort_by="dao_id")
+        else:
+            batch_id = rng.choice(ids)
+            day = f"2026-09-{step + 1:02d} 00:00:00"
+            df = _prices(spark, [(DAO_A if step % 2 else DAO_B, day, float(step))] * (1 + step % 2))
+            write_batch(df, table, batch_id, "dao_id")
+            expected.setdefault(batch_id, _all(df))   # a replayed batch keeps its first committed rows
+        want = sorted(r for rows in expected.values() for r in rows)
+        assert _all(read_batches(spark, table, schemas.TOKEN_PRICE)) == want
