@@ -442,6 +442,20 @@ def new_voter_sources(votes: DataFrame) -> DataFrame:
     )
 
 
+def vote_hours(votes: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """Per DAO, UTC weekday (0 is Monday) and hour of day: vote rows and
+    distinct voters, to see when each DAO's voters act.  Only hours with
+    votes appear.
+
+    The distinct count groups by (dao, weekday, hour, voter) first, combining
+    map-side, so a large DAO spreads over tasks by voter."""
+    return (
+        only_dao(votes, dao_id)
+        .groupBy("dao_id", F.weekday("created_at").alias("weekday"), F.hour("created_at").alias("hour"))
+        .agg(F.count("*").alias("votes"), F.count_distinct("voter").alias("voters"))
+    )
+
+
 # Equivalent SQL (DuckDB, tables as views under their names) for the standard
 # parameters: as_of 2026-09-20 12:00:00 UTC.  Tests compare the operators with it.
 
@@ -599,3 +613,9 @@ SELECT dao_id, CAST(date_trunc('month', first_here) AS DATE) AS month_start, cou
        count(*) FILTER (WHERE first_anywhere < first_here) AS from_other_daos
 FROM a GROUP BY 1, 2
 """
+
+VOTE_HOURS_SQL = """
+SELECT dao_id, CAST(isodow(created_at) - 1 AS INTEGER) AS weekday, CAST(hour(created_at) AS INTEGER) AS hour,
+       count(*) AS votes, count(DISTINCT voter) AS voters
+FROM votes_raw GROUP BY 1, 2, 3
+"""

@@ -219,6 +219,10 @@ def new_voter_sources(spark, root):
     return voters.new_voter_sources(_t(spark, root, "votes_raw"))
 
 
+def vote_hours(spark, root):
+    return voters.vote_hours(_t(spark, root, "votes_raw"))
+
+
 def category_monthly_voters(spark, root):
     return ecosystem.category_monthly_voters(_t(spark, root, "votes_raw"), _t(spark, root, "daos_raw"))
 
