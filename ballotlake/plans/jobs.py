@@ -20,7 +20,7 @@ from ..sources import tables as _tables
 from ..sources.messages import quarantine
 from ..sources.tables import read_table, table_path, upgrade_event_log
 from ..streaming.ingest import ingest_counts, read_log, run_ingest
-from ..streaming.rollups import run_rollup_maintenance
+from ..streaming.rollups import compact_rollups, run_rollup_maintenance
 
 #: The instant the bundled reports are computed for.
 STANDARD_AS_OF = "2026-09-20 12:00:00"
@@ -393,6 +393,21 @@ def maintain_vote_rollups(spark, root, out=None, max_files_per_trigger=None):
     return rollups.rollups_long(merged["dao_month_voters"], merged["dao_voter_start"], merged["voter_start"])
 
 
+def compact_vote_rollups(spark, root, out=None, max_files_per_trigger=None):
+    """Keep the rollups current from the vote stream, compact their batches,
+    add a backfill written after the compaction, and return the merged exact
+    rollups in long form: the same rows as without compaction."""
+
+    use_utc(spark)
+    folder = out or job_folder(spark, "rollup_compaction")
+    run_rollup_maintenance(spark, table_path(root, "votes_raw"), f"{folder}/rollups", f"{folder}/checkpoint",
+                           max_files_per_trigger)
+    compact_rollups(spark, f"{folder}/rollups")
+    rollups.backfill_rollups(_t(spark, root, "votes_raw"), f"{folder}/rollups")
+    merged = rollups.read_merged_rollups(spark, f"{folder}/rollups")
+    return rollups.rollups_long(merged["dao_month_voters"], merged["dao_voter_start"], merged["voter_start"])
+
+
 def fill_gaps(spark, root):
     """Daily vote rows per DAO over each DAO's whole active span, with zero rows
     for days without votes: the gap filler applied to a plain daily count."""
