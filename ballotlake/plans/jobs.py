@@ -19,7 +19,7 @@ from ..session import job_folder, use_utc
 from ..sources import tables as _tables
 from ..sources.messages import quarantine
 from ..sources.tables import read_table, table_path, upgrade_event_log
-from ..streaming.ingest import ingest_counts, read_log, run_ingest
+from ..streaming.ingest import compact_logs, ingest_counts, read_log, run_ingest
 from ..streaming.rollups import compact_rollups, run_rollup_maintenance
 
 #: The instant the bundled reports are computed for.
@@ -375,6 +375,16 @@ def ingest_all_messages(spark, root, out=None):
                                                        "quarantine"], out))
 
 
+def compact_ingest_logs(spark, root, out=None):
+    """Route every subject to its log in one streaming job, compact each log's
+    batches into sized files, and return the rows each target then holds: the
+    same counts as before compaction."""
+
+    tables_root = _ingest(spark, root, ["votes_raw", "proposals_raw", "daos_raw", "token_price", "quarantine"], out)
+    compact_logs(spark, tables_root)
+    return ingest_counts(spark, tables_root)
+
+
 def message_quarantine(spark, root):
     """The known-subject messages the decoders reject, with the reason."""
 
