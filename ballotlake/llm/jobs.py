@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlake.llm.line_dedup import drop_repeated_lines
+from ballotlake.llm.packing import pack_documents
+from ballotlake.llm.token_store import read_token_store, write_token_store
+from ballotlake.llm.tokens import default_tokenizer
+from ballotlake.session import job_folder
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -19,3 +23,15 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its lines, those dropped because an earlier document holds them, and a digest of the text left."""
     kept = drop_repeated_lines(documents(spark, root).select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Per piece of each document: its tokens' place in sequences of 1024."""
+    return pack_documents(documents(spark, root), default_tokenizer())
+
+
+def token_store(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ids of all documents to a store and read each document back through its index."""
+    path = job_folder(spark, "token_store")
+    write_token_store(documents(spark, root), path, default_tokenizer())
+    return read_token_store(spark, path, with_ids=False).drop("ids")
