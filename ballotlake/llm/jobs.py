@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotlake.llm.decontamination import contamination
 from ballotlake.llm.line_dedup import drop_repeated_lines
 from ballotlake.llm.packing import pack_documents
 from ballotlake.llm.token_store import read_token_store, write_token_store
@@ -35,3 +36,11 @@ def token_store(spark: SparkSession, root: str) -> DataFrame:
     path = job_folder(spark, "token_store")
     write_token_store(documents(spark, root), path, default_tokenizer())
     return read_token_store(spark, path, with_ids=False).drop("ids")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its words, those inside passages of the benchmark, and whether they are too many."""
+    report = contamination(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return report.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
