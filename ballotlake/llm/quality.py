@@ -11,10 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotlake.llm.sampling import sample_texts
+
 #: Labelled texts of each class that are learned from, and the longest of them in bytes.
 SAMPLE_ROWS = 3000
 SAMPLE_BYTES = 20_000
@@ -82,12 +85,12 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarr
 def train_quality(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learn from ``texts`` (``text``, ``quality`` 0 or 1).
 
-    At most ``sample_rows`` texts of each class are used, chosen by a hash of the text,
+    At most ``sample_rows`` distinct texts of each class are used, chosen by a hash of the text,
     of at most 20,000 bytes each.  Rows with a null are left out.  Without any rows of
     one class every text scores near the class that there is; without rows, 0.5."""
     known = texts.where("text IS NOT NULL AND quality IN (0, 1)").where(F.octet_length("text") <= SAMPLE_BYTES).select("text", "quality")
-    by_hash = [F.xxhash64("text"), F.col("text")]
-    samples = {q: [r["text"].encode() for r in known.where(F.col("quality") == q).orderBy(*by_hash).limit(sample_rows).collect()] for q in (0, 1)}
+    chosen = {q: sample_texts(known.where(F.col("quality") == q), sample_rows).collect() for q in (0, 1)}
+    samples = {q: sorted((r["text"].encode() for r in rows), key=xxhash.xxh3_64_digest) for q, rows in chosen.items()}
     good, bad = (_dictionary(samples[q][::2]) for q in (1, 0))
     sizes = _Sizes(good, bad)
     rest = {q: samples[q][1::2] or samples[q] for q in (0, 1)}

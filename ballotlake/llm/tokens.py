@@ -28,7 +28,7 @@ _PIECE = re.compile(
 )
 _SPACES = " [\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
 _WORD = re.compile(rf"([{_LETTERS}]+)([!-/:-@\[-`{{-~].*)", re.DOTALL)
-_RUN_BYTES = 6_000_000
+_RUN_BYTES = 3_000_000
 
 
 def default_tokenizer() -> str:
@@ -64,7 +64,7 @@ class Encoder:
 
     At most ``limit`` words are remembered, in about 200 bytes each."""
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = 400_000):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
