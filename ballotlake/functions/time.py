@@ -56,6 +56,14 @@ def lit_instant(ts: dt.datetime) -> Column:
     return F.lit(ts.astimezone(UTC).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
 
 
+def created_since(day: dt.date) -> Column:
+    """Rows created on ``day`` or later; a null ``created_day`` is read from ``created_at``.
+
+    Both columns are compared as stored, so the filter reaches the Parquet scan."""
+    known = F.col("created_day")
+    return (known >= lit_day(day)) | (known.isNull() & (F.col("created_at") >= lit_instant(midnight(day))))
+
+
 def utc_day(col: str | Column) -> Column:
     """UTC calendar day of a timestamp (the session clock is UTC)."""
     return F.to_date(F.col(col) if isinstance(col, str) else col)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ..functions.time import (
     add_months,
     as_instant,
+    created_since,
     interval_start,
-    lit_day,
     lit_instant,
     midnight,
     price_window_start,
@@ -39,7 +39,7 @@ def dao_cohort(candidates: DataFrame, daos: DataFrame, as_of) -> DataFrame:
     dated within three months before T, else ``other``."""
     since = add_months(report_day(as_of), -3)
     created = (
-        daos.where((F.col("event_type") == "dao_created") & (F.col("created_day") >= lit_day(since)))
+        daos.where((F.col("event_type") == "dao_created") & created_since(since))
         .select("dao_id").distinct().withColumn("is_new", F.lit(True))
     )
     return candidates.select("dao_id").distinct().join(created, "dao_id", "left").select(

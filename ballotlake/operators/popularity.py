@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.time import lit_day, report_day
+from ..functions.time import created_since, lit_day, report_day
 
 CREATED_EVENT = "core.proposal.created"
 MIN_PROPOSAL_VOTERS = 5
@@ -40,8 +40,8 @@ def qualified_proposal_counts(proposals: DataFrame, votes: DataFrame, days: int
     )
     created = proposals.where(
         (F.col("event_type") == CREATED_EVENT)
-        & (F.col("created_day") <= lit_day(day))
-        & (F.col("created_day") >= lit_day(day - dt.timedelta(days=days)))
+        & created_since(day - dt.timedelta(days=days))
+        & ~created_since(day + dt.timedelta(days=1))
     ).select("dao_id", "proposal_id")
     return (
         created.join(qualified, "proposal_id", "left_semi").distinct()
@@ -50,7 +50,7 @@ def qualified_proposal_counts(proposals: DataFrame, votes: DataFrame, days: int
 
 
 def _recent(days: int, day: dt.date):
-    return F.col("created_day") >= lit_day(day - dt.timedelta(days=days))
+    return created_since(day - dt.timedelta(days=days))
 
 
 def dao_voter_counts(votes: DataFrame, days: int = 90, as_of=None) -> DataFrame:

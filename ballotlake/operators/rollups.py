@@ -12,6 +12,8 @@ several rows per key."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,15 +95,8 @@ def voter_months(votes: DataFrame) -> DataFrame:
     )
 
 
-def partial_states(votes: DataFrame, keep=None) -> dict[str, DataFrame]:
-    """The four partial states of one batch of votes.
-
-    They all derive from ``voter_months``; ``keep`` (for example
-    ``session.materialize``) stores that intermediate so the votes are read once
-    for all four."""
-    vm = voter_months(votes)
-    if keep is not None:
-        vm = keep(vm)
+def states_of(vm: DataFrame) -> dict[str, DataFrame]:
+    """The four partial states of a batch, from its ``voter_months``."""
     return {
         "dao_month_voters": vm.select("dao_id", "month_start", "voter"),
         "dao_voter_start": vm.groupBy("dao_id", "voter").agg(F.min("first_vote_at").alias("first_vote_at")),
@@ -115,7 +110,7 @@ ROLLUP_SORT_KEYS = {"dao_month_voters": "dao_id", "dao_voter_start": "dao_id", "
                     "month_voter_sketch": "month_start"}
 
 
-def write_states(states: dict[str, DataFrame], rollup_root: str, batch_id: int) -> None:
+def write_states(states: dict[str, DataFrame], rollup_root: str, batch_id: str) -> None:
     """Write one batch's states as ``<rollup>/batch_id=<n>``.
 
     A batch already committed is not written again, so a replayed batch leaves
@@ -128,20 +123,16 @@ def write_states(states: dict[str, DataFrame], rollup_root: str, batch_id: int)
     write_batches([(df, f"{root}/{name}", ROLLUP_SORT_KEYS[name]) for name, df in states.items()], batch_id)
 
 
-BACKFILL_BATCH_ID = -1
-
-
-def backfill_rollups(votes: DataFrame, rollup_root: str, batch_id: int = BACKFILL_BATCH_ID) -> None:
+def backfill_rollups(votes: DataFrame, rollup_root: str) -> None:
     """Fill the four rollups from the whole vote history.
 
-    Backfills use negative batch ids (-1 by default) so they never collide
-    with stream batches; a later backfill takes the next lower id.  Because
-    every merge is idempotent, overlap with streamed batches is harmless.
-    The votes are scanned once: their voter-month aggregate is written to the
-    shared folder and the four states are derived from it."""
+    Each backfill is a batch of its own, so a later one adds what has come in
+    since.  Because every merge is idempotent, overlap with streamed batches or
+    earlier backfills is harmless.  The votes are scanned once: their voter-month
+    aggregate is stored and the four states are derived from it."""
     from ..session import materialize
 
-    write_states(partial_states(votes, keep=materialize), rollup_root, batch_id)
+    write_states(states_of(materialize(voter_months(votes))), rollup_root, f"backfill-{uuid.uuid4().hex}")
 
 
 def rollup_schemas() -> dict:

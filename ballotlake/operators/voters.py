@@ -75,9 +75,9 @@ def _daily_from_rollup(votes, dao_start, day, since, cut):
     return fill_gaps(joined, ["dao_id"], "period_started", "day", since, day)
 
 
-def daily_active_voters_approx(votes: DataFrame, as_of, rsd: float = 0.01, dao_id: str | None = None) -> DataFrame:
-    """Per DAO and UTC day, estimated distinct voters (HLL++, ``rsd`` relative
-    standard deviation), counting days after ``T - 1 month``; zero-filled from
+def daily_active_voters_approx(votes: DataFrame, as_of, dao_id: str | None = None) -> DataFrame:
+    """Per DAO and UTC day, estimated distinct voters (an HLL sketch, which is
+    exact for small days), counting days after ``T - 1 month``; zero-filled from
     that day through T, later days with votes kept."""
     day = report_day(as_of)
     since = add_months(day, -1)
@@ -86,7 +86,7 @@ def daily_active_voters_approx(votes: DataFrame, as_of, rsd: float = 0.01, dao_i
     active = (
         only_dao(votes, dao_id).select("dao_id", d.alias("d"), "voter")
         .groupBy("dao_id", "d")
-        .agg(F.approx_count_distinct("voter", rsd).alias("n"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("voter", rollups.SKETCH_LG_K)).alias("n"))
         .select("dao_id", F.col("d").alias("period_started"),
                 F.when(F.col("d").isNotNull(), F.col("n")).otherwise(0).cast("double").alias("active_voters"))
     )
@@ -253,10 +253,13 @@ def mutual_daos(votes: DataFrame, limit: int = 5, dao_start: DataFrame | None =
     )
     shared = (
         left.join(right, ["voter", "part"])
-        .where(F.col("dao_id") != F.col("other_dao_id"))
+        .where(F.col("dao_id") != F.col("other_dao_id") if dao_id else F.col("dao_id") < F.col("other_dao_id"))
         .groupBy("dao_id", "other_dao_id")
         .agg(F.count("*").alias("shared_voters"))
     )
+    if not dao_id:   # each pair was counted once
+        both = F.array(F.struct("dao_id", "other_dao_id"), F.struct(F.col("other_dao_id").alias("dao_id"), F.col("dao_id").alias("other_dao_id")))
+        shared = shared.select(F.explode(both).alias("pair"), "shared_voters").select("pair.*", "shared_voters")
     voters = edges.groupBy("dao_id").agg(F.count("*").alias("voters"))
     top = top_k_per_group(shared, ["dao_id"], [F.col("shared_voters").desc(), F.col("other_dao_id").asc()], limit)
     return top.join(voters, "dao_id").select(

@@ -18,9 +18,9 @@ from ..operators import ecosystem, leaderboard, popularity, power, proposals, ro
 from ..session import job_folder, use_utc
 from ..sources import tables as _tables
 from ..sources.messages import quarantine
-from ..sources.tables import read_table, table_path, upgrade_event_log
-from ..streaming.ingest import compact_logs, ingest_counts, read_log, run_ingest
-from ..streaming.rollups import compact_rollups, run_rollup_maintenance
+from ..sources.tables import read_table, table_path, upgrade_event_log, with_day
+from ..streaming.ingest import FILES_PER_BATCH, ingest_counts, read_log, run_ingest
+from ..streaming.rollups import run_rollup_maintenance
 
 #: The instant the bundled reports are computed for.
 STANDARD_AS_OF = "2026-09-20 12:00:00"
@@ -235,7 +235,7 @@ def upgrade_proposal_log(spark, root, as_of=STANDARD_AS_OF, out=None):
     """Upgrade the legacy proposal events, merge them with the current log and
     write the result as a table; return it read back."""
     path = out or job_folder(spark, "proposals_upgraded")
-    merged = upgrade_event_log(_t(spark, root, "proposals_legacy"), _t(spark, root, "proposals_raw"), as_of)
+    merged = upgrade_event_log(with_day(_t(spark, root, "proposals_legacy")), with_day(_t(spark, root, "proposals_raw")), as_of)
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.schema(merged.schema).parquet(path)
 
@@ -340,7 +340,7 @@ def _ingest(spark, root, logs, out=None):
 
     use_utc(spark)
     folder = out or job_folder(spark, "ingest")
-    run_ingest(spark, table_path(root, "bus_messages"), f"{folder}/tables", f"{folder}/checkpoint", logs)
+    run_ingest(spark, table_path(root, "bus_messages"), f"{folder}/tables", f"{folder}/checkpoints/{'-'.join(logs)}", logs)
     return f"{folder}/tables"
 
 
@@ -375,23 +375,13 @@ def ingest_all_messages(spark, root, out=None):
                                                        "quarantine"], out))
 
 
-def compact_ingest_logs(spark, root, out=None):
-    """Route every subject to its log in one streaming job, compact each log's
-    batches into sized files, and return the rows each target then holds: the
-    same counts as before compaction."""
-
-    tables_root = _ingest(spark, root, ["votes_raw", "proposals_raw", "daos_raw", "token_price", "quarantine"], out)
-    compact_logs(spark, tables_root)
-    return ingest_counts(spark, tables_root)
-
-
 def message_quarantine(spark, root):
     """The known-subject messages the decoders reject, with the reason."""
 
     return quarantine(_t(spark, root, "bus_messages"))
 
 
-def maintain_vote_rollups(spark, root, out=None, max_files_per_trigger=None):
+def maintain_vote_rollups(spark, root, out=None, max_files_per_trigger=FILES_PER_BATCH):
     """Read the vote log as a stream, add partial rollup states per batch, and
     return the merged exact rollups in long form."""
 
@@ -403,21 +393,6 @@ def maintain_vote_rollups(spark, root, out=None, max_files_per_trigger=None):
     return rollups.rollups_long(merged["dao_month_voters"], merged["dao_voter_start"], merged["voter_start"])
 
 
-def compact_vote_rollups(spark, root, out=None, max_files_per_trigger=None):
-    """Keep the rollups current from the vote stream, compact their batches,
-    add a backfill written after the compaction, and return the merged exact
-    rollups in long form: the same rows as without compaction."""
-
-    use_utc(spark)
-    folder = out or job_folder(spark, "rollup_compaction")
-    run_rollup_maintenance(spark, table_path(root, "votes_raw"), f"{folder}/rollups", f"{folder}/checkpoint",
-                           max_files_per_trigger)
-    compact_rollups(spark, f"{folder}/rollups")
-    rollups.backfill_rollups(_t(spark, root, "votes_raw"), f"{folder}/rollups")
-    merged = rollups.read_merged_rollups(spark, f"{folder}/rollups")
-    return rollups.rollups_long(merged["dao_month_voters"], merged["dao_voter_start"], merged["voter_start"])
-
-
 def fill_gaps(spark, root):
     """Daily vote rows per DAO over each DAO's whole active span, with zero rows
     for days without votes: the gap filler applied to a plain daily count."""

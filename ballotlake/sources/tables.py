@@ -16,19 +16,21 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan ``<root>/<name>.parquet`` with its declared schema.
 
-    Columns absent from the files read as null; ``created_day`` is then derived
-    from ``created_at`` for the logs that carry both."""
-    schema = schemas.TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
-    if "created_day" in schema.fieldNames() and "created_at" in schema.fieldNames():
-        df = df.withColumn("created_day", F.coalesce(F.col("created_day"), utc_day("created_at")))
-    return df
+    Columns absent from the files read as null."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+
+
+def with_day(log: DataFrame) -> DataFrame:
+    """``log`` with ``created_day`` derived from ``created_at`` where it is null.
+
+    Filters on the derived day don't reach the scan; ``functions.time.created_since`` does."""
+    return log.withColumn("created_day", F.coalesce(F.col("created_day"), utc_day("created_at")))
 
 
 def load_vote_log(spark: SparkSession, root: str) -> DataFrame:
     """Every row of the vote log with its declared types; ``created_day`` is
     kept where present and derived from ``created_at`` where it is null."""
-    return read_table(spark, root, "votes_raw")
+    return with_day(read_table(spark, root, "votes_raw"))
 
 
 def upgrade_event_log(old_rows: DataFrame, current: DataFrame, as_of) -> DataFrame:

@@ -14,14 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import rollups
-from .tables import compact_batches
+from .ingest import FILES_PER_BATCH
+from .tables import only, stream_batch
 
 
-def vote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.VOTES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path.rstrip("/") + "*")
+def vote_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    reader = spark.readStream.schema(schemas.VOTES).option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(only(path))
 
 
 def start_rollup_maintenance(votes: DataFrame, rollup_root: str, checkpoint: str,
@@ -29,12 +28,12 @@ def start_rollup_maintenance(votes: DataFrame, rollup_root: str, checkpoint: str
     """Start the query that adds each batch's partial rollup states under ``rollup_root``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        months = rollups.voter_months(batch).persist()
         try:
-            batch.count()   # fill the cache once before the four writes read it concurrently
-            rollups.write_states(rollups.partial_states(batch), rollup_root, batch_id)
+            months.count()   # fill the cache once before the four writes read it concurrently
+            rollups.write_states(rollups.states_of(months), rollup_root, stream_batch(batch.sparkSession, checkpoint, batch_id))
         finally:
-            batch.unpersist()
+            months.unpersist()
 
     return (
         votes.writeStream.foreachBatch(write)
@@ -45,20 +44,8 @@ def start_rollup_maintenance(votes: DataFrame, rollup_root: str, checkpoint: str
 
 
 def run_rollup_maintenance(spark: SparkSession, source: str, rollup_root: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> None:
+                           max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     query = start_rollup_maintenance(vote_stream(spark, source, max_files_per_trigger), rollup_root, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def compact_rollups(spark: SparkSession, rollup_root: str,
-                    target_file_bytes: int = 256 * 1024 * 1024) -> dict[str, str | None]:
-    """Compact the stored partial states of every rollup under ``rollup_root``
-    into files of about ``target_file_bytes``, sorted by DAO, voter or month
-    within each file; the states are kept as they are and readers still merge them."""
-    root = rollup_root.rstrip("/")
-    return {
-        name: compact_batches(spark, f"{root}/{name}", schema, rollups.ROLLUP_SORT_KEYS[name], target_file_bytes)
-        for name, schema in rollups.rollup_schemas().items()
-    }

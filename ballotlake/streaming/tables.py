@@ -1,23 +1,18 @@
-"""Append-only tables written one micro-batch at a time.
-
-A table is a folder of ``batch_id=<n>/attempt=<id>`` directories.  A batch is
-committed once one of its attempts holds a ``_SUCCESS`` marker; a replayed
-batch that is already committed writes nothing, and an interrupted attempt is
-never read.  Readers take exactly one committed attempt per batch.  Together
-with the stream checkpoint this gives exactly-once appends on plain Parquet
-without ever deleting or overwriting a file.
-
-A long-running stream leaves one small folder per batch.  ``compact_batches``
-rewrites the committed batches into ``compacted=<n>/attempt=<id>`` (n counts
-compactions) with files of a target size, next to a manifest
-``attempt=<id>.batches`` naming every batch it holds.  Readers then take the
-newest committed compaction and only the batches it does not hold, so later
-batches, and a backfill written under a reserved batch id after it, stay
-visible.  The old folders are left in place for a retention policy to remove."""
+"""Append-only tables written one batch at a time.
+
+A table is a folder of ``batch_id=<name>/attempt=<id>`` directories.  The name
+identifies the batch among all that are ever written to the table: a stream's
+batches carry the id of the stream, so two streams, or a stream started afresh,
+never take each other's batches for their own.  A batch is committed once one of
+its attempts holds a ``_SUCCESS`` marker; a replayed batch that is already
+committed writes nothing, and an interrupted attempt is never read.  Readers take
+exactly one committed attempt per batch.  Together with the stream checkpoint
+this gives exactly-once appends on plain Parquet without ever deleting or
+overwriting a file."""
 
 from __future__ import annotations
 
-import math
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -45,7 +40,7 @@ def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     )
 
 
-def committed_attempt(spark: SparkSession, table: str, batch_id: int) -> str | None:
+def committed_attempt(spark: SparkSession, table: str, batch_id: str) -> str | None:
     """The first committed attempt of a batch, or None."""
     base = f"{table.rstrip('/')}/batch_id={batch_id}"
     for name in _children(spark, base, "attempt="):
@@ -54,7 +49,7 @@ def committed_attempt(spark: SparkSession, table: str, batch_id: int) -> str | N
     return None
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, sort_by: str | None = None) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: str, sort_by: str | None = None) -> None:
     """Write one batch's rows as a new attempt of ``<table>/batch_id=<n>``,
     unless an attempt of that batch is already committed."""
     spark = df.sparkSession
@@ -66,11 +61,7 @@ def write_batch(df: DataFrame, table: str, batch_id: int, sort_by: str | None =
     df.write.mode("errorifexists").parquet(attempt)
 
 
-def _batch_id(name: str) -> int:
-    return int(name.split("=", 1)[1])
-
-
-def write_batches(writes: list[tuple[DataFrame, str, str | None]], batch_id: int) -> None:
+def write_batches(writes: list[tuple[DataFrame, str, str | None]], batch_id: str) -> None:
     """``write_batch`` for several (rows, table, sort_by) at once.
 
     Each table commits on its own, so the writes run as concurrent Spark jobs
@@ -83,114 +74,36 @@ def write_batches(writes: list[tuple[DataFrame, str, str | None]], batch_id: int
         future.result()
 
 
-def committed_attempts(spark: SparkSession, table: str, skip: frozenset[int] = frozenset()) -> list[str]:
-    """The first committed attempt of every batch of a table not in ``skip``,
-    found with one glob for commit markers (a single listing call, whatever
+def committed_attempts(spark: SparkSession, table: str) -> list[str]:
+    """The first committed attempt of every batch of a table, found with one glob for commit markers (a single listing call, whatever
     the batch count)."""
     fs, p = _fs(spark, f"{table.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
     found = fs.globStatus(p)
-    chosen: dict[int, str] = {}
+    chosen: dict[str, str] = {}
     for status in found or []:
         attempt = status.getPath().getParent()
-        batch = _batch_id(attempt.getParent().getName())
+        batch = attempt.getParent().getName()
         path = attempt.toString()
-        if batch in skip:
-            continue
         if batch not in chosen or path < chosen[batch]:
             chosen[batch] = path
     return [chosen[b] for b in sorted(chosen)]
 
 
-def latest_compaction(spark: SparkSession, table: str) -> tuple[int, str, frozenset[int]] | None:
-    """The newest committed compaction of a table: (generation, folder, batch
-    ids it holds), or None.  Committed means its data folder holds
-    ``_SUCCESS`` and its manifest exists; ties go to the least path."""
-    fs, p = _fs(spark, f"{table.rstrip('/')}/compacted=*/attempt=*/_SUCCESS")
-    best: tuple[int, str] | None = None
-    for status in fs.globStatus(p) or []:
-        attempt = status.getPath().getParent()
-        generation, path = _batch_id(attempt.getParent().getName()), attempt.toString()
-        if not path_exists(spark, path + ".batches"):
-            continue
-        if best is None or generation > best[0] or (generation == best[0] and path < best[1]):
-            best = (generation, path)
-    if best is None:
-        return None
-    jvm = spark.sparkContext._jvm
-    mfs, mp = _fs(spark, best[1] + ".batches")
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(mfs.open(mp), "UTF-8"))
-    try:
-        text = reader.readLine() or ""
-    finally:
-        reader.close()
-    return best[0], best[1], frozenset(int(x) for x in text.split(",") if x)
-
-
-def _read_rows(spark: SparkSession, table: str, schema: StructType, compaction, attempts: list[str]) -> DataFrame:
-    parts = []
-    if compaction:
-        parts.append(spark.read.schema(schema).parquet(compaction[1]).select(*schema.fieldNames()))
-    if attempts:
-        parts.append(
-            spark.read.schema(schema).option("basePath", table.rstrip("/")).parquet(*attempts)
-            .select(*schema.fieldNames())
-        )
-    if not parts:
+def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """All committed rows of a table with its declared columns; empty if none."""
+    attempts = committed_attempts(spark, table)
+    if not attempts:
         return spark.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return spark.read.schema(schema).option("basePath", table.rstrip("/")).parquet(*attempts).select(*schema.fieldNames())
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All committed rows of a table with its declared columns: the newest
-    compaction plus every committed batch it does not hold; empty if none."""
-    compaction = latest_compaction(spark, table)
-    held = compaction[2] if compaction else frozenset()
-    return _read_rows(spark, table, schema, compaction, committed_attempts(spark, table, held))
-
-
-def compact_batches(
-    spark: SparkSession,
-    table: str,
-    schema: StructType,
-    sort_by: str | None = None,
-    target_file_bytes: int = 256 * 1024 * 1024,
-) -> str | None:
-    """Rewrite the committed rows of a table into one new compaction with
-    files of about ``target_file_bytes``; return its folder, or None when no
-    batch was committed since the newest compaction.
-
-    The batches are fixed once from one listing, so batches committed while
-    the compaction runs are left to the next one.  Rows are spread evenly
-    over the files (a key holding a large share of the rows cannot make one
-    oversized file) and sorted by ``sort_by`` within each file so that
-    row-group statistics still prune reads.  Nothing is deleted: the manifest
-    is written first, and the compaction counts only once its data folder is
-    committed."""
-    base = table.rstrip("/")
-    compaction = latest_compaction(spark, base)
-    held = compaction[2] if compaction else frozenset()
-    attempts = committed_attempts(spark, base, held)
-    if not attempts:
-        return None
-    batches = sorted(held | {_batch_id(a.rstrip("/").split("/")[-2]) for a in attempts})
-    size = 0
-    for src in ([compaction[1]] if compaction else []) + attempts:
-        fs, p = _fs(spark, src)
-        size += fs.getContentSummary(p).getLength()
-    rows = _read_rows(spark, base, schema, compaction, attempts).repartition(max(1, math.ceil(size / target_file_bytes)))
-    if sort_by:
-        rows = rows.sortWithinPartitions(sort_by)
-
-    generation = compaction[0] + 1 if compaction else 1
-    target = f"{base}/compacted={generation}/attempt={uuid.uuid4().hex}"
-    mfs, mp = _fs(spark, target + ".batches")
-    out = mfs.create(mp, False)
-    try:
-        out.write(bytearray(",".join(str(b) for b in batches).encode("utf-8")))
-    finally:
-        out.close()
-    rows.write.mode("errorifexists").parquet(target)
-    return target
+def stream_batch(spark: SparkSession, checkpoint: str, number: int) -> str:
+    """The name of a stream's batch: the id that the stream keeps in its checkpoint, and the batch's number."""
+    metadata = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return f"{json.loads(metadata)['id']}-{number}"
+
+
+def only(path: str) -> str:
+    """A pattern that matches ``path`` alone; file streams take a single file by a pattern only."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
