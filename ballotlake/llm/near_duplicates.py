@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotlake.llm.columns import unused
@@ -109,6 +109,33 @@ def _neighbours(prefix: int):
     return pairs
 
 
+def _maybe_in(ids: DataFrame) -> Column:
+    """True for each ``doc_id`` in ``ids`` and few others: keeps most texts out of the shuffle of an exact join.
+
+    A bitmap of hashed ids, of at most eight megabytes; with over ten million ids it lets more pass."""
+    cells = 1 << min(20, max(0, (ids.count() // 8).bit_length()))
+
+    def bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes = mix(keys.view(np.uint64), 7)
+        return (hashes >> np.uint64(6)) % np.uint64(cells), np.uint64(1) << (hashes & np.uint64(63))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell, bit = bits(batch["doc_id"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(cell.view(np.int64)), pa.array(bit.view(np.int64))], ["cell", "bit"])
+
+    held = ids.mapInArrow(parts, "cell long, bit long").groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bitmap = np.zeros(cells, np.uint64)
+    bitmap[held["cell"].to_numpy()] = held["bits"].to_numpy().view(np.uint64)
+
+    @F.arrow_udf("boolean")
+    def maybe(keys: pa.Array) -> pa.Array:
+        cell, bit = bits(keys.to_numpy(zero_copy_only=False))
+        return pa.array((bitmap[cell] & bit) != 0)
+
+    return maybe("doc_id")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(member, class_id) for each member of ``links`` (``a``, ``b``): the smallest id it is connected to.
 
@@ -159,8 +186,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
         branches.repartition("tree", F.expr(f"substring(branch, 1, {4 * prefix})")).sortWithinPartitions("tree", "branch", "text_id")
         .mapInArrow(_neighbours(prefix), "a long, b long").where("a < b").distinct())
 
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(known.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"))
+    wanted = materialize(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = materialize(known.where(_maybe_in(wanted)).join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"))
 
     @F.arrow_udf("double")
     def jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
