@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotlake.llm.perfect_hash import mix
+from ballotlake.llm.slices import each_text
 
 LEVELS = (2, 3, 4)
 KEPT = 32
@@ -91,7 +92,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     last, held, size = None, [], 0
     for batch in batches:
-        for stretch, guest, doc_id, text in zip(*(batch[c].to_pylist() for c in ("stretch", "guest", "doc_id", "text"))):
+        for stretch, guest, doc_id, text in zip(*(batch[c].to_pylist() for c in ("stretch", "guest", "doc_id")), each_text(batch["text"])):
             if last and last[0] == stretch:
                 held.append((last[1], last[2], text))
                 size += len(last[2]) + len(text)

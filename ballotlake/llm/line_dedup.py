@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ballotlake.llm.columns import unused
 from ballotlake.llm.perfect_hash import PerfectHash, mix
+from ballotlake.llm.slices import each_text
 from ballotlake.session import materialize
 
 MIN_CHARS = 10
@@ -45,7 +46,7 @@ def _line_keys(min_chars: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [set(_hashes(t or "", min_chars)) - {b""} for t in batch["text"].to_pylist()]
+            found = [set(_hashes(t or "", min_chars)) - {b""} for t in each_text(batch["text"])]
             pairs = np.frombuffer(b"".join(h for each in found for h in each), "<i8").reshape(-1, 2)
             ids = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), [len(each) for each in found])
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(ids)], ["high", "low", "doc_id"])
@@ -135,7 +136,7 @@ def _probes(min_chars: int, shards: int, copies: dict[int, int]) -> Callable[[It
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for n, batch in enumerate(batches):
             holders: dict[bytes, list[int]] = {}
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), each_text(batch["text"])):
                 for line in set(_hashes(text or "", min_chars)) - {b""}:
                     holders.setdefault(line, []).append(doc_id)
             lines = list(holders)
@@ -183,7 +184,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     @F.arrow_udf("text string, n_lines long, n_dropped long")
     def keep(texts: pa.Array, lost_lines: pa.Array) -> pa.Array:
         kept, n_lines, n_dropped = [], [], []
-        for text, gone in zip(texts.to_pylist(), lost_lines.to_pylist()):
+        for text, gone in zip(each_text(texts), lost_lines.to_pylist()):
             lines = (text or "").split("\n")
             left = lines
             if gone:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ballotlake.llm.columns import unused
 from ballotlake.llm.perfect_hash import mix
+from ballotlake.llm.slices import slices
 from ballotlake.session import materialize
 
 SHINGLE_WORDS = 5
@@ -28,7 +29,6 @@ RECALL = 0.998
 TREES, DEPTH = 12, 8
 #: How many texts before it in the trie's order a text is compared with, in each tree.
 NEIGHBOURS = 8
-_RUN_BYTES = 6_000_000
 _FACTORS = np.random.default_rng(20).integers(1, 2**32, (TREES * DEPTH, 2), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
 
@@ -44,11 +44,8 @@ def shingles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of each text's runs of five words, in lower case; a shorter text is one shingle.
 
     Yields (hashes, offsets) for consecutive runs of texts."""
-    texts = pc.utf8_trim_whitespace(pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string())))
-    sizes, at = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)), 0
-    while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + _RUN_BYTES, "right")))
-        split = pc.utf8_split_whitespace(texts.slice(at, to - at))
+    for at, length in slices(texts):
+        split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(pc.fill_null(texts.slice(at, length), ""))))
         ends = split.offsets.to_numpy()
         ends = ends - ends[0]
         words = split.flatten().dictionary_encode()
@@ -64,7 +61,6 @@ def shingles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for i in short:
             rolled[ends[i]] = xxhash.xxh3_64_intdigest(hashes[ends[i] : ends[i + 1]].tobytes())
         yield rolled[inside], np.concatenate([[0], np.cumsum(np.maximum(count - SHINGLE_WORDS + 1, 1))])
-        at = to
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotlake.llm.sampling import sample_texts
+from ballotlake.llm.slices import slices
 
 #: Labelled texts of each class that are learned from, and the longest of them in bytes.
 SAMPLE_ROWS = 3000
@@ -64,7 +65,8 @@ class QualityModel:
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
             sizes = _Sizes(model.good, model.bad)
-            values = sizes.features([(t or "").encode() for t in texts.to_pylist()]) @ np.array(model.weights)
+            features = [sizes.features([(t or "").encode() for t in texts.slice(*run).to_pylist()]) for run in slices(texts)]
+            values = np.concatenate([np.zeros(0), *(f @ np.array(model.weights) for f in features)])
             return pa.array(1 / (1 + np.exp(-np.clip(values, -30, 30))))
 
         return scores(text)

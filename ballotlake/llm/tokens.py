@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ballotlake.llm.slices import slices
+
 END_OF_DOCUMENT = 2
 
 #: Characters with the Unicode property White_Space, as the vocabulary's own splitter sees them.
@@ -28,7 +30,6 @@ _PIECE = re.compile(
 )
 _SPACES = " [\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
 _WORD = re.compile(rf"([{_LETTERS}]+)([!-/:-@\[-`{{-~].*)", re.DOTALL)
-_RUN_BYTES = 3_000_000
 
 
 def default_tokenizer() -> str:
@@ -90,14 +91,8 @@ class Encoder:
 
         Yields (ids, offsets) for consecutive runs of texts: the i-th text of a
         run has ``ids[offsets[i]:offsets[i + 1]]``."""
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        at = 0
-        while at < len(texts):
-            done = sizes[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(sizes, done + _RUN_BYTES, "right")))
-            yield self._run(texts.slice(at, to - at), end)
-            at = to
+        for at, length in slices(texts):
+            yield self._run(pc.fill_null(texts.slice(at, length), ""), end)
 
     def _run(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         odd = pc.match_substring_regex(texts, _SPACES)  # their words don't begin at each space
