@@ -48,7 +48,9 @@ class _Memory(dict):
         self._encode, self._limit, self._missed = encode, limit, 0
 
     def __missing__(self, piece: str) -> bytes:
-        found = self._encode(piece)
+        return self.keep(piece, self._encode(piece))
+
+    def keep(self, piece: str, found: bytes) -> bytes:
         if len(piece) <= 40:
             if len(self) < self._limit:
                 self[piece] = found
@@ -65,11 +67,12 @@ class Encoder:
 
     At most ``limit`` words are remembered, in about 200 bytes each."""
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 700_000):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
+        self._tokenizer = tokenizer
 
         def ids(piece: str) -> bytes:
             return b"".join([i.to_bytes(4, "little") for i in tokenizer.encode(piece, add_special_tokens=False).ids])
@@ -83,6 +86,16 @@ class Encoder:
             return self._words[parts[1]] + self._split(parts[2])
         return self._split(" " + word)
 
+    def _letters(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words of letters alone, encoded in one go: it is faster, and each is one word of the vocabulary's splitter."""
+        found = self._tokenizer.encode("".join([f" {w}" for w in words]), add_special_tokens=False)
+        ends = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(words)), "right").tolist()
+        ids, start, new = np.array(found.ids, dtype="<u4"), 0, {}
+        for word, end in zip(words, ends):
+            new[word] = self._words.keep(word, ids[start:end].tobytes())
+            start = end
+        return new
+
     def _split(self, text: str) -> bytes:
         return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text)))
 
@@ -101,7 +114,9 @@ class Encoder:
         starts = starts - starts[0]
         words = split.flatten().dictionary_encode()
         codes = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        known = list(map(self._words.__getitem__, words.dictionary.to_pylist()))
+        distinct = words.dictionary.to_pylist()
+        new = self._letters([w for w in distinct if w not in self._words and w.isascii() and w.isalpha()])
+        known = [new[w] if w in new else self._words[w] for w in distinct]
         firsts = pc.if_else(odd, texts, split.flatten().take(pa.array(starts[:-1]))).to_pylist()
         codes[starts[:-1]] = len(known) + np.arange(len(firsts))
         codes = np.insert(codes, starts[1:], len(known) + len(firsts))
