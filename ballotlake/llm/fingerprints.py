@@ -26,12 +26,13 @@ _FIRST = -(2**63)
 
 
 def _labels(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Twice the lowest bit in which a symbol differs from the one before, plus that bit's value."""
+    """Twice the lowest bit in which a symbol differs from the one before, plus that bit's value: less than 128."""
+    one = symbols.dtype.type(1)
     before = np.roll(symbols, 1)
     before[first] = ~symbols[first]
     differs = symbols ^ before
-    lowest = np.bitwise_count((differs & (~differs + np.uint64(1))) - np.uint64(1)).astype(np.uint64)
-    return lowest * np.uint64(2) + ((symbols >> lowest) & np.uint64(1))
+    lowest = np.bitwise_count((differs & (~differs + one)) - one)
+    return lowest * np.uint8(2) + ((symbols >> lowest) & one).astype(np.uint8)
 
 
 def _phrases(names: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
