@@ -5,7 +5,9 @@ the signatures of a tree form a trie, in which similar texts share long prefixes
 prefix that must match is shortened until the trees together find a pair at the
 threshold with the wanted probability.  Within a prefix, texts are compared with those next
 to them in the order of the trie, and every pair so found is verified on the whole
-sets of shingles.  Verified links join texts to classes."""
+sets of shingles.  Verified links join texts to classes.  Where more texts share a prefix
+than were compared with each other, those outside its largest class are compared with
+all texts of other classes there, so that no link between two classes is missed."""
 
 from __future__ import annotations
 
@@ -29,6 +31,8 @@ RECALL = 0.998
 TREES, DEPTH = 12, 8
 #: How many texts before it in the trie's order a text is compared with, in each tree.
 NEIGHBOURS = 8
+#: Shingles of texts compared at a time where many share a prefix.
+PART_BYTES = 1_000_000
 _FACTORS = np.random.default_rng(20).integers(1, 2**32, (TREES * DEPTH, 2), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
 
@@ -86,21 +90,26 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(prefix: int):
-    """Pairs of texts near each other in a tree's order that share the prefix."""
+    """Pairs of texts near each other in a tree's order that share the prefix.
+
+    Where more texts share it than are compared with each other, each of them is also
+    returned as ``a``, with the prefix as ``crowd``."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        window: list[tuple[bytes, int]] = []
+        before, window, seen = None, [], 0
         for batch in batches:
-            left, right = [], []
+            rows = []
             for tree, branch, text in zip(batch["tree"].to_pylist(), batch["branch"].to_pylist(), batch["text_id"].to_pylist()):
-                here = (tree, branch[: 4 * prefix])
-                if window and window[-1][0] != here:
-                    window = []
-                for _, other in window[-NEIGHBOURS:]:
-                    left.append(min(other, text))
-                    right.append(max(other, text))
-                window = [*window[-NEIGHBOURS:], (here, text)]
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+                here = bytes([tree]) + branch[: 4 * prefix]
+                if here != before:
+                    before, window, seen = here, [], 0
+                rows += [(min(other, text), max(other, text), None) for other in window[-NEIGHBOURS:]]
+                window = [*window[-NEIGHBOURS - 1 :], text]
+                seen += 1
+                if seen >= NEIGHBOURS + 2:
+                    rows += [(member, None, here) for member in (window if seen == NEIGHBOURS + 2 else [text])]
+            columns = zip(*rows) if rows else [[], [], []]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["a", "b", "crowd"])
 
     return pairs
 
@@ -159,14 +168,63 @@ def connected(links: DataFrame) -> DataFrame:
     return members.unionByName(members.select(F.col("class_id").alias("member"), "class_id").distinct())
 
 
+def _compare(threshold: float):
+    """Links between texts and strays of other classes, for one part of a crowd in each row."""
+
+    def links(texts: pa.Array, strays: pa.Array) -> pa.Array:
+        out = []
+        for held, others in zip(texts, strays):
+            members, classes, sets = held.values.flatten()
+            members, classes = members.to_numpy(), classes.to_numpy()
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in sets]
+            sizes = np.array([x.size for x in sets])
+            known, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            rows = []
+            for stray, stray_class, own in zip(*others.values.flatten()):
+                own = np.frombuffer(own.as_buffer(), np.uint64)
+                at = np.searchsorted(known, own).clip(max=known.size - 1)
+                shared = np.zeros(known.size, np.int64)
+                shared[at[known[at] == own]] = 1
+                both = np.add.reduceat(shared[codes], np.cumsum(sizes) - sizes)
+                linked = (both / (sizes + own.size - both) >= threshold) & (classes != stray_class.as_py())
+                rows += [dict(zip("ab", sorted((other, stray.as_py())))) for other in members[linked].tolist()]
+            out.append(rows)
+        return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return F.arrow_udf(links, "array<struct<a:long,b:long>>")
+
+
+def _links_between_classes(crowds: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between texts of one crowd (``crowd``, ``member``) that are in different classes.
+
+    One of each such pair is a stray: a text outside the largest class of its crowd.  The
+    strays are compared with all others a part of the crowd at a time, about a megabyte
+    of shingles, and only links leave the comparison."""
+    members = crowds.join(classes, "member", "left").select("crowd", "member", F.coalesce("class_id", "member").alias("class_id"))
+    sizes = members.groupBy("crowd", "class_id").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("crowd").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    members = materialize(members.join(mixed, "crowd").join(sets.withColumnRenamed("doc_id", "member"), "member"))
+    text, part = F.struct("member", "class_id", "shingles"), F.pmod(F.xxhash64("member"), "parts")
+
+    def in_parts(rows: DataFrame, name: str) -> DataFrame:
+        parts = rows.groupBy("crowd").agg(F.ceil(F.sum(F.octet_length("shingles")) / PART_BYTES).alias("parts"))
+        return rows.join(parts, "crowd").groupBy("crowd", "parts", part.alias("part")).agg(F.collect_list(text).alias(name))
+
+    texts = in_parts(members, "texts")
+    strays = in_parts(members.where("class_id != largest"), "strays").select("crowd", "strays")
+    each = strays.join(texts.select("crowd", "part"), "crowd")
+    links = texts.join(each, ["crowd", "part"]).select(F.explode(_compare(threshold)("texts", "strays")).alias("link"))
+    return materialize(links.select("link.*").distinct())
+
+
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """Per document of ``docs`` (``doc_id``, ``text``) its class of similar texts.
 
     Returns ``doc_id``, ``class_id``: the smallest ``doc_id`` of the class, ``text_id``: the smallest one
     with the same shingles, and ``n_links``: the verified links of its text to different texts.  Two
     texts are linked if the Jaccard similarity of their five-word shingles is at least ``threshold``.
-    In groups of over nine texts that all resemble each other, links are made to texts
-    nearby in the tries and not between all of them.
+    In groups of over nine texts that all resemble each other, not all links inside the
+    class are looked for, but all those to texts of other classes, which would join them.
 
     Null texts and texts without words are equal to each other.  Rows without a ``doc_id``
     are left out; rows that share one are each compared and return one row each.  An
@@ -178,9 +236,10 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
     branches = texts.select("text_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
         "text_id", "tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("branch"))
     prefix = prefix_length(threshold, recall)
-    candidates = materialize(
+    found = materialize(
         branches.repartition("tree", F.expr(f"substring(branch, 1, {4 * prefix})")).sortWithinPartitions("tree", "branch", "text_id")
-        .mapInArrow(_neighbours(prefix), "a long, b long").where("a < b").distinct())
+        .mapInArrow(_neighbours(prefix), "a long, b long, crowd binary").where("b IS NULL OR a < b").distinct())
+    candidates = found.where("crowd IS NULL").select("a", "b")
 
     wanted = materialize(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     sets = materialize(known.where(_maybe_in(wanted)).join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"))
@@ -197,8 +256,12 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
     pairs = candidates.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
     links = materialize(pairs.where(jaccard("left", "right") >= threshold).select("a", "b").distinct())
-
-    classes = connected(links)
+    classes = materialize(connected(links))
+    crowds = found.where("crowd IS NOT NULL").select("crowd", F.col("a").alias("member"))
+    more = _links_between_classes(crowds, classes, sets.dropDuplicates(["doc_id"]), threshold)
+    if not more.isEmpty():
+        links = links.unionByName(more)
+        classes = connected(classes.select(F.col("member").alias("a"), F.col("class_id").alias("b")).unionByName(more))
     counts = links.select(F.explode(F.array("a", "b")).alias("member")).groupBy("member").agg(F.count("*").alias("n_links"))
     linked = texts.select("key", "text_id").join(classes.join(counts, "member"), F.col("text_id") == F.col("member"), "left")
     return signed.select("doc_id", "key").join(linked, "key").select(
