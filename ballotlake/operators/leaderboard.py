@@ -100,9 +100,8 @@ def top_daos(daos: DataFrame, proposals: DataFrame, prices: DataFrame, whitelist
     is total vp per proposal and ``avp_usd`` that times the price.  Ranked by
     ``avp_usd`` descending, then ``dao_id``.
 
-    Proposals are narrowed to eligible DAOs (carrying their price) with one
-    join before they are grouped, so each input is read once.  The final
-    ranking runs over one row per eligible DAO."""
+    Proposals are narrowed to eligible DAOs before their snapshots are taken.
+    The final ranking runs over one row per eligible DAO."""
     ts = as_instant(as_of)
     cohort = dao_cohort(whitelisted_daos(whitelist), daos, ts)
     wanted = "new" if category == "new" else "other"
@@ -111,7 +110,7 @@ def top_daos(daos: DataFrame, proposals: DataFrame, prices: DataFrame, whitelist
     )
     eligible = cohort.where(F.col("cohort") == wanted).select("dao_id").join(change, "dao_id")
     snaps = (
-        ended_proposal_snapshots(proposals, interval, ts)
+        ended_proposal_snapshots(proposals.join(eligible, "dao_id", "left_semi"), interval, ts)
         .where(~F.col("spam") & (F.col("state") != CANCELED))
         .join(eligible.select("dao_id", "price", "change_pct"), "dao_id")
     )

@@ -24,6 +24,11 @@ def latest_token_price(prices: DataFrame, dao_id: str | None = None) -> DataFram
     return with_zero_row(out, dao_id, {"price": 0.0})
 
 
+def of_priced_daos(votes: DataFrame, prices: DataFrame) -> DataFrame:
+    """The votes of DAOs whose latest price is positive: the others need not be averaged for a histogram."""
+    return votes.join(latest_token_price(prices).where("price > 0"), "dao_id", "left_semi")
+
+
 def voter_values(votes: DataFrame, prices: DataFrame, months: int = 0, as_of=None,
                  dao_id: str | None = None) -> DataFrame:
     """Per (dao_id, voter): mean vp times the DAO's latest price; 0 without a price."""

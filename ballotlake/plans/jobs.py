@@ -1,7 +1,8 @@
 """Runnable jobs: each reads the tables under ``root``, applies one operator with
 its standard parameters and returns the result DataFrame.
 
-Every job takes ``(spark, root)`` plus keyword overrides.  Reports are pinned to
+Every job takes ``(spark, root)`` plus keyword overrides.  ``dao_id`` answers for one DAO,
+and ``rollup_root`` names stored rollups to answer from.  Reports are pinned to
 ``STANDARD_AS_OF`` unless ``as_of`` is given, so reruns over the same tables
 give the same answer.  Jobs that persist a table write it under the session's
 shared folder (``spark.checkpoint.dir``) and return what they wrote, read back."""
@@ -31,6 +32,11 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _stored(spark: SparkSession, rollup_root: str | None) -> dict[str, DataFrame]:
+    """The merged rollups under a folder; none without one, and the votes are scanned instead."""
+    return rollups.read_merged_rollups(spark, rollup_root) if rollup_root else {}
+
+
 # --- ecosystem -------------------------------------------------------------
 
 def voter_period_totals(spark, root, as_of=STANDARD_AS_OF, days=30):
@@ -53,12 +59,15 @@ def ecosystem_monthly_proposals(spark, root):
     return ecosystem.ecosystem_monthly_proposals(_t(spark, root, "proposals_raw"))
 
 
-def ecosystem_monthly_voters(spark, root):
-    return ecosystem.ecosystem_monthly_voters(_t(spark, root, "votes_raw"))
+def ecosystem_monthly_voters(spark, root, rollup_root=None):
+    stored = _stored(spark, rollup_root)
+    return ecosystem.ecosystem_monthly_voters(_t(spark, root, "votes_raw"), stored.get("dao_month_voters"), stored.get("voter_start"))
 
 
-def ecosystem_monthly_voters_approx(spark, root):
-    return ecosystem.ecosystem_monthly_voters_approx(_t(spark, root, "votes_raw"))
+def ecosystem_monthly_voters_approx(spark, root, rollup_root=None):
+    stored = _stored(spark, rollup_root)
+    return ecosystem.ecosystem_monthly_voters_approx(
+        _t(spark, root, "votes_raw"), stored.get("month_voter_sketch"), stored.get("voter_start"))
 
 
 def month_voter_sketch(spark, root, out=None):
@@ -73,56 +82,66 @@ def month_voter_sketch(spark, root, out=None):
 
 # --- per-DAO voters --------------------------------------------------------
 
-def daily_active_voters(spark, root, as_of=STANDARD_AS_OF):
-    return voters.daily_active_voters(_t(spark, root, "votes_raw"), as_of)
+def daily_active_voters(spark, root, as_of=STANDARD_AS_OF, dao_id=None, rollup_root=None):
+    stored = _stored(spark, rollup_root)
+    return voters.daily_active_voters(_t(spark, root, "votes_raw"), as_of, stored.get("dao_voter_start"), dao_id)
+
+
+def daily_active_voters_approx(spark, root, as_of=STANDARD_AS_OF, dao_id=None):
+    return voters.daily_active_voters_approx(_t(spark, root, "votes_raw"), as_of, dao_id=dao_id)
 
 
-def daily_active_voters_approx(spark, root, as_of=STANDARD_AS_OF):
-    return voters.daily_active_voters_approx(_t(spark, root, "votes_raw"), as_of)
+def monthly_active_voters(spark, root, dao_id=None, rollup_root=None):
+    return monthly_active_voters_window(spark, root, None, 0, dao_id, rollup_root)
 
 
-def monthly_active_voters(spark, root):
-    return voters.monthly_active_voters(_t(spark, root, "votes_raw"), months=0)
+def monthly_active_voters_window(spark, root, as_of=STANDARD_AS_OF, months=6, dao_id=None, rollup_root=None):
+    stored = _stored(spark, rollup_root)
+    return voters.monthly_active_voters(
+        _t(spark, root, "votes_raw"), months, as_of, stored.get("dao_month_voters"), stored.get("dao_voter_start"), dao_id)
 
 
-def monthly_active_voters_window(spark, root, as_of=STANDARD_AS_OF, months=6):
-    return voters.monthly_active_voters(_t(spark, root, "votes_raw"), months=months, as_of=as_of)
+def monthly_active_voters_from_rollups(spark, root, dao_id=None, out=None):
+    """Bring the stored rollups up to date with the vote log, then answer
+    monthly active voters from them without reading the votes again."""
+    return monthly_active_voters(spark, root, dao_id, _maintain(spark, root, out or job_folder(spark, "rollup_stream")))
 
 
-def dao_voter_retention(spark, root):
-    return voters.dao_voter_retention(_t(spark, root, "votes_raw"))
+def dao_voter_retention(spark, root, dao_id=None):
+    return voters.dao_voter_retention(_t(spark, root, "votes_raw"), dao_id=dao_id)
 
 
-def voter_buckets(spark, root):
-    return voters.voter_buckets(_t(spark, root, "votes_raw"))
+def voter_buckets(spark, root, dao_id=None):
+    return voters.voter_buckets(_t(spark, root, "votes_raw"), dao_id=dao_id)
 
 
-def vote_frequency(spark, root):
-    return voters.vote_frequency(_t(spark, root, "votes_raw"))
+def vote_frequency(spark, root, dao_id=None):
+    return voters.vote_frequency(_t(spark, root, "votes_raw"), dao_id=dao_id)
 
 
-def voter_buckets_cumulative(spark, root, thresholds=(1, 2, 5, 10)):
-    return voters.voter_buckets_cumulative(_t(spark, root, "votes_raw"), thresholds)
+def voter_buckets_cumulative(spark, root, thresholds=(1, 2, 5, 10), dao_id=None):
+    return voters.voter_buckets_cumulative(_t(spark, root, "votes_raw"), thresholds, dao_id=dao_id)
 
 
-def exclusive_voters(spark, root):
-    return voters.exclusive_voters(_t(spark, root, "votes_raw"))
+def exclusive_voters(spark, root, dao_id=None, rollup_root=None):
+    return voters.exclusive_voters(_t(spark, root, "votes_raw"), _stored(spark, rollup_root).get("dao_voter_start"), dao_id)
 
 
-def mutual_daos(spark, root, limit=5):
-    return voters.mutual_daos(_t(spark, root, "votes_raw"), limit)
+def mutual_daos(spark, root, limit=5, dao_id=None, rollup_root=None):
+    stored = _stored(spark, rollup_root)
+    return voters.mutual_daos(_t(spark, root, "votes_raw"), limit, stored.get("dao_voter_start"), dao_id=dao_id)
 
 
-def top_voters(spark, root, months=0, offset=0, limit=10, as_of=STANDARD_AS_OF):
-    return voters.top_voters(_t(spark, root, "votes_raw"), months, offset, limit, as_of)
+def top_voters(spark, root, months=0, offset=0, limit=10, as_of=STANDARD_AS_OF, dao_id=None):
+    return voters.top_voters(_t(spark, root, "votes_raw"), months, offset, limit, as_of, dao_id=dao_id)
 
 
-def voting_power_totals(spark, root, months=0, as_of=STANDARD_AS_OF):
-    return voters.voting_power_totals(_t(spark, root, "votes_raw"), months, as_of)
+def voting_power_totals(spark, root, months=0, as_of=STANDARD_AS_OF, dao_id=None):
+    return voters.voting_power_totals(_t(spark, root, "votes_raw"), months, as_of, dao_id=dao_id)
 
 
-def top_voters_report(spark, root, months=3, offset=0, limit=10, as_of=STANDARD_AS_OF):
-    return voters.top_voters_report(_t(spark, root, "votes_raw"), months, offset, limit, as_of)
+def top_voters_report(spark, root, months=3, offset=0, limit=10, as_of=STANDARD_AS_OF, dao_id=None):
+    return voters.top_voters_report(_t(spark, root, "votes_raw"), months, offset, limit, as_of, dao_id=dao_id)
 
 
 # --- rollups ---------------------------------------------------------------
@@ -155,20 +174,20 @@ def load_vote_log(spark, root):
 
 # --- proposals -------------------------------------------------------------
 
-def daily_new_proposals(spark, root, as_of=STANDARD_AS_OF):
-    return proposals.daily_new_proposals(_t(spark, root, "proposals_raw"), as_of)
+def daily_new_proposals(spark, root, as_of=STANDARD_AS_OF, dao_id=None):
+    return proposals.daily_new_proposals(_t(spark, root, "proposals_raw"), as_of, dao_id=dao_id)
 
 
-def monthly_new_proposals(spark, root):
-    return proposals.monthly_new_proposals(_t(spark, root, "proposals_raw"), months=0)
+def monthly_new_proposals(spark, root, dao_id=None):
+    return proposals.monthly_new_proposals(_t(spark, root, "proposals_raw"), months=0, dao_id=dao_id)
 
 
-def monthly_new_proposals_window(spark, root, as_of=STANDARD_AS_OF, months=6):
-    return proposals.monthly_new_proposals(_t(spark, root, "proposals_raw"), months=months, as_of=as_of)
+def monthly_new_proposals_window(spark, root, as_of=STANDARD_AS_OF, months=6, dao_id=None):
+    return proposals.monthly_new_proposals(_t(spark, root, "proposals_raw"), months=months, as_of=as_of, dao_id=dao_id)
 
 
-def proposal_outcomes(spark, root):
-    return proposals.proposal_outcomes(_t(spark, root, "proposals_raw"))
+def proposal_outcomes(spark, root, dao_id=None):
+    return proposals.proposal_outcomes(_t(spark, root, "proposals_raw"), dao_id=dao_id)
 
 
 def proposal_current_state(spark, root, out=None):
@@ -179,48 +198,48 @@ def proposal_current_state(spark, root, out=None):
     return spark.read.schema(state.schema).parquet(path)
 
 
-def proposal_turnout(spark, root):
-    return proposals.proposal_turnout(_t(spark, root, "proposals_raw"), _t(spark, root, "votes_raw"))
+def proposal_turnout(spark, root, dao_id=None):
+    return proposals.proposal_turnout(_t(spark, root, "proposals_raw"), _t(spark, root, "votes_raw"), dao_id=dao_id)
 
 
-def late_votes(spark, root):
-    return proposals.late_votes(_t(spark, root, "votes_raw"), _t(spark, root, "proposals_raw"))
+def late_votes(spark, root, dao_id=None):
+    return proposals.late_votes(_t(spark, root, "votes_raw"), _t(spark, root, "proposals_raw"), dao_id=dao_id)
 
 
-def vote_timing(spark, root):
-    return proposals.vote_timing(_t(spark, root, "votes_raw"), _t(spark, root, "proposals_raw"))
+def vote_timing(spark, root, dao_id=None):
+    return proposals.vote_timing(_t(spark, root, "votes_raw"), _t(spark, root, "proposals_raw"), dao_id=dao_id)
 
 
-def quorum_attainment(spark, root):
-    return proposals.quorum_attainment(_t(spark, root, "proposals_raw"))
+def quorum_attainment(spark, root, dao_id=None):
+    return proposals.quorum_attainment(_t(spark, root, "proposals_raw"), dao_id=dao_id)
 
 
-def proposal_participation(spark, root):
-    return proposals.proposal_participation(_t(spark, root, "proposals_raw"), _t(spark, root, "votes_raw"))
+def proposal_participation(spark, root, dao_id=None):
+    return proposals.proposal_participation(_t(spark, root, "proposals_raw"), _t(spark, root, "votes_raw"), dao_id=dao_id)
 
 
-def proposal_schedule(spark, root):
-    return proposals.proposal_schedule(_t(spark, root, "proposals_raw"), _t(spark, root, "votes_raw"))
+def proposal_schedule(spark, root, dao_id=None):
+    return proposals.proposal_schedule(_t(spark, root, "proposals_raw"), _t(spark, root, "votes_raw"), dao_id=dao_id)
 
 
-def vote_revisions(spark, root):
-    return voters.vote_revisions(_t(spark, root, "votes_raw"))
+def vote_revisions(spark, root, dao_id=None):
+    return voters.vote_revisions(_t(spark, root, "votes_raw"), dao_id=dao_id)
 
 
-def voter_cohorts(spark, root):
-    return voters.voter_cohorts(_t(spark, root, "votes_raw"))
+def voter_cohorts(spark, root, dao_id=None):
+    return voters.voter_cohorts(_t(spark, root, "votes_raw"), dao_id=dao_id)
 
 
-def power_concentration(spark, root):
-    return voters.power_concentration(_t(spark, root, "votes_raw"))
+def power_concentration(spark, root, dao_id=None):
+    return voters.power_concentration(_t(spark, root, "votes_raw"), dao_id=dao_id)
 
 
 def new_voter_sources(spark, root):
     return voters.new_voter_sources(_t(spark, root, "votes_raw"))
 
 
-def vote_hours(spark, root):
-    return voters.vote_hours(_t(spark, root, "votes_raw"))
+def vote_hours(spark, root, dao_id=None):
+    return voters.vote_hours(_t(spark, root, "votes_raw"), dao_id=dao_id)
 
 
 def category_monthly_voters(spark, root):
@@ -242,24 +261,24 @@ def upgrade_proposal_log(spark, root, as_of=STANDARD_AS_OF, out=None):
 
 # --- voting power in money -------------------------------------------------
 
-def latest_token_price(spark, root):
-    return power.latest_token_price(_t(spark, root, "token_price"))
+def latest_token_price(spark, root, dao_id=None):
+    return power.latest_token_price(_t(spark, root, "token_price"), dao_id=dao_id)
 
 
-def voter_values(spark, root, months=0, as_of=STANDARD_AS_OF):
-    return power.voter_values(_t(spark, root, "votes_raw"), _t(spark, root, "token_price"), months, as_of)
+def voter_values(spark, root, months=0, as_of=STANDARD_AS_OF, dao_id=None):
+    return power.voter_values(_t(spark, root, "votes_raw"), _t(spark, root, "token_price"), months, as_of, dao_id=dao_id)
 
 
-def voter_value_histogram(spark, root, min_balance=1.0, months=0, as_of=STANDARD_AS_OF):
+def voter_value_histogram(spark, root, min_balance=1.0, months=0, as_of=STANDARD_AS_OF, dao_id=None):
     prices = _t(spark, root, "token_price")
-    values = power.voter_values(_t(spark, root, "votes_raw"), prices, months, as_of)
-    return power.voter_value_histogram(values, prices, min_balance)
+    values = power.voter_values(power.of_priced_daos(_t(spark, root, "votes_raw"), prices), prices, months, as_of, dao_id)
+    return power.voter_value_histogram(values, prices, min_balance, dao_id)
 
 
-def voter_value_summary(spark, root, min_balance=1.0, months=0, as_of=STANDARD_AS_OF):
+def voter_value_summary(spark, root, min_balance=1.0, months=0, as_of=STANDARD_AS_OF, dao_id=None):
     prices = _t(spark, root, "token_price")
-    values = power.voter_values(_t(spark, root, "votes_raw"), prices, months, as_of)
-    return power.voter_value_summary(values, prices, min_balance)
+    values = power.voter_values(power.of_priced_daos(_t(spark, root, "votes_raw"), prices), prices, months, as_of, dao_id)
+    return power.voter_value_summary(values, prices, min_balance, dao_id)
 
 
 # --- popularity ------------------------------------------------------------
@@ -385,14 +404,17 @@ def maintain_vote_rollups(spark, root, out=None, max_files_per_trigger=FILES_PER
     """Read the vote log as a stream, add partial rollup states per batch, and
     return the merged exact rollups in long form."""
 
-    use_utc(spark)
-    folder = out or job_folder(spark, "rollup_stream")
-    run_rollup_maintenance(spark, table_path(root, "votes_raw"), f"{folder}/rollups", f"{folder}/checkpoint",
-                           max_files_per_trigger)
-    merged = rollups.read_merged_rollups(spark, f"{folder}/rollups")
+    merged = _stored(spark, _maintain(spark, root, out or job_folder(spark, "rollup_stream"), max_files_per_trigger))
     return rollups.rollups_long(merged["dao_month_voters"], merged["dao_voter_start"], merged["voter_start"])
 
 
+def _maintain(spark, root, folder, max_files_per_trigger=FILES_PER_BATCH):
+    """Add the votes that the rollups under ``folder`` don't have yet; returns the rollups' own folder."""
+    use_utc(spark)
+    run_rollup_maintenance(spark, table_path(root, "votes_raw"), f"{folder}/rollups", f"{folder}/checkpoint", max_files_per_trigger)
+    return f"{folder}/rollups"
+
+
 def fill_gaps(spark, root):
     """Daily vote rows per DAO over each DAO's whole active span, with zero rows
     for days without votes: the gap filler applied to a plain daily count."""

@@ -61,7 +61,6 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-
 def materialize(df):
     """Write ``df`` as a Parquet table under the shared folder and return a
     DataFrame that reads it back.
@@ -70,8 +69,10 @@ def materialize(df):
     input is scanned once, the result is computed once (a reliable RDD
     checkpoint would run its last stage twice), and a lost executor costs a
     re-read of the written files rather than a recomputation from the raw
-    tables."""
+    tables.  The files are removed when the application ends."""
     spark = df.sparkSession
     path = f"{shared_root(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
