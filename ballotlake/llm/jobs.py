@@ -66,7 +66,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality").where(~held_out)
-    scored = docs.select("doc_id", held_out.alias("held_out"), train_quality(docs.join(labels, "doc_id")).score(F.col("text")).alias("score"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), train_quality(docs, labels).score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -16,8 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotlake.llm.sampling import sample_texts
 from ballotlake.llm.slices import slices
+from ballotlake.session import materialize
 
 #: Labelled texts of each class that are learned from, and the longest of them in bytes.
 SAMPLE_ROWS = 3000
@@ -84,14 +84,22 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarr
     return w
 
 
-def train_quality(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Learn from ``texts`` (``text``, ``quality`` 0 or 1).
+def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+    """Learn from ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    At most ``sample_rows`` distinct texts of each class are used, chosen by a hash of the text,
+    At most ``sample_rows`` distinct texts of each class are used, those with the smallest hashes,
     of at most 20,000 bytes each.  Rows with a null are left out.  Without any rows of
-    one class every text scores near the class that there is; without rows, 0.5."""
-    known = texts.where("text IS NOT NULL AND quality IN (0, 1)").where(F.octet_length("text") <= SAMPLE_BYTES).select("text", "quality")
-    chosen = {q: sample_texts(known.where(F.col("quality") == q), sample_rows).collect() for q in (0, 1)}
+    one class every text scores near the class that there is; without rows, 0.5.
+
+    Labels are joined to hashes; only the texts chosen leave the documents."""
+    short = docs.where("text IS NOT NULL").where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    known = materialize(
+        short.select("doc_id", "hash").join(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "doc_id")
+        .groupBy("quality", "hash").agg(F.min("doc_id").alias("doc_id")))
+    bad, good = (known.where(F.col("quality") == q).orderBy("hash").limit(sample_rows) for q in (0, 1))
+    # At most twice ``sample_rows`` rows are broadcast.
+    rows = short.join(F.broadcast(bad.unionByName(good)), ["doc_id", "hash"]).select("quality", "text").distinct().collect()
+    chosen = {q: [r for r in rows if r["quality"] == q] for q in (0, 1)}
     samples = {q: sorted((r["text"].encode() for r in rows), key=xxhash.xxh3_64_digest) for q, rows in chosen.items()}
     good, bad = (_dictionary(samples[q][::2]) for q in (1, 0))
     sizes = _Sizes(good, bad)

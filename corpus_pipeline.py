@@ -19,8 +19,7 @@ from ballotlake.session import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the classifier, trained on all labelled ones, takes for bad."""
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
-    model = train_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return docs.where(model.score(F.col("text")) >= 0.5)
 
 
