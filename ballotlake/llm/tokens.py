@@ -67,7 +67,7 @@ class Encoder:
 
     At most ``limit`` words are remembered, in about 200 bytes each."""
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 250_000):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
@@ -115,7 +115,10 @@ class Encoder:
         words = split.flatten().dictionary_encode()
         codes = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         distinct = words.dictionary.to_pylist()
-        new = self._letters([w for w in distinct if w not in self._words and w.isascii() and w.isalpha()])
+        unknown = [w for w in distinct if w not in self._words and w.isascii() and w.isalpha()]
+        new = {}
+        for at in range(0, len(unknown), 4000):  # the library keeps much about each word it encodes
+            new |= self._letters(unknown[at : at + 4000])
         known = [new[w] if w in new else self._words[w] for w in distinct]
         firsts = pc.if_else(odd, texts, split.flatten().take(pa.array(starts[:-1]))).to_pylist()
         codes[starts[:-1]] = len(known) + np.arange(len(firsts))
