@@ -1,17 +1,17 @@
-"""Texts that share most of their word shingles, by a forest of MinHash prefix tries.
+"""Texts that share most of their word shingles, found by prefixes of MinHash signatures.
 
-Texts with equal shingles are one text.  Each text has a signature in every tree; sorted,
-the signatures of a tree form a trie, in which similar texts share long prefixes.  The
-prefix that must match is shortened until the trees together find a pair at the
-threshold with the wanted probability.  Within a prefix, texts are compared with those next
-to them in the order of the trie, and every pair so found is verified on the whole
-sets of shingles.  Verified links join texts to classes.  Where more texts share a prefix
-than were compared with each other, those outside its largest class are compared with
-all texts of other classes there, so that no link between two classes is missed."""
+Texts with equal shingles are one text.  Each text has a signature in every tree, and texts
+that share a prefix of it are compared.  The prefix has the greatest length at which the
+trees together find a pair at the threshold with the wanted probability.  Every pair that
+shares a prefix is verified on the whole sets of shingles, once: in the first tree that has it.
+
+Where a few texts share a prefix, each pair is a row.  Larger crowds are compared a part
+with a part, and only the number of links and the class of each text leave the comparison."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,9 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.998
 TREES, DEPTH = 12, 8
-#: How many texts before it in the trie's order a text is compared with, in each tree.
-NEIGHBOURS = 8
-#: Shingles of texts compared at a time where many share a prefix.
+#: How many texts that share a prefix are compared pair by pair; more are a crowd.
+FEW = 8
+#: Shingles of a part of a crowd, in bytes.
 PART_BYTES = 1_000_000
 _FACTORS = np.random.default_rng(20).integers(1, 2**32, (TREES * DEPTH, 2), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
@@ -67,51 +67,71 @@ def shingles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rolled[inside], np.concatenate([[0], np.cumsum(np.maximum(count - SHINGLE_WORDS + 1, 1))])
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document a key of its set of shingles, and its signatures as big-endian numbers, tree by tree."""
-    for batch in batches:
-        at = 0
-        for hashes, offsets in shingles(batch["text"]):
-            low = hashes.astype(np.uint32)
-            signature = np.column_stack([np.minimum.reduceat(low * a + b, offsets[:-1]) for a, b in _FACTORS]).astype(">u4")
-            keys = [xxhash.xxh3_128_digest(np.unique(hashes[a:b]).tobytes()) for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(at, len(keys)), pa.array(keys, pa.binary()), pa.array([s.tobytes() for s in signature], pa.binary())], ["doc_id", "key", "signature"])
-            at += len(keys)
+def _key(distinct: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(distinct.tobytes())
+
+
+def _signed(prefix: int):
+    """Per document a key of its set of shingles, and a hash of its prefix in each tree, of four bytes.
+
+    Prefixes that differ but have one hash only add a pair to verify."""
+    factors = _FACTORS.reshape(TREES, DEPTH, 2)[:, :prefix]
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for hashes, offsets in shingles(batch["text"]):
+                low = hashes.astype(np.uint32)
+                prefixes = np.zeros((offsets.size - 1, TREES), np.uint64)
+                for tree, values in enumerate(factors):
+                    for i, (a, b) in enumerate(values):
+                        prefixes[:, tree] = mix(prefixes[:, tree], i) + np.minimum.reduceat(low * a + b, offsets[:-1])
+                prefixes = (mix(prefixes, prefix) >> np.uint64(32)).astype(np.uint32)
+                keys = [_key(np.unique(hashes[a:b])) for a, b in zip(offsets[:-1], offsets[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(at, len(keys)), pa.array(keys, pa.binary()), pa.array([p.tobytes() for p in prefixes], pa.binary())], ["doc_id", "key", "prefixes"])
+                at += len(keys)
+
+    return sign
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        at = 0
         for hashes, offsets in shingles(batch["text"]):
-            sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(sets)), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-            at += len(sets)
+            sets = [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(map(_key, sets), pa.binary()), pa.array([x.nbytes for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], ["key", "bytes", "shingles"])
 
 
-def _neighbours(prefix: int):
-    """Pairs of texts near each other in a tree's order that share the prefix.
+_SHARING = pa.schema([("key", pa.binary()), ("text_id", pa.int64()), ("other_key", pa.binary()), ("other_id", pa.int64()), ("crowd", pa.binary()), ("prefixes", pa.binary())])
 
-    Where more texts share it than are compared with each other, each of them is also
-    returned as ``a``, with the prefix as ``crowd``."""
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, window, seen = None, [], 0
-        for batch in batches:
-            rows = []
-            for tree, branch, text in zip(batch["tree"].to_pylist(), batch["branch"].to_pylist(), batch["text_id"].to_pylist()):
-                here = bytes([tree]) + branch[: 4 * prefix]
-                if here != before:
-                    before, window, seen = here, [], 0
-                rows += [(min(other, text), max(other, text), None) for other in window[-NEIGHBOURS:]]
-                window = [*window[-NEIGHBOURS - 1 :], text]
-                seen += 1
-                if seen >= NEIGHBOURS + 2:
-                    rows += [(member, None, here) for member in (window if seen == NEIGHBOURS + 2 else [text])]
-            columns = zip(*rows) if rows else [[], [], []]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["a", "b", "crowd"])
-
-    return pairs
+def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of a few texts that share a prefix, or else each text with the ``crowd`` it is in.
+
+    The rows are sorted by tree and prefix; ``prefixes`` has those of the trees up to this
+    one.  Pairs that share a prefix in an earlier tree are left out here."""
+
+    def pairs(texts: list[tuple[bytes, int, bytes]]) -> list[tuple]:
+        return [(*a[:2], *b[:2], None, None) for a, b in combinations(texts, 2) if all(a[2][i : i + 4] != b[2][i : i + 4] for i in range(0, len(a[2]) - 4, 4))]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, _SHARING.types)], schema=_SHARING)
+
+    before, held, crowded = None, [], False
+    for batch in batches:
+        rows = []
+        for tree, prefixes, key, text in zip(*(batch[c].to_pylist() for c in ("tree", "prefixes", "key", "text_id"))):
+            here = bytes([tree]) + prefixes[-4:]
+            if here != before:
+                rows += pairs(held)
+                before, held, crowded = here, [], False
+            held.append((key, text, prefixes))
+            if crowded or len(held) > FEW:
+                rows += [(k, i, None, None, here, p) for k, i, p in held]
+                held, crowded = [], True
+        yield batch_of(rows)
+    yield batch_of(pairs(held))
 
 
 def _maybe_in(ids: DataFrame) -> Column:
@@ -169,52 +189,52 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def _compare(threshold: float):
-    """Links between texts and strays of other classes, for one part of a crowd in each row."""
+    """Per text of two parts of a crowd, or of one: its links to the other part, or inside the one, and a text of its class."""
 
-    def links(texts: pa.Array, strays: pa.Array) -> pa.Array:
+    def links(first: pa.Array, second: pa.Array, blocks: pa.Array) -> pa.Array:
         out = []
-        for held, others in zip(texts, strays):
-            members, classes, sets = held.values.flatten()
-            members, classes = members.to_numpy(), classes.to_numpy()
-            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in sets]
+        for one, two, block in zip(first.to_pylist(), second.to_pylist(), blocks):
+            part, keys, ids, prefixes, sets = block.values.flatten()
+            part, keys = part.to_numpy(), keys.to_pylist()
+            # Rows that share their id and text come once.
+            order = sorted({k: i for i, k in enumerate(keys)}.values(), key=lambda i: part[i] != one)
+            ids = ids.to_numpy()[order]
+            earlier = np.array([np.frombuffer(prefixes[i].as_buffer(), np.uint32)[:-1] for i in order])
+            sets = [np.frombuffer(sets[i].as_buffer(), np.uint64) for i in order]
             sizes = np.array([x.size for x in sets])
             known, codes = np.unique(np.concatenate(sets), return_inverse=True)
-            rows = []
-            for stray, stray_class, own in zip(*others.values.flatten()):
-                own = np.frombuffer(own.as_buffer(), np.uint64)
-                at = np.searchsorted(known, own).clip(max=known.size - 1)
-                shared = np.zeros(known.size, np.int64)
-                shared[at[known[at] == own]] = 1
-                both = np.add.reduceat(shared[codes], np.cumsum(sizes) - sizes)
-                linked = (both / (sizes + own.size - both) >= threshold) & (classes != stray_class.as_py())
-                rows += [dict(zip("ab", sorted((other, stray.as_py())))) for other in members[linked].tolist()]
-            out.append(rows)
-        return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
-
-    return F.arrow_udf(links, "array<struct<a:long,b:long>>")
-
-
-def _links_between_classes(crowds: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links between texts of one crowd (``crowd``, ``member``) that are in different classes.
-
-    One of each such pair is a stray: a text outside the largest class of its crowd.  The
-    strays are compared with all others a part of the crowd at a time, about a megabyte
-    of shingles, and only links leave the comparison."""
-    members = crowds.join(classes, "member", "left").select("crowd", "member", F.coalesce("class_id", "member").alias("class_id"))
-    sizes = members.groupBy("crowd", "class_id").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("crowd").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    members = materialize(members.join(mixed, "crowd").join(sets.withColumnRenamed("doc_id", "member"), "member"))
-    text, part = F.struct("member", "class_id", "shingles"), F.pmod(F.xxhash64("member"), "parts")
-
-    def in_parts(rows: DataFrame, name: str) -> DataFrame:
-        parts = rows.groupBy("crowd").agg(F.ceil(F.sum(F.octet_length("shingles")) / PART_BYTES).alias("parts"))
-        return rows.join(parts, "crowd").groupBy("crowd", "parts", part.alias("part")).agg(F.collect_list(text).alias(name))
-
-    texts = in_parts(members, "texts")
-    strays = in_parts(members.where("class_id != largest"), "strays").select("crowd", "strays")
-    each = strays.join(texts.select("crowd", "part"), "crowd")
-    links = texts.join(each, ["crowd", "part"]).select(F.explode(_compare(threshold)("texts", "strays")).alias("link"))
-    return materialize(links.select("link.*").distinct())
+            codes = np.split(codes, np.cumsum(sizes)[:-1])
+            inside, left = np.zeros(known.size, np.int64), int((part[order] == one).sum())
+            count, label = np.zeros(len(order), np.int64), np.arange(len(order))
+            for i in range(left):
+                start = i + 1 if one == two else left
+                open_ = start + np.flatnonzero(~(earlier[start:] == earlier[i]).any(axis=1))
+                if not open_.size:
+                    continue
+                inside[codes[i]] = 1
+                both = np.add.reduceat(inside[np.concatenate([codes[j] for j in open_])], np.cumsum(sizes[open_]) - sizes[open_])
+                inside[codes[i]] = 0
+                linked = open_[both / (sizes[open_] + sizes[i] - both) >= threshold]
+                count[i] += linked.size
+                count[linked] += 1
+                if (label[linked] != label[i]).any():
+                    label[np.isin(label, label[[i, *linked]])] = label[i]
+            out.append([{"key": keys[order[i]], "text_id": ids[i], "other_id": ids[label[i]], "n": count[i]} for i in np.flatnonzero(count)])
+        return pa.array(out, pa.list_(pa.struct([("key", pa.binary()), ("text_id", pa.int64()), ("other_id", pa.int64()), ("n", pa.int64())])))
+
+    return F.arrow_udf(links, "array<struct<key:binary,text_id:long,other_id:long,n:long>>")
+
+
+def _links_in_crowds(crowds: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """(``key``, ``text_id``, ``other_id``, ``n``): links of texts to others of their ``crowd``, counted, and a text of the same class.
+
+    A crowd is dealt into parts of about a megabyte of shingles, and each part is compared
+    with itself and each other one.  A text has a row for each comparison that finds links."""
+    parts = crowds.join(sets.select("key", "bytes"), "key").groupBy("crowd").agg(F.ceil(F.sum("bytes") / PART_BYTES).alias("parts"))
+    dealt = crowds.join(parts, "crowd").withColumn("part", F.pmod(F.xxhash64("key"), "parts")).withColumn("with", F.explode(F.expr("sequence(0, parts - 1)")))
+    blocks = dealt.join(sets, "key").groupBy("crowd", F.least("part", "with").alias("first"), F.greatest("part", "with").alias("second")).agg(
+        F.collect_list(F.struct("part", "key", "text_id", "prefixes", "shingles")).alias("texts"))
+    return blocks.select(F.explode(_compare(threshold)("first", "second", "texts")).alias("link")).select("link.*")
 
 
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
@@ -223,26 +243,23 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
     Returns ``doc_id``, ``class_id``: the smallest ``doc_id`` of the class, ``text_id``: the smallest one
     with the same shingles, and ``n_links``: the verified links of its text to different texts.  Two
     texts are linked if the Jaccard similarity of their five-word shingles is at least ``threshold``.
-    In groups of over nine texts that all resemble each other, not all links inside the
-    class are looked for, but all those to texts of other classes, which would join them.
+    A pair at the threshold is found with the probability ``recall``, a more similar one more surely.
 
     Null texts and texts without words are equal to each other.  Rows without a ``doc_id``
     are left out; rows that share one are each compared and return one row each.  An
     empty table gives an empty one."""
     known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    signed = materialize(known.mapInArrow(_signed, "doc_id long, key binary, signature binary"))
-    texts = signed.groupBy("key").agg(F.min("doc_id").alias("text_id"), F.min("signature").alias("signature"))
-    width = 4 * DEPTH
-    branches = texts.select("text_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
-        "text_id", "tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("branch"))
-    prefix = prefix_length(threshold, recall)
+    signed = materialize(known.mapInArrow(_signed(prefix_length(threshold, recall)), "doc_id long, key binary, prefixes binary"))
+    texts = signed.groupBy("key").agg(F.min("doc_id").alias("text_id"), F.min("prefixes").alias("prefixes"))
+    branches = texts.select("key", "text_id", "prefixes", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).withColumn(
+        "prefixes", F.expr("substring(prefixes, 1, 4 * tree + 4)"))
+    last = F.expr("substring(prefixes, 4 * tree + 1, 4)")
     found = materialize(
-        branches.repartition("tree", F.expr(f"substring(branch, 1, {4 * prefix})")).sortWithinPartitions("tree", "branch", "text_id")
-        .mapInArrow(_neighbours(prefix), "a long, b long, crowd binary").where("b IS NULL OR a < b").distinct())
-    candidates = found.where("crowd IS NULL").select("a", "b")
+        branches.repartition("tree", last).sortWithinPartitions("tree", last)
+        .mapInArrow(_sharing, "key binary, text_id long, other_key binary, other_id long, crowd binary, prefixes binary"))
 
-    wanted = materialize(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = materialize(known.where(_maybe_in(wanted)).join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"))
+    wanted = materialize(found.select(F.explode(F.array("text_id", "other_id")).alias("doc_id")).where("doc_id IS NOT NULL").distinct())
+    sets = materialize(known.where(_maybe_in(wanted)).join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "key binary, bytes long, shingles binary"))
 
     @F.arrow_udf("double")
     def jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -253,18 +270,17 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
             out.append(both / (x.size + y.size - both))
         return pa.array(out, pa.float64())
 
-    pairs = candidates.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").join(
-        sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-    links = materialize(pairs.where(jaccard("left", "right") >= threshold).select("a", "b").distinct())
-    classes = materialize(connected(links))
-    crowds = found.where("crowd IS NOT NULL").select("crowd", F.col("a").alias("member"))
-    more = _links_between_classes(crowds, classes, sets.dropDuplicates(["doc_id"]), threshold)
-    if not more.isEmpty():
-        links = links.unionByName(more)
-        classes = connected(classes.select(F.col("member").alias("a"), F.col("class_id").alias("b")).unionByName(more))
-    counts = links.select(F.explode(F.array("a", "b")).alias("member")).groupBy("member").agg(F.count("*").alias("n_links"))
-    linked = texts.select("key", "text_id").join(classes.join(counts, "member"), F.col("text_id") == F.col("member"), "left")
-    return signed.select("doc_id", "key").join(linked, "key").select(
+    pairs = found.where("crowd IS NULL").drop("crowd", "prefixes").join(sets.select("key", F.col("shingles").alias("left")), "key").join(
+        sets.select(F.col("key").alias("other_key"), F.col("shingles").alias("right")), "other_key")
+    linked = pairs.where(jaccard("left", "right") >= threshold).select("key", "text_id", "other_key", "other_id").distinct()
+    ends = F.array(F.struct("key", "text_id", "other_id"), F.struct(F.col("other_key").alias("key"), F.col("other_id").alias("text_id"), F.col("text_id").alias("other_id")))
+    links = materialize(
+        linked.select(F.explode(ends).alias("end")).select("end.*", F.lit(1).cast("long").alias("n"))
+        .unionByName(_links_in_crowds(found.where("crowd IS NOT NULL").select("crowd", "key", "text_id", "prefixes"), sets, threshold)))
+    classes = connected(links.select(F.col("text_id").alias("a"), F.col("other_id").alias("b")))
+    counts = links.groupBy("key").agg(F.sum("n").alias("n_links"))
+    classed = texts.select("key", "text_id").join(classes, F.col("text_id") == F.col("member"), "left").join(counts, "key", "left")
+    return signed.select("doc_id", "key").join(classed, "key").select(
         "doc_id", F.coalesce("class_id", "text_id").alias("class_id"), "text_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
