@@ -22,14 +22,22 @@ from ballotlake.session import materialize
 #: Labelled texts of each class that are learned from, and the longest of them in bytes.
 SAMPLE_ROWS = 3000
 SAMPLE_BYTES = 20_000
-_DICTIONARY_BYTES = 100_000
-_EXCERPT = 1_000
+#: Size of each dictionary.
+DICTIONARY_BYTES = 100_000
+#: Length of the passages that a dictionary is made of, at most.
+_PASSAGE = 1_000
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
-    """Excerpts of as many of the texts as fit."""
-    size = max(_EXCERPT, _DICTIONARY_BYTES // max(1, len(texts)))
-    return b"\n".join(t[:size] for t in texts)[:_DICTIONARY_BYTES]
+def _dictionary(texts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
+    """The passages of the texts that have most in common with the rest of them, or all texts if they fit."""
+    if sum(map(len, texts)) + len(texts) <= size:
+        return b"\n".join(texts)
+    pieces = [t[i : i + _PASSAGE] for t in texts for i in range(0, len(t), _PASSAGE)]
+    try:
+        return zstandard.train_dictionary(size, pieces, k=min(_PASSAGE, size // 8), d=8).as_bytes()
+    except zstandard.ZstdError:  # Too few or too uniform: an equal share of each piece.
+        share = -(-size // len(pieces))
+        return b"".join(p[:share] for p in pieces)[:size]
 
 
 class _Sizes:
@@ -84,11 +92,12 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarr
     return w
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, dictionary_bytes: int = DICTIONARY_BYTES) -> QualityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     At most ``sample_rows`` distinct texts of each class are used, those with the smallest hashes,
-    of at most 20,000 bytes each.  Rows with a null are left out.  Without any rows of
+    of at most 20,000 bytes each.  Half of them make the dictionaries, of ``dictionary_bytes`` each,
+    which are chosen from the whole texts; the others fit the curve.  Rows with a null are left out.  Without any rows of
     one class every text scores near the class that there is; without rows, 0.5.
 
     Labels are joined to hashes; only the texts chosen leave the documents."""
@@ -101,7 +110,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     rows = short.join(F.broadcast(bad.unionByName(good)), ["doc_id", "hash"]).select("quality", "text").distinct().collect()
     chosen = {q: [r for r in rows if r["quality"] == q] for q in (0, 1)}
     samples = {q: sorted((r["text"].encode() for r in rows), key=xxhash.xxh3_64_digest) for q, rows in chosen.items()}
-    good, bad = (_dictionary(samples[q][::2]) for q in (1, 0))
+    good, bad = (_dictionary(samples[q][::2], dictionary_bytes) for q in (1, 0))
     sizes = _Sizes(good, bad)
     rest = {q: samples[q][1::2] or samples[q] for q in (0, 1)}
     x = sizes.features(rest[0] + rest[1])
