@@ -2,7 +2,7 @@
 
 The distinct lines are known by 128-bit hashes.  Those that occur in several
 documents are indexed in shards: each shard has a minimal perfect hash and, by
-its slots, compact arrays of fingerprints, document counts and keeping documents.
+its slots, compact arrays of fingerprints and keeping documents.
 The lines of the documents are dealt to the shards and probe the arrays as they
 stream past, so no lines are joined and a task holds one shard's arrays, however
 often its lines occur.  A shard with a very frequent line is copied, and its
@@ -64,8 +64,7 @@ def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(index.slots(keys))
     return pd.DataFrame({
         "shard": [rows["shard"].iloc[0]], "seed": [seed], "hash": [index.to_bytes()],
-        "fingerprints": [low[order].tobytes()], "counts": [np.minimum(rows["n_docs"].to_numpy()[order], 2**32 - 1).astype("<u4").tobytes()],
-        "owners": [rows["owner"].to_numpy()[order].astype("<i8").tobytes()],
+        "fingerprints": [low[order].tobytes()], "owners": [rows["owner"].to_numpy()[order].astype("<i8").tobytes()],
     })
 
 
@@ -98,7 +97,7 @@ def build_line_index(docs: DataFrame, min_chars: int = MIN_CHARS, copy_rows: int
     limit = max(copy_rows, n_probes // 10_000)
     loads = dealt.groupBy("shard").agg(F.sum("n_docs").alias("n")).where(F.col("n") > limit).collect()
     table = dealt.groupBy("shard").applyInPandas(
-        _build_shard, "shard long, seed long, hash binary, fingerprints binary, counts binary, owners binary")
+        _build_shard, "shard long, seed long, hash binary, fingerprints binary, owners binary")
     return LineIndex(materialize(table), shards, {r["shard"]: -(-r["n"] // limit) for r in loads})
 
 
@@ -159,7 +158,7 @@ def repeated_lines(docs: DataFrame, index: LineIndex, min_chars: int = MIN_CHARS
         copies = F.when(F.col("shard") == shard, n).otherwise(copies)
     arrays = index.table.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), copies.cast("long") - 1)))
     return (
-        arrays.drop("counts").unionByName(probes, allowMissingColumns=True)
+        arrays.unionByName(probes, allowMissingColumns=True)
         .repartition("shard", "copy")
         .sortWithinPartitions("shard", "copy", F.col("hash").isNull())
         .mapInArrow(_probe, "doc_id long, line binary")
