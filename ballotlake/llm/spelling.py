@@ -5,8 +5,8 @@ word that has the letter there.  All words of a block are looked up at once, let
 One set of bits follows the words that agree so far, one those that differ in one letter,
 and one, whose positions are shifted, those that hold one letter more.
 
-One changed letter leaves the first or the last letters of a word as they are, so only
-words that share them are compared."""
+One changed letter leaves the first or the second half of a word as it is, so only words
+that share a half are compared."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ from ballotlake.llm.slices import each_text
 from ballotlake.session import materialize
 
 LETTERS = "A-Za-zÀ-ÿ"
-#: Words that are compared with each other in one block.
+#: Words that are compared with each other in one block, at most; small groups are put together.
 BLOCK_WORDS = 4096
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 300_000
@@ -93,49 +93,45 @@ def _one_letter_apart(short: list[str], others: list[str]) -> tuple[np.ndarray,
     return row[hit], cell[hit] * 64 + bit
 
 
-def near_pairs(one: list[str], two: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All (i, j) with ``one[i]`` and ``two[j]`` one inserted, deleted or replaced letter apart."""
-    sizes = [np.fromiter(map(len, words), np.int64, len(words)) for words in (one, two)]
+def near_pairs(one: list[str], two: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """All (i, j) with ``one[i]`` and ``two[j]`` one inserted, deleted or replaced letter apart, the shorter of them ``length`` letters long."""
+    same, more = [[[i for i, w in enumerate(words) if len(w) == n] for words in (one, two)] for n in (length, length + 1)]
     found = [(np.empty(0, np.int64),) * 2]
-    for length in np.unique(np.concatenate(sizes)):
-        same, more = [[np.flatnonzero(s == n) for s in sizes] for n in (length, length + 1)]
-        for short, long, turned in ((same[0], np.concatenate([same[1], more[1]]), False), (same[1], more[0], True)):
-            if short.size and long.size:
-                words = (two, one) if turned else (one, two)
-                i, j = _one_letter_apart([words[0][k] for k in short], [words[1][k] for k in long])
-                found.append((long[j], short[i]) if turned else (short[i], long[j]))
+    if same[0] and (others := same[1] + more[1]):
+        i, j = _one_letter_apart([one[k] for k in same[0]], [two[k] for k in others])
+        found.append((np.array(same[0])[i], np.array(others)[j]))
+    if same[1] and more[0]:
+        j, i = _one_letter_apart([two[k] for k in same[1]], [one[k] for k in more[0]])
+        found.append((np.array(more[0])[i], np.array(same[1])[j]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _nearest(kept: int):
+def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per word of a block with near words there: their number, and the one of the largest ``n``."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            if block.num_rows < 2:
-                continue
-            words, n, part = block["word"].to_pylist(), block["n"].to_numpy(), block["part"].to_numpy()
-            first, second = block["first"][0].as_py(), block["second"][0].as_py()
-            left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
-            i, j = near_pairs([words[k] for k in left], [words[k] for k in right])
-            i, j = left[i], right[j]
-            if first != second:
-                i, j = np.concatenate([i, j]), np.concatenate([j, i])
-            if block["group"][0].as_py()[0] == ">":  # words with equal beginnings meet by those
-                starts = np.array([w[:kept] for w in words])
-                i, j = i[starts[i] != starts[j]], j[starts[i] != starts[j]]
-            if not i.size:
-                continue
-            order = sorted(range(len(words)), key=lambda k: (-n[k], words[k]))
-            rank = np.argsort(order)
-            by_word = np.lexsort((rank[j], i))
-            i, j = i[by_word], j[by_word]
-            word, at, count = np.unique(i, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([words[k] for k in word]), pa.array(count.astype(np.int64)), pa.array(-n[j[at]]), pa.array([words[k] for k in j[at]])],
-                ["word", "n_near", "minus_n", "near"])
-
-    return compare
+    for block in blocks(batches):
+        if block.num_rows < 2:
+            continue
+        words, part = block["word"].to_pylist(), block["part"].to_numpy()
+        first, second, length = (block[c][0].as_py() for c in ("first", "second", "length"))
+        left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
+        i, j = near_pairs([words[k] for k in left], [words[k] for k in right], length)
+        i, j = left[i], right[j]
+        if first != second:
+            i, j = np.concatenate([i, j]), np.concatenate([j, i])
+        half = block["half"].combine_chunks().dictionary_encode()
+        code, ends = half.indices.to_numpy(), np.array([h[0] == ">" for h in half.dictionary.to_pylist()])
+        # Words with an equal first half meet by that one alone.
+        meet = [x for x, (a, b) in enumerate(zip(i, j)) if code[a] == code[b] and not (ends[code[a]] and words[a][: length // 2] == words[b][: length // 2])]
+        if not meet:
+            continue
+        i, j, n = i[meet], j[meet], block["n"].to_numpy()
+        rank = np.argsort(sorted(range(len(words)), key=lambda k: (-n[k], words[k])))
+        by_word = np.lexsort((rank[j], i))
+        i, j = i[by_word], j[by_word]
+        word, at, count = np.unique(i, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([words[k] for k in word]), pa.array(count.astype(np.int64)), pa.array(-n[j[at]]), pa.array([words[k] for k in j[at]])],
+            ["word", "n_near", "minus_n", "near"])
 
 
 def near_words(words: DataFrame, min_length: int = 7) -> DataFrame:
@@ -143,10 +139,14 @@ def near_words(words: DataFrame, min_length: int = 7) -> DataFrame:
 
     Of equally frequent near words the first in code-point order counts.  No word of ``words`` is
     shorter than ``min_length``, and none is there twice."""
-    kept = min_length // 2
-    ends = F.array(F.concat(F.lit("<"), F.left("word", F.lit(kept))), F.concat(F.lit(">"), F.right("word", F.lit(kept))))
-    found = dealt(words.select("word", "n", F.explode(ends).alias("group")), "word", BLOCK_WORDS).mapInArrow(
-        _nearest(kept), "word string, n_near long, minus_n long, near string")
+    size = F.char_length("word")
+    half = F.expr("length div 2")
+    halves = F.array(F.concat(F.lit("<"), F.left("word", half)), F.concat(F.lit(">"), F.right("word", half)))
+    rows = words.select("word", "n", F.explode(F.array(size, size - 1)).alias("length")).where(F.col("length") >= min_length).select(
+        "word", "n", "length", F.explode(halves).alias("half"))
+    together = max(1, words.count() // BLOCK_WORDS)
+    grouped = rows.withColumn("group", F.col("length") * together + F.pmod(F.xxhash64("half"), F.lit(together)))
+    found = dealt(grouped, "word", BLOCK_WORDS).mapInArrow(_nearest, "word string, n_near long, minus_n long, near string")
     best = found.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct("minus_n", "near")).alias("best"))
     return best.select("word", "n_near", F.col("best.near").alias("form"), (-F.col("best.minus_n")).alias("form_n"))
 

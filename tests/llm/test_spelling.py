@@ -48,8 +48,8 @@ def test_pairs_one_letter_apart():
     pick = random.Random(3)
     one, two = word_list(pick, 150), word_list(pick, 200)
     for a, b in ((one, two), (one, one), (two, one[:1]), (one, [])):
-        i, j = near_pairs(a, b)
-        assert sorted(zip(i.tolist(), j.tolist())) == [(i, j) for i, x in enumerate(a) for j, y in enumerate(b) if one_apart(x, y)]
+        found = [pair for length in range(7, 10) for pair in zip(*(x.tolist() for x in near_pairs(a, b, length)))]
+        assert sorted(found) == [(i, j) for i, x in enumerate(a) for j, y in enumerate(b) if one_apart(x, y)]
 
 
 def test_random_texts(spark, monkeypatch):
