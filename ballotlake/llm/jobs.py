@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ballotlake.llm.decontamination import contamination
 from ballotlake.llm.fingerprints import compare_with_edits
+from ballotlake.llm.lattice import near_copies
 from ballotlake.llm.line_dedup import drop_repeated_lines
 from ballotlake.llm.near_duplicates import similar_documents
 from ballotlake.llm.packing import pack_documents
@@ -82,3 +83,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def embedding_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding: its links to near copies of the same label, the smallest id they lead to, and whether it is that one."""
+    found = near_copies(spark.read.parquet(f"{root}/embeddings.parquet"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
