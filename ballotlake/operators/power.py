@@ -7,11 +7,13 @@ shuffle join otherwise, so no size is assumed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
 from ..functions.daos import only_dao, with_zero_row
+from ..functions.running import running
+from ..functions.time import utc_month
+from ..session import materialize
 from .voters import voter_power
 
 
@@ -149,6 +151,41 @@ def voter_value_summary(values: DataFrame, prices: DataFrame, min_balance: float
     return out.unionByName(idle)
 
 
+def voting_value_history(votes: DataFrame, prices: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """Per DAO and month of its votes: their number, those with a price, and the voting power valued at the price when each vote was cast.
+
+    That is the price of the DAO's latest tick up to the vote, however old; of several ticks at one instant the highest.
+    Redelivered votes count once.  Votes and ticks of one instant are added up before their order matters, and the price is carried from day to
+    day (``running``), so no task holds all votes of a DAO."""
+    cast = only_dao(votes, dao_id).distinct().groupBy("dao_id", F.col("created_at").alias("at")).agg(F.count("*").alias("votes"), F.sum("vp").alias("vp"))
+    ticks = only_dao(prices, dao_id).select("dao_id", F.col("created_at").alias("at"), F.col("price").cast("double").alias("tick"))
+    instants = materialize(
+        cast.unionByName(ticks, allowMissingColumns=True).groupBy("dao_id", "at")
+        .agg(F.sum("votes").alias("votes"), F.sum("vp").alias("vp"), F.max("tick").alias("tick")))
+    priced = running(instants, "dao_id", "at", "tick", "price").where("votes IS NOT NULL")
+    return priced.groupBy("dao_id", utc_month("at").alias("month_start")).agg(
+        F.sum("votes").alias("votes"), F.coalesce(F.sum(F.when(F.col("price").isNotNull(), F.col("votes"))), F.lit(0)).alias("priced_votes"),
+        F.coalesce(F.sum(F.col("vp") * F.col("price")), F.lit(0.0)).alias("value"))
+
+
+def strategy_power(votes: DataFrame, daos: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """Per DAO and voting strategy, by its position from 1: the voting power it supplies, its share, its voters, and those who depend on it.
+
+    ``sole_voters`` never have power from another strategy of the DAO.  Redelivered votes count once, and a null part of a
+    vote's power is 0.  ``name`` comes from the DAO's latest event.  A voter's positions meet first, so that only a
+    few numbers for each voter reach the DAO's own rows."""
+    parts = only_dao(votes, dao_id).distinct().select("dao_id", "voter", F.posexplode("vp_by_strategy").alias("at", "part"))
+    by_voter = parts.groupBy("dao_id", "voter", "at").agg(F.sum(F.coalesce("part", F.lit(0.0))).alias("power"), F.max(F.coalesce(F.col("part") > 0, F.lit(False))).alias("used"))
+    used = F.count_if("used").over(Window.partitionBy("dao_id", "voter"))
+    strategies = by_voter.withColumn("strategies", used).groupBy("dao_id", "at").agg(
+        F.sum("power").alias("power"), F.count_if("used").alias("voters"), F.count_if(F.col("used") & (F.col("strategies") == 1)).alias("sole_voters"))
+    latest = only_dao(daos, dao_id).groupBy("dao_id").agg(F.max(F.struct("event_time", "strategies"))["strategies"].alias("strategies"))
+    names = latest.select("dao_id", F.posexplode(F.from_json("strategies", "array<struct<name:string>>")).alias("at", "strategy"))
+    share = F.try_divide("power", F.sum("power").over(Window.partitionBy("dao_id")))
+    return strategies.withColumn("share", share).join(names, ["dao_id", "at"], "left").select(
+        "dao_id", (F.col("at") + 1).alias("position"), F.col("strategy.name").alias("name"), "power", "share", "voters", "sole_voters")
+
+
 # Equivalent SQL (DuckDB): all-time values, min_balance 1.
 
 LATEST_TOKEN_PRICE_SQL = """
@@ -192,3 +229,26 @@ SELECT v.dao_id, max(lp.price) AS price, count(*) AS voters_total, count(*) FILT
        (SELECT count(*) FROM assigned a WHERE a.dao_id = v.dao_id AND a.bin IS NULL) AS voters_overflow
 FROM vals v JOIN lp USING (dao_id) GROUP BY v.dao_id
 """
+
+VOTING_VALUE_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM votes_raw),
+t AS (SELECT dao_id, created_at, max(CAST(price AS DOUBLE)) AS price FROM token_price GROUP BY ALL)
+SELECT v.dao_id, CAST(date_trunc('month', v.created_at AT TIME ZONE 'UTC') AS DATE) AS month_start, count(*) AS votes,
+       count(t.price) AS priced_votes, coalesce(sum(v.vp * t.price), 0.0) AS value
+FROM v ASOF LEFT JOIN t ON v.dao_id = t.dao_id AND v.created_at >= t.created_at
+GROUP BY ALL
+"""
+
+STRATEGY_POWER_SQL = """
+WITH parts AS (
+  SELECT dao_id, voter, unnest(vp_by_strategy) AS part, unnest(range(1, len(vp_by_strategy) + 1)) AS position
+  FROM (SELECT DISTINCT * FROM votes_raw)),
+used AS (SELECT dao_id, voter, position, sum(coalesce(part, 0)) AS power, coalesce(max(part), 0) > 0 AS used FROM parts GROUP BY ALL),
+many AS (SELECT *, count_if(used) OVER (PARTITION BY dao_id, voter) AS strategies FROM used),
+latest AS (SELECT dao_id, max({'t': event_time, 's': strategies}).s AS strategies FROM daos_raw GROUP BY dao_id),
+sums AS (SELECT dao_id, position, sum(power) AS power, count_if(used) AS voters, count_if(used AND strategies = 1) AS sole_voters
+  FROM many GROUP BY ALL)
+SELECT dao_id, CAST(position AS INT) AS position, json_extract_string(strategies, '$[' || (position - 1) || '].name') AS name, power,
+       power / nullif(sum(power) OVER (PARTITION BY dao_id), 0) AS share, CAST(voters AS BIGINT) AS voters, CAST(sole_voters AS BIGINT) AS sole_voters
+FROM sums LEFT JOIN latest USING (dao_id)
+"""

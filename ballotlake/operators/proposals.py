@@ -79,6 +79,13 @@ def proposal_outcomes(proposals: DataFrame, dao_id: str | None = None) -> DataFr
 VERSION_ORDER = ("event_time", "votes", "scores_total", "state", "spam")
 
 
+def winning_event(proposals: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each proposal's current event, that of ``proposal_current_state``.  If several events tie, the greatest values count."""
+    fields = F.struct(*columns)
+    latest = F.max(F.struct(*VERSION_ORDER, fields.alias("fields")))
+    return proposals.groupBy("dao_id", "proposal_id").agg(latest.alias("w")).select("dao_id", "proposal_id", *(F.col(f"w.fields.{c}").alias(c) for c in columns))
+
+
 def proposal_current_state(proposals: DataFrame, dao_id: str | None = None) -> DataFrame:
     """Fold the change log into one current row per (dao_id, proposal_id).
 

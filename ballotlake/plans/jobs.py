@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.series import fill_gaps as fill
 from ..functions.time import utc_day
-from ..operators import ecosystem, leaderboard, popularity, power, proposals, rollups, voters
+from ..operators import ecosystem, leaderboard, popularity, power, proposals, rollups, tallies, voters
 from ..session import job_folder, use_utc
 from ..sources import tables as _tables
 from ..sources.messages import quarantine
@@ -323,6 +323,24 @@ def popularity_refresh(spark, root, as_of=STANDARD_AS_OF, days=90, out=None):
     return spark.read.schema("subject string, key string, value string").json(path)
 
 
+# --- recounts and voter records ---------------------------------------------
+
+def vote_tally_check(spark, root, dao_id=None):
+    return tallies.vote_tally_check(_t(spark, root, "votes_raw"), _t(spark, root, "proposals_raw"), dao_id)
+
+
+def voter_scorecard(spark, root, dao_id=None):
+    return tallies.voter_scorecard(_t(spark, root, "votes_raw"), _t(spark, root, "proposals_raw"), dao_id)
+
+
+def voting_value_history(spark, root, dao_id=None):
+    return power.voting_value_history(_t(spark, root, "votes_raw"), _t(spark, root, "token_price"), dao_id)
+
+
+def strategy_power(spark, root, dao_id=None):
+    return power.strategy_power(_t(spark, root, "votes_raw"), _t(spark, root, "daos_raw"), dao_id)
+
+
 # --- leaderboard -----------------------------------------------------------
 
 def whitelisted_daos(spark, root, feature="TOP"):
