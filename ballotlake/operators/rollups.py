@@ -113,7 +113,7 @@ ROLLUP_SORT_KEYS = {"dao_month_voters": "dao_id", "dao_voter_start": "dao_id", "
 def write_states(states: dict[str, DataFrame], rollup_root: str, batch_id: str) -> None:
     """Write one batch's states as ``<rollup>/batch_id=<n>``.
 
-    A batch already committed is not written again, so a replayed batch leaves
+    A batch that runs again replaces its own states, which leaves
     the merged result unchanged.  Rows are sorted by their leading key within
     each file so row-group statistics let readers skip data.  The four tables
     are written as concurrent jobs."""

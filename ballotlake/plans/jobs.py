@@ -18,7 +18,7 @@ from ..functions.time import utc_day
 from ..operators import ecosystem, leaderboard, popularity, power, proposals, rollups, tallies, voters
 from ..session import job_folder, use_utc
 from ..sources import tables as _tables
-from ..sources.messages import quarantine
+from ..sources.messages import examine, rejected
 from ..sources.tables import read_table, table_path, upgrade_event_log, with_day
 from ..streaming.ingest import FILES_PER_BATCH, ingest_counts, read_log, run_ingest
 from ..streaming.rollups import run_rollup_maintenance
@@ -412,10 +412,11 @@ def ingest_all_messages(spark, root, out=None):
                                                        "quarantine"], out))
 
 
-def message_quarantine(spark, root):
-    """The known-subject messages the decoders reject, with the reason."""
-
-    return quarantine(_t(spark, root, "bus_messages"))
+def message_quarantine(spark, root, out=None):
+    """Write the known-subject messages that can't be decoded, with the reason; return them read back."""
+    path = out or job_folder(spark, "quarantine")
+    rejected(examine(_t(spark, root, "bus_messages"))).write.parquet(path)
+    return spark.read.schema(schemas.QUARANTINE).parquet(path)
 
 
 def maintain_vote_rollups(spark, root, out=None, max_files_per_trigger=FILES_PER_BATCH):

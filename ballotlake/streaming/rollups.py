@@ -3,7 +3,7 @@
 Exact distinct state cannot be kept by a streaming aggregation, and a
 watermark would drop the late votes that must still count.  So every
 micro-batch writes the partial states of its own votes as batch ``<n>`` of each
-rollup (a replay of a committed batch writes nothing) and readers merge all
+rollup (a batch that runs again replaces its own) and readers merge all
 batches with set union, ``min`` and sketch union.  A late vote simply lands in
 a later batch and can move a first-vote time earlier when merged."""
 

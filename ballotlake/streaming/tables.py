@@ -1,100 +1,45 @@
-"""Append-only tables written one batch at a time.
+"""Tables that streams append to, one batch at a time.
 
-A table is a folder of ``batch_id=<name>/attempt=<id>`` directories.  The name
-identifies the batch among all that are ever written to the table: a stream's
-batches carry the id of the stream, so two streams, or a stream started afresh,
-never take each other's batches for their own.  A batch is committed once one of
-its attempts holds a ``_SUCCESS`` marker; a replayed batch that is already
-committed writes nothing, and an interrupted attempt is never read.  Readers take
-exactly one committed attempt per batch.  Together with the stream checkpoint
-this gives exactly-once appends on plain Parquet without ever deleting or
-overwriting a file."""
+A batch is the partition ``batch_id=<name>`` of its table, written with Spark's dynamic partition overwrite.  A batch that
+a restarted stream runs again replaces its own rows and no others, so nothing is lost or
+repeated.  The name carries the id of the stream: two streams, or a stream started afresh, never
+take each other's batches for their own.  Any reader of partitioned Parquet can read the tables."""
 
 from __future__ import annotations
 
 import json
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(
-        s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(prefix)
-    )
-
-
-def committed_attempt(spark: SparkSession, table: str, batch_id: str) -> str | None:
-    """The first committed attempt of a batch, or None."""
-    base = f"{table.rstrip('/')}/batch_id={batch_id}"
-    for name in _children(spark, base, "attempt="):
-        if path_exists(spark, f"{base}/{name}/_SUCCESS"):
-            return f"{base}/{name}"
-    return None
-
-
 def write_batch(df: DataFrame, table: str, batch_id: str, sort_by: str | None = None) -> None:
-    """Write one batch's rows as a new attempt of ``<table>/batch_id=<n>``,
-    unless an attempt of that batch is already committed."""
-    spark = df.sparkSession
-    if committed_attempt(spark, table, batch_id) is not None:
-        return
-    if sort_by:
-        df = df.sortWithinPartitions(sort_by)
-    attempt = f"{table.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(attempt)
+    """Write ``df`` as the partition ``batch_id`` of ``table``, in place of what it held."""
+    order = ["batch_id", *([sort_by] if sort_by else [])]
+    named = df.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions(*order)
+    named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table)
 
 
 def write_batches(writes: list[tuple[DataFrame, str, str | None]], batch_id: str) -> None:
     """``write_batch`` for several (rows, table, sort_by) at once.
 
-    Each table commits on its own, so the writes run as concurrent Spark jobs
-    (small batches overlap their scheduling, large ones share the cluster).
-    Every write is awaited and the first failure is raised, so the batch
-    fails as a whole; a replay then skips the tables already committed."""
+    The writes run as concurrent Spark jobs (small batches overlap their scheduling, large ones share the
+    cluster).  Every write is awaited and the first failure is raised, so the batch fails as a whole and the
+    stream runs it again."""
     with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
         done = [pool.submit(write_batch, rows, table, batch_id, key) for rows, table, key in writes]
     for future in done:
         future.result()
 
 
-def committed_attempts(spark: SparkSession, table: str) -> list[str]:
-    """The first committed attempt of every batch of a table, found with one glob for commit markers (a single listing call, whatever
-    the batch count)."""
-    fs, p = _fs(spark, f"{table.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
-    found = fs.globStatus(p)
-    chosen: dict[str, str] = {}
-    for status in found or []:
-        attempt = status.getPath().getParent()
-        batch = attempt.getParent().getName()
-        path = attempt.toString()
-        if batch not in chosen or path < chosen[batch]:
-            chosen[batch] = path
-    return [chosen[b] for b in sorted(chosen)]
-
-
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All committed rows of a table with its declared columns; empty if none."""
-    attempts = committed_attempts(spark, table)
-    if not attempts:
+    """All rows of a table with its declared columns; none if nothing was ever written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table.rstrip("/")).parquet(*attempts).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
 
 def stream_batch(spark: SparkSession, checkpoint: str, number: int) -> str:

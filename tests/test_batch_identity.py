@@ -19,7 +19,7 @@ from .helpers import DAO_A, votes
 
 def test_two_sources_fill_one_log(spark, data_dir, scratch):
     source = os.path.join(data_dir, "sf0.001", "bus_messages.parquet")
-    rows = M.decode_prices(spark.read.schema(schemas.MESSAGES).parquet(source)).rows.count()
+    rows = M.decode("token_price", spark.read.schema(schemas.MESSAGES).parquet(source)).rows.count()
     for name in ("first", "second"):
         run_ingest(spark, source, f"{scratch}/tables", f"{scratch}/{name}", ["token_price"])
     assert {r["table"]: r["rows"] for r in ingest_counts(spark, f"{scratch}/tables").collect()}["token_price"] == 2 * rows
@@ -28,7 +28,7 @@ def test_two_sources_fill_one_log(spark, data_dir, scratch):
 def test_two_ingest_jobs_share_a_folder(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     jobs.ingest_vote_messages(spark, root, out=scratch)
-    assert jobs.ingest_price_messages(spark, root, out=scratch).count() == M.decode_prices(read_table(spark, root, "bus_messages")).rows.count() > 0
+    assert jobs.ingest_price_messages(spark, root, out=scratch).count() == M.decode("token_price", read_table(spark, root, "bus_messages")).rows.count() > 0
 
 
 def test_a_second_backfill_adds_new_votes(spark, scratch):
@@ -53,6 +53,7 @@ def test_numbers_and_times_that_cannot_be_stored_are_quarantined(spark, scratch)
     bad = [
         ("core.vote.created", [{**vote, "created": 10**16}]), ("core.vote.created", [{**vote, "created": 10**20}]),
         ("core.proposal.created", {**proposal, "votes": 3_000_000_000}), ("core.proposal.created", {**proposal, "quorum": 1e60}),
+        ("core.proposal.created", {**proposal, "scores": [1, 1e60]}),
         ("core.dao.created", {"id": DAO_A, "followers_count": 2**40}),
         ("core.dao.price_updated", [{**tick, "time": "12:30:00"}]), ("core.dao.price_updated", [{**tick, "time": "2026"}]),
     ]
@@ -78,3 +79,18 @@ def test_small_days_are_estimated_exactly(spark):
     rows = votes(spark, [(f"{i:08d}-1111-1111-1111-111111111111", "2026-09-10 00:00:00", "p", f"v{i}-{j}", 1) for i in range(300) for j in range(12)])
     got = daily_active_voters_approx(rows, "2026-09-20 12:00:00").where("active_voters > 0").collect()
     assert len(got) == 300 and {r["active_voters"] for r in got} == {12.0}
+
+
+def test_nulls_in_lists_become_zero_values(spark):
+    value = json.dumps([{"dao_id": DAO_A, "vp_by_strategy": [1, None, 2.5]}])
+    proposal = json.dumps({"dao_id": DAO_A, "scores": [None, 1], "choices": ["a", None]})
+    at = dt.datetime(2026, 1, 1)
+    messages = spark.createDataFrame([("core.vote.created", value, at, 1), ("core.proposal.created", proposal, at, 2)], schemas.MESSAGES)
+    assert M.decode("votes_raw", messages).rows.first()["vp_by_strategy"] == [1, 0, 2.5]
+    row = M.decode("proposals_raw", messages).rows.first()
+    assert row["scores"] == [0, 1] and row["choices"] == ["a", ""]
+
+
+def test_the_quarantine_is_written(spark, data_dir, scratch):
+    written = jobs.message_quarantine(spark, os.path.join(data_dir, "sf0.001"), out=f"{scratch}/quarantine")
+    assert written.count() == spark.read.parquet(f"{scratch}/quarantine").count() > 0
