@@ -148,11 +148,15 @@ def rollup_schemas() -> dict:
 
 
 def read_merged_rollups(spark, rollup_root: str) -> dict[str, DataFrame]:
-    """Read every batch of every rollup under ``rollup_root`` and merge them."""
-    from ..streaming.tables import read_batches
+    """Merge the rollups under ``rollup_root``.
+
+    Batches that only some of the rollups have yet, because they are being written, are left out of all of them, so
+    that reports from several rollups agree."""
+    from ..streaming.tables import batches_of, read_batches
 
     root = rollup_root.rstrip("/")
-    read = {name: read_batches(spark, f"{root}/{name}", schema) for name, schema in rollup_schemas().items()}
+    whole = set.intersection(*(batches_of(spark, f"{root}/{name}") for name in rollup_schemas()))
+    read = {name: read_batches(spark, f"{root}/{name}", schema, whole) for name, schema in rollup_schemas().items()}
     return {
         "dao_month_voters": merge_dao_month_voters(read["dao_month_voters"]),
         "dao_voter_start": merge_dao_voter_start(read["dao_voter_start"]),

@@ -9,18 +9,20 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote, read back."
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.series import fill_gaps as fill
 from ..functions.time import utc_day
-from ..operators import ecosystem, leaderboard, popularity, power, proposals, rollups, tallies, voters
-from ..session import job_folder, use_utc
+from ..operators import ecosystem, leaderboard, popularity, power, proposals, reports, rollups, tallies, voters
+from ..session import job_folder, materialize, use_utc
 from ..sources import tables as _tables
 from ..sources.messages import examine, rejected
-from ..sources.tables import read_table, table_path, upgrade_event_log, with_day
-from ..streaming.ingest import FILES_PER_BATCH, ingest_counts, read_log, run_ingest
+from ..sources.tables import read_table, store_upgraded_log, table_path, with_day
+from ..streaming.ingest import FILES_PER_BATCH, LOG_SCHEMAS, ingest_counts, read_log, run_ingest
 from ..streaming.rollups import run_rollup_maintenance
 
 #: The instant the bundled reports are computed for.
@@ -254,9 +256,7 @@ def upgrade_proposal_log(spark, root, as_of=STANDARD_AS_OF, out=None):
     """Upgrade the legacy proposal events, merge them with the current log and
     write the result as a table; return it read back."""
     path = out or job_folder(spark, "proposals_upgraded")
-    merged = upgrade_event_log(with_day(_t(spark, root, "proposals_legacy")), with_day(_t(spark, root, "proposals_raw")), as_of)
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(merged.schema).parquet(path)
+    return store_upgraded_log(with_day(_t(spark, root, "proposals_legacy")), with_day(_t(spark, root, "proposals_raw")), as_of, path)
 
 
 # --- voting power in money -------------------------------------------------
@@ -341,6 +341,12 @@ def strategy_power(spark, root, dao_id=None):
     return power.strategy_power(_t(spark, root, "votes_raw"), _t(spark, root, "daos_raw"), dao_id)
 
 
+def dao_report(spark, root, dao_id=None, as_of=STANDARD_AS_OF):
+    """All reports on one DAO; on the one with the most voters if none is named."""
+    votes, logged = _t(spark, root, "votes_raw"), _t(spark, root, "proposals_raw")
+    return reports.dao_report(votes, logged, _t(spark, root, "token_price"), dao_id or reports.busiest_dao(votes, logged), as_of)
+
+
 # --- leaderboard -----------------------------------------------------------
 
 def whitelisted_daos(spark, root, feature="TOP"):
@@ -427,6 +433,25 @@ def maintain_vote_rollups(spark, root, out=None, max_files_per_trigger=FILES_PER
     return rollups.rollups_long(merged["dao_month_voters"], merged["dao_voter_start"], merged["voter_start"])
 
 
+def live_voter_reports(spark, root, out=None, max_files_per_trigger=FILES_PER_BATCH):
+    """Bring the stored rollups up to date with the vote stream and answer four voter reports from them, without reading the votes again."""
+    return reports.voter_reports(_stored(spark, _maintain(spark, root, out or job_folder(spark, "rollup_stream"), max_files_per_trigger)))
+
+
+def popularity_from_messages(spark, root, as_of=STANDARD_AS_OF, days=90, out=None, max_files_per_trigger=FILES_PER_BATCH):
+    """Ingest the message log, score every DAO found in it and publish the scores; return them.
+
+    Everything is kept under ``out``.  A run that was interrupted, or one after more messages have come in, goes on
+    where the last one stopped, and publishes the scores anew."""
+    use_utc(spark)
+    folder = (out or job_folder(spark, "popularity")).rstrip("/")
+    run_ingest(spark, table_path(root, "bus_messages"), f"{folder}/tables", f"{folder}/checkpoint", list(LOG_SCHEMAS), max_files_per_trigger)
+    daos, proposed, votes = (read_log(spark, f"{folder}/tables", log) for log in ("daos_raw", "proposals_raw", "votes_raw"))
+    scores = materialize(popularity.popularity_index(daos, proposed, votes, _t(spark, root, "index_additive"), as_of, days))
+    popularity.publish_popularity_index(scores, f"{folder}/messages/{uuid.uuid4().hex}")
+    return scores
+
+
 def _maintain(spark, root, folder, max_files_per_trigger=FILES_PER_BATCH):
     """Add the votes that the rollups under ``folder`` don't have yet; returns the rollups' own folder."""
     use_utc(spark)

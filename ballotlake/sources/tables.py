@@ -48,6 +48,13 @@ def upgrade_event_log(old_rows: DataFrame, current: DataFrame, as_of) -> DataFra
     return current.unionByName(upgraded.select(*current.columns))
 
 
+def store_upgraded_log(old_rows: DataFrame, current: DataFrame, as_of, path: str) -> DataFrame:
+    """Write the upgraded log to ``path``, a new folder, and return it read back."""
+    merged = upgrade_event_log(old_rows, current, as_of)
+    merged.write.mode("errorifexists").parquet(path)
+    return merged.sparkSession.read.schema(merged.schema).parquet(path)
+
+
 # Equivalent SQL (DuckDB) of the table-level jobs.
 
 LOAD_VOTE_LOG_SQL = """

@@ -34,12 +34,20 @@ def write_batches(writes: list[tuple[DataFrame, str, str | None]], batch_id: str
         future.result()
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All rows of a table with its declared columns; none if nothing was ever written."""
+def batches_of(spark: SparkSession, table: str) -> set[str]:
+    """The names of a table's batches; none if nothing was ever written."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+    return {name.removeprefix("batch_id=") for name in names if name.startswith("batch_id=")}
+
+
+def read_batches(spark: SparkSession, table: str, schema: StructType, batches: set[str] | None = None) -> DataFrame:
+    """The rows of a table, or of some of its batches, with its declared columns; none if nothing was ever written."""
+    if not batches_of(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
+    rows = spark.read.schema(schema).parquet(table)
+    return (rows if batches is None else rows.where(F.col("batch_id").isin(*batches))).select(*schema.fieldNames())
 
 
 def stream_batch(spark: SparkSession, checkpoint: str, number: int) -> str:
