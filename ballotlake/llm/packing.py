@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from ballotlake.llm.slices import give_back_memory
 from ballotlake.llm.tokens import encoder
 from ballotlake.session import materialize
 
@@ -105,6 +106,7 @@ def _cut(tokenizer: str, capacity: int, keep_ids: bool) -> Callable[[Iterator[pa
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), [*[pa.int64()] * 7, pa.binary()])],
                     ["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank", "ids"])
+        give_back_memory()
 
     return cut
 

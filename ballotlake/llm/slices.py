@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,15 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         at = to
 
 
+def give_back_memory() -> None:
+    """Return what a finished task no longer uses to the system: its worker process lives on beside those of later stages."""
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL(None).malloc_trim(0)
+    except (AttributeError, OSError):
+        pass  # only the GNU C library can
+
+
 def each_text(texts: pa.Array) -> Iterator[str | None]:
     for at, length in slices(texts):
         yield from texts.slice(at, length).to_pylist()

@@ -29,7 +29,10 @@ _PIECE = re.compile(
     rf" ?[{_LETTERS}]+(?=[{_SPACE}!-/:-@\[-`{{-~]|\Z)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 _SPACES = " [\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
-_WORD = re.compile(rf"([{_LETTERS}]+)([!-/:-@\[-`{{-~].*)", re.DOTALL)
+#: A run of letters, and what follows it.
+_WORD = re.compile(rf"([{_LETTERS}]+)((?:[!-/:-@\[-`{{-~].*)?)", re.DOTALL)
+#: Words that are encoded together: the library keeps much about each one.
+_TOGETHER = 4000
 
 
 def default_tokenizer() -> str:
@@ -43,23 +46,17 @@ class _Memory(dict):
     Once full it keeps what it has, mostly frequent strings, and starts afresh
     after four times as many misses: then the corpus has changed."""
 
-    def __init__(self, encode, limit: int):
+    def __init__(self, limit: int):
         super().__init__()
-        self._encode, self._limit, self._missed = encode, limit, 0
+        self._limit, self._missed = limit, 0
 
-    def __missing__(self, piece: str) -> bytes:
-        return self.keep(piece, self._encode(piece))
-
-    def keep(self, piece: str, found: bytes) -> bytes:
-        if len(piece) <= 40:
-            if len(self) < self._limit:
-                self[piece] = found
-            else:
-                self._missed += 1
-                if self._missed > 4 * self._limit:
-                    self.clear()
-                    self._missed = 0
-        return found
+    def keep(self, pieces: list[str], found: list[bytes]) -> None:
+        free = max(0, self._limit - len(self))
+        self.update((p, ids) for p, ids in zip(pieces[:free], found) if len(p) <= 40)
+        self._missed += len(pieces[free:])
+        if self._missed > 4 * self._limit:
+            self.clear()
+            self._missed = 0
 
 
 class Encoder:
@@ -68,36 +65,55 @@ class Encoder:
     At most ``limit`` words are remembered, in about 200 bytes each."""
 
     def __init__(self, path: str, limit: int = 250_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
         self._tokenizer = tokenizer
-
-        def ids(piece: str) -> bytes:
-            return b"".join([i.to_bytes(4, "little") for i in tokenizer.encode(piece, add_special_tokens=False).ids])
-
-        self._pieces = _Memory(ids, limit // 8)
+        self._after_space = np.zeros(tokenizer.get_vocab_size(), bool)
+        self._after_space[[i for token, i in tokenizer.get_vocab().items() if token[0] == "Ġ"]] = True
+        self._pieces = _Memory(limit // 8)
         #: What follows a space, up to the next one.
-        self._words = _Memory(self._word, limit)
-
-    def _word(self, word: str) -> bytes:
-        if parts := _WORD.fullmatch(word):
-            return self._words[parts[1]] + self._split(parts[2])
-        return self._split(" " + word)
-
-    def _letters(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of words of letters alone, encoded in one go: it is faster, and each is one word of the vocabulary's splitter."""
-        found = self._tokenizer.encode("".join([f" {w}" for w in words]), add_special_tokens=False)
-        ends = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(words)), "right").tolist()
-        ids, start, new = np.array(found.ids, dtype="<u4"), 0, {}
-        for word, end in zip(words, ends):
-            new[word] = self._words.keep(word, ids[start:end].tobytes())
-            start = end
-        return new
+        self._words = _Memory(limit)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _letters(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters alone, encoded in one go: it is faster, and each is one word of the vocabulary's
+        splitter, whose first token alone begins with the space."""
+        ids = self._ids("".join([f" {w}" for w in words]))
+        edges, ids = [*(4 * np.flatnonzero(self._after_space[ids])).tolist(), 4 * ids.size], ids.tobytes()
+        return [ids[start:end] for start, end in zip(edges, edges[1:])]
+
+    def _after_spaces(self, words: list[str]) -> list[bytes]:
+        """The ids of words that follow a space each."""
+        found = list(map(self._words.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        parts = [_WORD.fullmatch(words[i]) for i in missing]
+        letters = list(dict.fromkeys([p[1] for p in parts if p and p[1] not in self._words]))
+        new: dict[str, bytes] = {}
+        for at in range(0, len(letters), _TOGETHER):
+            new.update(zip(letters[at : at + _TOGETHER], self._letters(letters[at : at + _TOGETHER])))
+        for i, part in zip(missing, parts):
+            if part:
+                ids = new.get(part[1]) or self._words[part[1]]
+                found[i] = ids + self._split(part[2]) if part[2] else ids
+            else:
+                found[i] = self._split(" " + words[i])
+        self._words.keep([words[i] for i in missing], [found[i] for i in missing])
+        return found
 
     def _split(self, text: str) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text)))
+        out = []
+        for piece in _PIECE.findall(text):
+            ids = self._pieces.get(piece)
+            if ids is None:
+                ids = self._ids(piece).tobytes()
+                self._pieces.keep([piece], [ids])
+            out.append(ids)
+        return b"".join(out)
 
     def documents(self, texts: pa.Array, end: int = END_OF_DOCUMENT) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of the texts (null: empty), each followed by the end id, in the order of the texts.
@@ -114,23 +130,16 @@ class Encoder:
         starts = starts - starts[0]
         words = split.flatten().dictionary_encode()
         codes = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        distinct = words.dictionary.to_pylist()
-        unknown = [w for w in distinct if w not in self._words and w.isascii() and w.isalpha()]
-        new = {}
-        for at in range(0, len(unknown), 4000):  # the library keeps much about each word it encodes
-            new |= self._letters(unknown[at : at + 4000])
-        known = [new[w] if w in new else self._words[w] for w in distinct]
+        known = self._after_spaces(words.dictionary.to_pylist())
         firsts = pc.if_else(odd, texts, split.flatten().take(pa.array(starts[:-1]))).to_pylist()
         codes[starts[:-1]] = len(known) + np.arange(len(firsts))
         codes = np.insert(codes, starts[1:], len(known) + len(firsts))
         known += [*map(self._split, firsts), end.to_bytes(4, "little")]
 
-        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        begins = np.cumsum(lengths) - lengths
-        each = lengths[codes]
-        ends = np.cumsum(each)
-        ids = np.frombuffer(b"".join(known), "<u4")[np.repeat(begins[codes] - ends + each, each) + np.arange(ends[-1])]
-        return ids, np.concatenate([[0], ends[starts[1:] + np.arange(len(firsts))]])
+        gathered = pa.array(known, pa.binary()).take(pa.array(codes))
+        ends = np.frombuffer(gathered.buffers()[1], np.int32, len(codes) + 1)[1:] // 4
+        ids = np.frombuffer(gathered.buffers()[2], "<u4", ends[-1])
+        return ids, np.concatenate([[0], ends[starts[1:] + np.arange(len(firsts))]]).astype(np.int64)
 
 
 @functools.lru_cache(maxsize=2)
