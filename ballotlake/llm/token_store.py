@@ -7,7 +7,6 @@ of their keys.  Documents are stored in ascending order of ``doc_id``."""
 
 from __future__ import annotations
 
-import functools
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlake.llm.perfect_hash import PerfectHash, mix
+from ballotlake.llm.slices import give_back_memory
 from ballotlake.llm.tokens import encoder
 
 SHARD_TOKENS = 2_000_000
@@ -68,6 +68,7 @@ def _write_shards(tokenizer: str, shard_tokens: int) -> Callable[[Iterator[pa.Re
                     held += int(end - begin)
         if held:
             yield _shard_row(part, start, keys, documents)
+        give_back_memory()
 
     return write
 
@@ -149,7 +150,7 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: Sequence[int] | No
         base += n_tokens
     shards = store.join(F.broadcast(spark.createDataFrame(bases, "part long, base long")), "part")
     if doc_ids is not None:
-        held = [F.lit(k).between(F.col("first_key"), F.col("last_key")) for k in doc_ids]
-        shards = shards.where(functools.reduce(lambda a, b: a | b, held, F.lit(False)))
+        wanted = F.split(F.lit(",".join(map(str, doc_ids))), ",").try_cast("array<long>")
+        shards = shards.where(F.exists(wanted, lambda k: k.between(F.col("first_key"), F.col("last_key"))))
     return shards.select("base", *_COLUMNS).mapInArrow(
         lambda batches: _documents(batches, doc_ids, with_ids), "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")

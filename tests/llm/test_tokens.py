@@ -148,3 +148,11 @@ def test_token_store_job(spark, data_dir, tokenizer):
         assert got[key] == (at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         at += len(ids)
     assert len(got) == len(docs)
+
+
+def test_thousands_of_documents_are_looked_up(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(0, 8000, 2)], "doc_id long, text string")
+    write_token_store(docs, f"{scratch}/store", default_tokenizer())
+    wanted = range(1000, 4000)
+    assert sorted(r["doc_id"] for r in read_token_store(spark, f"{scratch}/store", doc_ids=wanted).collect()) == list(range(1000, 4000, 2))
+    assert read_token_store(spark, f"{scratch}/store", doc_ids=[]).isEmpty()
