@@ -153,10 +153,9 @@ def repeated_lines(docs: DataFrame, index: LineIndex, min_chars: int = MIN_CHARS
     """(doc_id, line): hashes of the lines that a document loses, as another document keeps them."""
     probes = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
         _probes(min_chars, index.shards, index.copies), "shard long, copy long, line binary, docs binary")
-    copies = F.lit(1)
-    for shard, n in index.copies.items():
-        copies = F.when(F.col("shard") == shard, n).otherwise(copies)
-    arrays = index.table.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), copies.cast("long") - 1)))
+    busy = docs.sparkSession.createDataFrame(list(index.copies.items()), "shard long, copies long")  # 10,000 rows at most
+    last = F.coalesce("copies", F.lit(1)) - 1
+    arrays = index.table.join(F.broadcast(busy), "shard", "left").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long")))).drop("copies")
     return (
         arrays.unionByName(probes, allowMissingColumns=True)
         .repartition("shard", "copy")

@@ -3,7 +3,7 @@ import os
 import random
 
 from ballotlake.llm import jobs
-from ballotlake.llm.line_dedup import build_line_index, drop_repeated_lines, repeated_lines
+from ballotlake.llm.line_dedup import LineIndex, build_line_index, drop_repeated_lines, repeated_lines
 
 WHITE = " \t\n\v\f\r"
 SCHEMA = "doc_id long, text string"
@@ -55,6 +55,13 @@ def test_a_frequent_line_is_spread_over_copies(spark):
     assert sorted(r["doc_id"] for r in repeated_lines(df, index).collect()) == list(range(1, 50))
 
 
+def test_thousands_of_busy_shards(spark):
+    df = spark.createDataFrame([(i, "the same everywhere") for i in range(4)], SCHEMA)
+    index = build_line_index(df)
+    busy = LineIndex(index.table, index.shards, dict.fromkeys(range(3000), 2))
+    assert sorted(r["doc_id"] for r in repeated_lines(df, busy).collect()) == [1, 2, 3]
+
+
 def test_other_columns_missing_ids_and_empty_tables(spark):
     rows = [(None, "a line that repeats", 1, "x"), (1, "a line that repeats", 2, "y"), (2, "a line that repeats", 3, None), (2, "a line that repeats", 3, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, n_lines int, holder string")
