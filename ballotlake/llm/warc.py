@@ -11,6 +11,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,12 +20,19 @@ from pyspark.sql import DataFrame
 _DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)(?=[\s/>]|\Z).*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
 _BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|td|th|table|article|section|header|footer|nav|title|blockquote|pre)\b[^>]*>", re.IGNORECASE)
 _TAG = re.compile(r"</?[A-Za-z!][^>]*>")
+_CHUNK = re.compile(rb"([0-9A-Fa-f]{1,15})[^\r\n]*\r\n")
 _CHARSET = re.compile(rb"charset=[\"']?([\w.:-]+)", re.IGNORECASE)
 
 
+def _replaced(tags: re.Pattern, new: str, page: str) -> str:
+    """``page`` with ``new`` for each tag.  None ends after the last ``>``, and looking there would take a scan for each ``<``."""
+    end = page.rfind(">") + 1
+    return tags.sub(new, page[:end]) + page[end:]
+
+
 def page_text(page: str) -> str:
     """The visible text of an HTML page: a line per block, white space collapsed."""
-    text = html.unescape(_TAG.sub("", _BREAKS.sub("\n", _DROPPED.sub(" ", page))))
+    text = html.unescape(_replaced(_TAG, "", _replaced(_BREAKS, "\n", _DROPPED.sub(" ", page))))
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
@@ -39,6 +47,28 @@ def record(kind: str, fields: dict[str, str | None], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
+def payload(headers: dict[str, str], body: bytes) -> bytes:
+    """The body as it was before transfer: chunks joined, then gzip or deflate undone.  What isn't encoded as stated stays as it is."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        parts, at = [], 0
+        while found := _CHUNK.match(body, at):
+            size = int(found[1], 16)
+            parts.append(body[found.end() : found.end() + size])
+            at = found.end() + size + 2
+            if not size:
+                break
+        body = b"".join(parts) if parts else body
+    for coding in reversed(headers.get("content-encoding", "").lower().split(",")):
+        if coding.strip() in ("gzip", "x-gzip", "deflate"):
+            for bits in (47, -15):  # with a header of either kind, or with none
+                try:
+                    body = zlib.decompressobj(bits).decompress(body)
+                    break
+                except zlib.error:
+                    pass
+    return body
+
+
 def _decoded(head: bytes, body: bytes) -> str:
     for found in (_CHARSET.search(head), _CHARSET.search(body[:2048])):
         if found:
@@ -56,7 +86,8 @@ def _derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = block or b""
             head, _, body = block.partition(b"\r\n\r\n")
             headers = [line.partition(":") for line in head.decode("latin-1").split("\r\n")[1:]]
-            plain = page_text(_decoded(head, body)).encode()
+            sent = payload({k.strip().lower(): v.strip() for k, _, v in headers}, body)
+            plain = page_text(_decoded(head, sent)).encode()
             facts = [("source-status", head.split(b"\r\n", 1)[0].decode("latin-1")), *((f"source-{k.strip().lower()}", v.strip()) for k, _, v in headers)]
             facts += [("source-payload-digest", digest(body)), ("text-digest", digest(plain)), ("text-length", str(len(plain)))]
             blocks = {"metadata": ("application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in facts).encode()), "conversion": ("text/plain; charset=utf-8", plain)}
