@@ -225,7 +225,7 @@ def near_copies(vectors: DataFrame, threshold: float = THRESHOLD, recall: float
     most = distinct.groupBy("kind").count().agg(F.max("count")).first()[0] or 0
     plan = search_plan(threshold, recall, 2 ** most.bit_length())
     placed = distinct.mapInArrow(_in_cells(*plan), "group long, vec_id long, home boolean, code binary")
-    joined = dealt(placed, "vec_id", BLOCK_VECTORS).mapInArrow(_joined(threshold), "a long, b long").distinct()
+    joined = materialize(dealt(placed, "vec_id", BLOCK_VECTORS).mapInArrow(_joined(threshold), "a long, b long").distinct())
     groups = connected(joined).select(F.col("member").alias("vec_id"), F.col("class_id").alias("group"))
 
     counted = materialize(dealt(distinct.join(groups, "vec_id"), "key", BLOCK_VECTORS).mapInArrow(_counted(threshold), "key binary, n long, a long, b long"))
