@@ -33,6 +33,8 @@ TREES, DEPTH = 12, 8
 FEW = 8
 #: Shingles of a part of a crowd, in bytes.
 PART_BYTES = 1_000_000
+#: Tasks that the texts of one crowd are dealt to its parts in.
+CROWD_TASKS = 64
 _FACTORS = np.random.default_rng(20).integers(1, 2**32, (TREES * DEPTH, 2), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
 
@@ -231,7 +233,8 @@ def _links_in_crowds(crowds: DataFrame, sets: DataFrame, threshold: float) -> Da
     A crowd is dealt into parts of about a megabyte of shingles, and each part is compared
     with itself and each other one.  A text has a row for each comparison that finds links."""
     parts = crowds.join(sets.select("key", "bytes"), "key").groupBy("crowd").agg(F.ceil(F.sum("bytes") / PART_BYTES).alias("parts"))
-    dealt = crowds.join(parts, "crowd").withColumn("part", F.pmod(F.xxhash64("key"), "parts")).withColumn("with", F.explode(F.expr("sequence(0, parts - 1)")))
+    spread = parts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(CROWD_TASKS - 1))))
+    dealt = crowds.withColumn("salt", F.pmod(F.hash("key"), F.lit(CROWD_TASKS))).join(spread, ["crowd", "salt"]).drop("salt").withColumn("part", F.pmod(F.xxhash64("key"), "parts")).withColumn("with", F.explode(F.expr("sequence(0, parts - 1)")))
     blocks = dealt.join(sets, "key").groupBy("crowd", F.least("part", "with").alias("first"), F.greatest("part", "with").alias("second")).agg(
         F.collect_list(F.struct("part", "key", "text_id", "prefixes", "shingles")).alias("texts"))
     return blocks.select(F.explode(_compare(threshold)("first", "second", "texts")).alias("link")).select("link.*")

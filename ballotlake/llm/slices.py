@@ -20,10 +20,11 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + size, "right")))
         yield at, to - at
         at = to
+    give_back_memory()
 
 
 def give_back_memory() -> None:
-    """Return what a finished task no longer uses to the system: its worker process lives on beside those of later stages."""
+    """Return what is no longer used to the system: a worker process lives on after its task, beside those of later stages."""
     pa.default_memory_pool().release_unused()
     try:
         ctypes.CDLL(None).malloc_trim(0)

@@ -64,7 +64,7 @@ class Encoder:
 
     At most ``limit`` words are remembered, in about 200 bytes each."""
 
-    def __init__(self, path: str, limit: int = 250_000):
+    def __init__(self, path: str, limit: int = 150_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         from tokenizers import Tokenizer
 
