@@ -19,7 +19,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ballotlake.llm.slices import give_back_memory
-from ballotlake.llm.tokens import encoder
+from ballotlake.llm.tokens import Encoder
 from ballotlake.session import materialize
 
 CAPACITY = 1024
@@ -89,7 +89,7 @@ def _cut(tokenizer: str, capacity: int, keep_ids: bool) -> Callable[[Iterator[pa
     """The pieces of each document, numbered within this task by length."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, seen = encoder(tokenizer), TaskContext.get().partitionId(), Counter()
+        encode, task, seen = Encoder(tokenizer), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             doc, doc_ids = 0, batch["doc_id"].to_pylist()
             for ids, offsets in encode.documents(batch["text"]):
@@ -106,6 +106,7 @@ def _cut(tokenizer: str, capacity: int, keep_ids: bool) -> Callable[[Iterator[pa
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), [*[pa.int64()] * 7, pa.binary()])],
                     ["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank", "ids"])
+        del encode
         give_back_memory()
 
     return cut

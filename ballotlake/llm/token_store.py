@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ballotlake.llm.perfect_hash import PerfectHash, mix
 from ballotlake.llm.slices import give_back_memory
-from ballotlake.llm.tokens import encoder
+from ballotlake.llm.tokens import Encoder
 
 SHARD_TOKENS = 2_000_000
 _NO_KEY = -(2**63)
@@ -53,12 +53,12 @@ def _shard_row(part: int, start: int, keys: list[int | None], documents: list[np
 
 def _write_shards(tokenizer: str, shard_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, start, held = TaskContext.get().partitionId(), 0, 0
+        encode, part, start, held = Encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
         keys: list[int | None] = []
         documents: list[np.ndarray] = []
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for ids, offsets in encoder(tokenizer).documents(batch["text"]):
+            for ids, offsets in encode.documents(batch["text"]):
                 for begin, end in zip(offsets[:-1], offsets[1:]):
                     if held and held + end - begin > shard_tokens:
                         yield _shard_row(part, start, keys, documents)
@@ -68,6 +68,7 @@ def _write_shards(tokenizer: str, shard_tokens: int) -> Callable[[Iterator[pa.Re
                     held += int(end - begin)
         if held:
             yield _shard_row(part, start, keys, documents)
+        del encode
         give_back_memory()
 
     return write

@@ -5,11 +5,10 @@ and a word holds no white space except one leading space.  So a text may be cut
 before its single spaces, and between a run of letters and what follows, and
 each piece encoded on its own.  Texts are therefore encoded a few megabytes at a
 time: Arrow finds the distinct words, only those are encoded, and the ids of the
-texts are gathered from theirs.  A worker keeps the ids of words it has seen."""
+texts are gathered from theirs.  An encoder keeps the ids of words it has seen."""
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Iterator
@@ -62,9 +61,11 @@ class _Memory(dict):
 class Encoder:
     """Encodes whole texts.  Strings of special tokens inside a text are ordinary text.
 
+    Each task has its own and lets it go at its end: worker processes live on, and there may be more of them than cores.
+
     At most ``limit`` words are remembered, in about 200 bytes each."""
 
-    def __init__(self, path: str, limit: int = 150_000):
+    def __init__(self, path: str, limit: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         from tokenizers import Tokenizer
 
@@ -140,9 +141,3 @@ class Encoder:
         ends = np.frombuffer(gathered.buffers()[1], np.int32, len(codes) + 1)[1:] // 4
         ids = np.frombuffer(gathered.buffers()[2], "<u4", ends[-1])
         return ids, np.concatenate([[0], ends[starts[1:] + np.arange(len(firsts))]]).astype(np.int64)
-
-
-@functools.lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """The encoder of this worker process, which later tasks find warm."""
-    return Encoder(path)
