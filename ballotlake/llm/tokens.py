@@ -28,10 +28,10 @@ _PIECE = re.compile(
     rf" ?[{_LETTERS}]+(?=[{_SPACE}!-/:-@\[-`{{-~]|\Z)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 _SPACES = " [\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
-#: A run of letters, and what follows it.
-_WORD = re.compile(rf"([{_LETTERS}]+)((?:[!-/:-@\[-`{{-~].*)?)", re.DOTALL)
 #: Words that are encoded together: the library keeps much about each one.
-_TOGETHER = 4000
+_TOGETHER = 1000
+#: Words with more characters are encoded piece by piece.
+_LONG = 200
 
 
 def default_tokenizer() -> str:
@@ -81,10 +81,10 @@ class Encoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _letters(self, words: list[str]) -> list[bytes]:
-        """The ids of words of letters alone, encoded in one go: it is faster, and each is one word of the vocabulary's
-        splitter, whose first token alone begins with the space."""
-        ids = self._ids("".join([f" {w}" for w in words]))
+    def _together(self, words: list[str]) -> list[bytes]:
+        """The ids of words that follow a space each, encoded in one go: it is faster, and only a word's first token
+        begins with a space."""
+        ids = self._ids(" " + " ".join(words))
         edges, ids = [*(4 * np.flatnonzero(self._after_space[ids])).tolist(), 4 * ids.size], ids.tobytes()
         return [ids[start:end] for start, end in zip(edges, edges[1:])]
 
@@ -92,17 +92,15 @@ class Encoder:
         """The ids of words that follow a space each."""
         found = list(map(self._words.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
-        parts = [_WORD.fullmatch(words[i]) for i in missing]
-        letters = list(dict.fromkeys([p[1] for p in parts if p and p[1] not in self._words]))
-        new: dict[str, bytes] = {}
-        for at in range(0, len(letters), _TOGETHER):
-            new.update(zip(letters[at : at + _TOGETHER], self._letters(letters[at : at + _TOGETHER])))
-        for i, part in zip(missing, parts):
-            if part:
-                ids = new.get(part[1]) or self._words[part[1]]
-                found[i] = ids + self._split(part[2]) if part[2] else ids
-            else:
-                found[i] = self._split(" " + words[i])
+        # White space would join the space before it, and long words hold many pieces.
+        alone = [i for i in missing if len(words[i]) > _LONG or not words[i] or words[i][0].isspace()]
+        for i in alone:
+            found[i] = self._split(" " + words[i])
+        new = [i for i in missing if found[i] is None] if alone else missing
+        for at in range(0, len(new), _TOGETHER):
+            some = new[at : at + _TOGETHER]
+            for i, ids in zip(some, self._together([words[i] for i in some]), strict=True):
+                found[i] = ids
         self._words.keep([words[i] for i in missing], [found[i] for i in missing])
         return found
 
@@ -131,7 +129,7 @@ class Encoder:
         starts = starts - starts[0]
         words = split.flatten().dictionary_encode()
         codes = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        known = self._after_spaces(words.dictionary.to_pylist())
+        known = self._after_spaces(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         firsts = pc.if_else(odd, texts, split.flatten().take(pa.array(starts[:-1]))).to_pylist()
         codes[starts[:-1]] = len(known) + np.arange(len(firsts))
         codes = np.insert(codes, starts[1:], len(known) + len(firsts))
