@@ -105,6 +105,18 @@ def proposal_current_state(proposals: DataFrame, dao_id: str | None = None) -> D
     )
 
 
+def proposal_history(proposals: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """The change log as periods in which a proposal's state and spam flag stay the same.
+
+    A period lasts from ``valid_from`` to before ``valid_to``, which is null for the current one.  Of several events at one
+    instant the greatest by ``VERSION_ORDER`` counts.  A state that comes back starts a new period."""
+    key = ["dao_id", "proposal_id"]
+    values = F.struct("state", "spam")
+    in_order = Window.partitionBy(*key).orderBy("event_time")
+    events = only_dao(proposals, dao_id).groupBy(*key, "event_time").agg(F.max(F.struct(*VERSION_ORDER[1:])).alias("w")).select(*key, "event_time", "w.state", "w.spam")
+    changes = events.withColumn("_before", F.lag(values).over(in_order)).where(~values.eqNullSafe(F.col("_before")))
+    return changes.select(*key, F.col("event_time").alias("valid_from"), F.lead("event_time").over(in_order).alias("valid_to"), "state", "spam")
+
 
 def proposal_turnout(proposals: DataFrame, votes: DataFrame, dao_id: str | None = None) -> DataFrame:
     """Per proposal of the change log: its latest reported vote counter against
@@ -443,3 +455,13 @@ SELECT c.dao_id, count(*) AS proposals,
        avg((epoch_us(f.first_vote) / 1e6 - c.start) / 3600) AS avg_first_vote_hours
 FROM c LEFT JOIN f USING (dao_id, proposal_id) GROUP BY 1
 """
+
+PROPOSAL_HISTORY_SQL = """
+WITH e AS (
+  SELECT dao_id, proposal_id, event_time, max({'a': votes, 'b': scores_total, 'state': state, 'spam': spam}) AS w FROM proposals_raw GROUP BY ALL),
+c AS (
+  SELECT dao_id, proposal_id, event_time, w.state AS state, w.spam AS spam, lag(w) OVER p AS b, row_number() OVER p AS n
+  FROM e WINDOW p AS (PARTITION BY dao_id, proposal_id ORDER BY event_time))
+SELECT dao_id, proposal_id, event_time AS valid_from, lead(event_time) OVER (PARTITION BY dao_id, proposal_id ORDER BY event_time) AS valid_to, state, spam
+FROM c WHERE n = 1 OR state IS DISTINCT FROM b.state OR spam IS DISTINCT FROM b.spam
+"""

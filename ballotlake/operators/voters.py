@@ -222,44 +222,41 @@ def exclusive_voters(votes: DataFrame, dao_start: DataFrame | None = None, dao_i
     return with_zero_row(out, dao_id, {"exclusive": 0, "total": 0})
 
 
-#: Voters in more DAOs than this have their DAO pairs spread over several tasks.
-HOT_VOTER_DAOS = 64
+#: DAOs of a voter that one task pairs with all of theirs.
+DAOS_PER_TASK = 64
 
 
-def mutual_daos(votes: DataFrame, limit: int = 5, dao_start: DataFrame | None = None,
-                spread: int = 16, dao_id: str | None = None) -> DataFrame:
-    """Per DAO A, the ``limit`` other DAOs sharing the most voters with it.
-
-    ``percent`` is 100 x shared / A's voters; ties go to the smaller
-    ``other_dao_id``.  The overlap of every DAO pair that shares a voter is
-    counted exactly with a self-join of the voter-DAO edge list on the voter.
-    The edge list is deduplicated and checkpointed first, so the join costs the
-    sum over voters of their DAO count squared, never the raw vote count, and
-    the votes are scanned once.  Voters in more than ``HOT_VOTER_DAOS`` DAOs are
-    split over ``spread`` tasks by the partner DAO, so the pairs of a voter who
-    votes everywhere are not produced by one task; pair counts are combined
-    map-side before the shuffle on (dao_id, other_dao_id)."""
-    from ..session import materialize
+def shared_voters(edges: DataFrame, dao_id: str | None = None) -> DataFrame:
+    """``shared_voters`` of every two different DAOs (``dao_id``, ``other_dao_id``) that have some, in both orders.
 
-    edges = materialize(voter_dao_edges(votes, dao_start, dao_id))
-    hot = F.col("daos") > HOT_VOTER_DAOS
-    left = only_dao(edges, dao_id).select(
-        "voter", "dao_id",
-        F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))).alias("part"),
-    )
-    right = edges.select(
-        "voter", F.col("dao_id").alias("other_dao_id"),
-        F.when(hot, F.pmod(F.xxhash64("dao_id"), F.lit(spread))).otherwise(F.lit(0)).alias("part"),
-    )
+    ``edges`` is a stored result of ``voter_dao_edges``.  They are joined with themselves on the voter, so the cost is the
+    sum over voters of their DAO count squared, never the raw vote count.  The partner DAOs of a voter are dealt over a number
+    of tasks that grows with them, and pair counts are combined map-side before the shuffle on the pair."""
+    parts = F.ceil(F.col("daos") / DAOS_PER_TASK).cast("int")
+    left = only_dao(edges, dao_id).select("voter", "dao_id", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    right = edges.select("voter", F.col("dao_id").alias("other_dao_id"), F.pmod(F.xxhash64("dao_id"), parts).cast("int").alias("part"))
     shared = (
         left.join(right, ["voter", "part"])
         .where(F.col("dao_id") != F.col("other_dao_id") if dao_id else F.col("dao_id") < F.col("other_dao_id"))
         .groupBy("dao_id", "other_dao_id")
         .agg(F.count("*").alias("shared_voters"))
     )
-    if not dao_id:   # each pair was counted once
-        both = F.array(F.struct("dao_id", "other_dao_id"), F.struct(F.col("other_dao_id").alias("dao_id"), F.col("dao_id").alias("other_dao_id")))
-        shared = shared.select(F.explode(both).alias("pair"), "shared_voters").select("pair.*", "shared_voters")
+    if dao_id:
+        return shared
+    # Each pair was counted once.
+    both = F.array(F.struct("dao_id", "other_dao_id"), F.struct(F.col("other_dao_id").alias("dao_id"), F.col("dao_id").alias("other_dao_id")))
+    return shared.select(F.explode(both).alias("pair"), "shared_voters").select("pair.*", "shared_voters")
+
+
+def mutual_daos(votes: DataFrame, limit: int = 5, dao_start: DataFrame | None = None, dao_id: str | None = None) -> DataFrame:
+    """Per DAO A, the ``limit`` other DAOs sharing the most voters with it.
+
+    ``percent`` is 100 x shared / A's voters; ties go to the smaller
+    ``other_dao_id``.  The votes are scanned once."""
+    from ..session import materialize
+
+    edges = materialize(voter_dao_edges(votes, dao_start, dao_id))
+    shared = shared_voters(edges, dao_id)
     voters = edges.groupBy("dao_id").agg(F.count("*").alias("voters"))
     top = top_k_per_group(shared, ["dao_id"], [F.col("shared_voters").desc(), F.col("other_dao_id").asc()], limit)
     return top.join(voters, "dao_id").select(

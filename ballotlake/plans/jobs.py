@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.series import fill_gaps as fill
 from ..functions.time import utc_day
-from ..operators import ecosystem, leaderboard, popularity, power, proposals, reports, rollups, tallies, voters
+from ..operators import ecosystem, leaderboard, popularity, power, proposals, recommendations, reports, rollups, tallies, voters
 from ..session import job_folder, materialize, use_utc
 from ..sources import tables as _tables
 from ..sources.messages import examine, rejected
+from ..sources.repair import store_clean_votes
 from ..sources.tables import read_table, store_upgraded_log, table_path, with_day
 from ..streaming.ingest import FILES_PER_BATCH, LOG_SCHEMAS, ingest_counts, read_log, run_ingest
 from ..streaming.rollups import run_rollup_maintenance
@@ -329,6 +330,27 @@ def vote_tally_check(spark, root, dao_id=None):
     return tallies.vote_tally_check(_t(spark, root, "votes_raw"), _t(spark, root, "proposals_raw"), dao_id)
 
 
+def proposal_race(spark, root, dao_id=None):
+    return tallies.proposal_race(_t(spark, root, "votes_raw"), _t(spark, root, "proposals_raw"), dao_id)
+
+
+def proposal_history(spark, root, dao_id=None, out=None):
+    """Write the periods of validity of every proposal's state and spam flag; return them read back."""
+    path = out or job_folder(spark, "proposal_history")
+    periods = proposals.proposal_history(_t(spark, root, "proposals_raw"), dao_id)
+    periods.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(periods.schema).parquet(path)
+
+
+def clean_vote_log(spark, root, out=None):
+    """Write a vote log without copies, split addresses and unusable votes, and a quarantine of the latter; return the log."""
+    return store_clean_votes(_t(spark, root, "votes_raw"), out or job_folder(spark, "votes_clean"))
+
+
+def dao_recommendations(spark, root, limit=5):
+    return recommendations.dao_recommendations(_t(spark, root, "votes_raw"), limit)
+
+
 def voter_scorecard(spark, root, dao_id=None):
     return tallies.voter_scorecard(_t(spark, root, "votes_raw"), _t(spark, root, "proposals_raw"), dao_id)
 

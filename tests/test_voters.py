@@ -82,9 +82,9 @@ def test_mutual_daos_ranks_by_shared_then_id(spark):
 
 
 def test_mutual_daos_hot_voters_spread_counts_exactly(spark, monkeypatch):
-    monkeypatch.setattr(voters, "HOT_VOTER_DAOS", 1)
+    monkeypatch.setattr(voters, "DAOS_PER_TASK", 1)
     data = [(d, "2026-01-01 00:00:00", "p", v, 1) for d in (DAO_A, DAO_B, DAO_C) for v in "xyz"]
-    got = rows(voters.mutual_daos(votes(spark, data), limit=5, spread=4), "dao_id", "rank")
+    got = rows(voters.mutual_daos(votes(spark, data), limit=5), "dao_id", "rank")
     assert [(r[0], r[1], r[2], r[3]) for r in got] == [
         (DAO_A, 1, DAO_B, 3), (DAO_A, 2, DAO_C, 3), (DAO_B, 1, DAO_A, 3), (DAO_B, 2, DAO_C, 3), (DAO_C, 1, DAO_A, 3), (DAO_C, 2, DAO_B, 3)
     ]
