@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.series import fill_gaps as fill
 from ..functions.time import utc_day
-from ..operators import ecosystem, leaderboard, popularity, power, proposals, recommendations, reports, rollups, tallies, voters
+from ..operators import ecosystem, forecast, leaderboard, popularity, power, proposals, recommendations, reports, rollups, tallies, voters
 from ..session import job_folder, materialize, use_utc
 from ..sources import tables as _tables
 from ..sources.messages import examine, rejected
@@ -347,6 +347,10 @@ def clean_vote_log(spark, root, out=None):
     return store_clean_votes(_t(spark, root, "votes_raw"), out or job_folder(spark, "votes_clean"))
 
 
+def turnout_forecast(spark, root, known_by="2026-01-01 00:00:00"):
+    return forecast.turnout_forecast(_t(spark, root, "votes_raw"), _t(spark, root, "proposals_raw"), known_by)
+
+
 def dao_recommendations(spark, root, limit=5):
     return recommendations.dao_recommendations(_t(spark, root, "votes_raw"), limit)
 
