@@ -120,9 +120,11 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WIN
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the words of ``benchmark`` windows and what follows each up to the next word.
 
-    Rows without a ``doc_id`` keep their text, and so do null texts."""
+    Each text is judged on its own, so rows may share a ``doc_id`` or have none.  Null texts stay null."""
     hit, spans = unused(docs, "hit"), unused(docs, "spans")
-    report = contamination(docs, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias(hit), F.col("spans").alias(spans))
+    digest = F.sha2("text", 256)
+    texts = docs.select(digest.alias("doc_id"), "text")
+    report = contamination(texts, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias(hit), F.col("spans").alias(spans))
     parts = F.regexp_extract_all("text", F.lit(_WORDS_AND_GAPS), F.lit(0))
     gap_first = F.col("text").rlike("^" + _WORDS_AND_GAPS.split("|")[1]).cast("int")
 
@@ -131,4 +133,4 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int
         return ~F.exists(spans, lambda s: (word >= s["start"]) & (word < s["start"] + s["length"]))
 
     text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(F.array_join(F.filter(parts, stays), ""))
-    return docs.join(report, docs["doc_id"] == F.col(hit), "left").withColumn("text", text).drop(hit, spans)
+    return docs.join(report, digest == F.col(hit), "left").withColumn("text", text).drop(hit, spans)

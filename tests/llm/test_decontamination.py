@@ -57,6 +57,13 @@ def test_odd_tables(spark):
     assert contamination(docs.limit(0), items).count() == 0
 
 
+def test_spans_of_rows_that_share_an_id(spark):
+    clean = " ".join(f"word{i}" for i in range(15))
+    docs = spark.createDataFrame([(1, f"before {PASSAGE} after"), (1, clean), (None, PASSAGE), (None, None)], "doc_id long, text string")
+    got = [r["text"] for r in remove_contaminated_spans(docs, spark.createDataFrame(ITEMS, "item_id long, text string")).collect()]
+    assert sorted(got, key=str) == sorted(["before after", clean, "", None], key=str)
+
+
 def test_job(spark, data_dir):
     for scale in ("sf0.001", "odd"):
         root = os.path.join(data_dir, scale)
