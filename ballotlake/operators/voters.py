@@ -222,30 +222,49 @@ def exclusive_voters(votes: DataFrame, dao_start: DataFrame | None = None, dao_i
     return with_zero_row(out, dao_id, {"exclusive": 0, "total": 0})
 
 
-#: DAOs of a voter that one task pairs with all of theirs.
+#: DAOs of a voter that one task pairs with those of one DAO.
 DAOS_PER_TASK = 64
+#: Pairs of DAOs that one task counts.
+PAIRS_PER_TASK = 1_000_000
 
 
-def shared_voters(edges: DataFrame, dao_id: str | None = None) -> DataFrame:
-    """``shared_voters`` of every two different DAOs (``dao_id``, ``other_dao_id``) that have some, in both orders.
+def numbered_daos(edges: DataFrame) -> DataFrame:
+    """Per DAO its number of ``voters`` and its place ``dao`` in the order of ``dao_id``, from 0; stored, as numbers take far less room than ids."""
+    from ..session import materialize
+
+    part = F.shiftright("id", 33)  # the upper bits of these ids are the number of the partition
+    sizes = edges.groupBy("dao_id").agg(F.count("*").alias("voters")).orderBy("dao_id").withColumn("id", F.monotonically_increasing_id())
+    stored = materialize(sizes.withColumn("part", part))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("part").agg(F.count("*").alias("rows")).select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    return materialize(stored.join(F.broadcast(starts), "part").select(
+        "dao_id", "voters", (F.col("start") + F.col("id").bitwiseAND((1 << 33) - 1)).cast("int").alias("dao")))
+
+
+def shared_voters(edges: DataFrame, daos: DataFrame) -> DataFrame:
+    """``shared_voters`` of every two different DAOs (``dao``, ``other``) that have some, in both orders.
+
+    ``edges`` is a stored result of ``voter_dao_edges``, ``daos`` its ``numbered_daos``.  The DAOs are dealt into blocks of bounded size.
+    The list of a voter's DAOs goes once to each block that holds one of them, and pairs are made and counted
+    where the block is: no pair is ever shuffled, though there are as many as the sum over voters of their DAO count squared."""
+    count = daos.count()
+    blocks = count**2 // PAIRS_PER_TASK + 4 * edges.sparkSession.sparkContext.defaultParallelism
+    lists = edges.where("daos > 1 AND voter IS NOT NULL").join(daos, "dao_id").groupBy("voter").agg(F.collect_list("dao").alias("all"))
+    dealt = lists.select("all", F.explode(F.array_distinct(F.transform("all", lambda d: d % blocks))).alias("block")).repartition(blocks, "block")
+    own = dealt.select("block", "all", F.explode(F.filter("all", lambda d: d % blocks == F.col("block"))).alias("dao"))
+    pairs = own.select("block", "dao", F.explode("all").alias("other")).where("dao <> other")
+    return pairs.groupBy("block", "dao", "other").agg(F.count("*").alias("shared_voters"))
 
-    ``edges`` is a stored result of ``voter_dao_edges``.  They are joined with themselves on the voter, so the cost is the
-    sum over voters of their DAO count squared, never the raw vote count.  The partner DAOs of a voter are dealt over a number
-    of tasks that grows with them, and pair counts are combined map-side before the shuffle on the pair."""
+
+def _shared_with(edges: DataFrame, dao_id: str) -> DataFrame:
+    """``shared_voters`` of one DAO with every other (``other_dao_id``) that has some.
+
+    The DAOs of a voter are dealt over a number of tasks that grows with them, and counts are combined before the shuffle."""
     parts = F.ceil(F.col("daos") / DAOS_PER_TASK).cast("int")
     left = only_dao(edges, dao_id).select("voter", "dao_id", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
     right = edges.select("voter", F.col("dao_id").alias("other_dao_id"), F.pmod(F.xxhash64("dao_id"), parts).cast("int").alias("part"))
-    shared = (
-        left.join(right, ["voter", "part"])
-        .where(F.col("dao_id") != F.col("other_dao_id") if dao_id else F.col("dao_id") < F.col("other_dao_id"))
-        .groupBy("dao_id", "other_dao_id")
-        .agg(F.count("*").alias("shared_voters"))
-    )
-    if dao_id:
-        return shared
-    # Each pair was counted once.
-    both = F.array(F.struct("dao_id", "other_dao_id"), F.struct(F.col("other_dao_id").alias("dao_id"), F.col("dao_id").alias("other_dao_id")))
-    return shared.select(F.explode(both).alias("pair"), "shared_voters").select("pair.*", "shared_voters")
+    shared = left.join(right, ["voter", "part"]).where(F.col("dao_id") != F.col("other_dao_id"))
+    return shared.groupBy("dao_id", "other_dao_id").agg(F.count("*").alias("shared_voters"))
 
 
 def mutual_daos(votes: DataFrame, limit: int = 5, dao_start: DataFrame | None = None, dao_id: str | None = None) -> DataFrame:
@@ -256,13 +275,15 @@ def mutual_daos(votes: DataFrame, limit: int = 5, dao_start: DataFrame | None =
     from ..session import materialize
 
     edges = materialize(voter_dao_edges(votes, dao_start, dao_id))
-    shared = shared_voters(edges, dao_id)
-    voters = edges.groupBy("dao_id").agg(F.count("*").alias("voters"))
-    top = top_k_per_group(shared, ["dao_id"], [F.col("shared_voters").desc(), F.col("other_dao_id").asc()], limit)
-    return top.join(voters, "dao_id").select(
-        "dao_id", F.col("rank").cast("int"), "other_dao_id", "shared_voters",
-        (F.lit(100.0) * F.col("shared_voters") / F.col("voters")).alias("percent"),
-    )
+    percent = (F.lit(100.0) * F.col("shared_voters") / F.col("voters")).alias("percent")
+    result = ["dao_id", F.col("rank").cast("int"), "other_dao_id", "shared_voters", percent]
+    if dao_id is not None:
+        top = top_k_per_group(_shared_with(edges, dao_id), ["dao_id"], [F.col("shared_voters").desc(), F.col("other_dao_id").asc()], limit)
+        return top.join(edges.groupBy("dao_id").agg(F.count("*").alias("voters")), "dao_id").select(*result)
+    daos = numbered_daos(edges)
+    # DAOs are numbered in the order of their ids, so ties go to the smaller id here too.
+    top = top_k_per_group(shared_voters(edges, daos), ["block", "dao"], [F.col("shared_voters").desc(), F.col("other").asc()], limit)
+    return top.join(daos, "dao").join(daos.select(F.col("dao").alias("other"), F.col("dao_id").alias("other_dao_id")), "other").select(*result)
 
 
 def _since_months(votes: DataFrame, months: int, as_of) -> DataFrame:

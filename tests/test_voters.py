@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+import re
 
 import pytest
 
@@ -90,6 +92,20 @@ def test_mutual_daos_hot_voters_spread_counts_exactly(spark, monkeypatch):
     ]
 
 
+def test_pairs_of_daos_are_counted_in_many_blocks_and_never_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(voters, "PAIRS_PER_TASK", 7)
+    pick = random.Random(5)
+    cast = {f"v{i}": set(pick.sample(range(20), pick.choice([1, 2, 3, 18]))) for i in range(40)}
+    result = voters.mutual_daos(votes(spark, [(f"dao-{d:02}", "2026-01-01 00:00:00", "p", v, 1) for v, daos in cast.items() for d in daos]), limit=3)
+    assert not re.search(r"hashpartitioning\(dao\w*#\d+, other", result._jdf.queryExecution().executedPlan().toString())
+    expected = []
+    for d in range(20):
+        shared = {o: sum({d, o} <= daos for daos in cast.values()) for o in range(20) if o != d}
+        best = sorted((o for o in shared if shared[o]), key=lambda o: (-shared[o], o))[:3]
+        expected += [(f"dao-{d:02}", rank, f"dao-{o:02}", shared[o]) for rank, o in enumerate(best, 1)]
+    assert [r[:4] for r in rows(result, "dao_id", "rank")] == expected
+
+
 def test_top_voters_order_and_repeated_rows_count_in_mean(spark):
     v = votes(spark, [
         (DAO_A, "2026-01-01 00:00:00", "p1", "a", 10),
