@@ -1,6 +1,9 @@
 """Cleaned votes, periods of validity and recommendations on small worked examples."""
 
+import random
+
 from ballotlake.operators.proposals import proposal_history
+from ballotlake.operators import recommendations
 from ballotlake.operators.recommendations import dao_recommendations
 from ballotlake.schemas import ZERO_UUID
 from ballotlake.sources.repair import clean_votes, store_clean_votes
@@ -44,3 +47,23 @@ def test_recommendations(spark):
     # b is in A and B: of A's voters a quarter, and of B's a third, are in C.
     assert got == [("b", 1, DAO_C, 29.166666667), ("c", 1, DAO_B, 50.0), ("c", 2, DAO_C, 25.0), ("d", 1, DAO_B, 50.0), ("d", 2, DAO_C, 25.0),
                    ("e", 1, DAO_A, 66.666666667), ("e", 2, DAO_C, third), ("f", 1, DAO_A, 50.0), ("f", 2, DAO_B, 50.0)]
+
+
+def test_recommendations_from_many_blocks(spark, monkeypatch):
+    """Small tables and pieces, and only one popular DAO; no pair of DAOs is stored or sent."""
+    for name, value in (("TABLE_CELLS", 50), ("_CELLS", 7), ("POPULAR", 1)):
+        monkeypatch.setattr(recommendations, name, value)
+    stored, keep = [], recommendations.materialize
+    monkeypatch.setattr(recommendations, "materialize", lambda df: stored.append(keep(df)) or stored[-1])
+    pick = random.Random(6)
+    cast = {f"v{i:02}": set(pick.sample(range(20), pick.choice([1, 2, 3, 18]))) for i in range(40)}
+    log = [(f"dao-{d:02}", DAY, "p", v, 1) for v, daos in cast.items() for d in daos]
+    got = rows(dao_recommendations(votes(spark, log), limit=3), "voter", "rank")
+    who = [{v for v, daos in cast.items() if d in daos} for d in range(20)]
+    expected = []
+    for voter, daos in cast.items():
+        score = {o: round(sum(100 * len(who[d] & who[o]) / len(who[d]) for d in daos) / len(daos), 9) for o in range(20) if o not in daos}
+        best = sorted((o for o in score if score[o]), key=lambda o: (-score[o], o))[:3]
+        expected += [(voter, rank, f"dao-{o:02}", score[o]) for rank, o in enumerate(best, 1)]
+    assert [(*r[:3], round(r[3], 8)) for r in got] == [(*r[:3], round(r[3], 8)) for r in expected]
+    assert max(df.count() for df in stored) <= len(log)
