@@ -1,6 +1,7 @@
 """Reports in long form equal the single reports, and are answered from what they should be answered from."""
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -53,6 +54,7 @@ def test_live_reports_equal_those_over_all_votes(spark, data_dir, scratch):
     for _ in range(2):  # the second run finds nothing new
         live = jobs.live_voter_reports(spark, scratch, out=f"{scratch}/out", max_files_per_trigger=1)
     assert not any("votes_raw" in name for name in live.inputFiles())
+    assert not re.search(r"hashpartitioning\(dao\w*#\d+, other", live._jdf.queryExecution().executedPlan().toString())  # pairs of DAOs stay where they are counted
     expected = {}
     for report, key in (("monthly_active_voters", "period_started"), ("exclusive_voters", None), ("mutual_daos", "other_dao_id"), ("ecosystem_monthly_voters", "period_started")):
         expected |= long(getattr(jobs, report)(spark, scratch), report, key)
