@@ -125,9 +125,14 @@ def _first_votes_by_month(voter_first: DataFrame) -> DataFrame:
 
 
 def ecosystem_monthly_voters(votes: DataFrame, dao_month: DataFrame | None = None,
-                             voter_first: DataFrame | None = None) -> DataFrame:
+                             voter_first: DataFrame | None = None, by_voter: DataFrame | None = None) -> DataFrame:
     """Per month: distinct voters anywhere, and voters whose first vote anywhere
     fell in it.  Uses merged rollups when given, else one scan of the votes."""
+    if by_voter is not None:
+        months = F.array_distinct("months.m")
+        seen = by_voter.select(F.array_min(months).alias("first"), F.explode(months).alias("period_started"))
+        counts = seen.groupBy("period_started").agg(F.count("*").alias("total"), F.count_if(F.col("period_started") == F.col("first")).alias("total_new"))
+        return fill_gaps(counts, [], "period_started", "month")
     if dao_month is not None and voter_first is not None:
         total = (
             dao_month.select(F.col("month_start").alias("period_started"), "voter").distinct()

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from ..functions.daos import checked_dao_id, only_dao
 from ..session import materialize
-from . import ecosystem, power, proposals, voters
+from . import ecosystem, power, proposals, rollups, voters
 
 
 def in_long_form(report: str, rows: DataFrame, item: str | None = None, leave_out: tuple[str, ...] = ()) -> DataFrame:
@@ -63,12 +63,21 @@ def dao_report(votes: DataFrame, logged: DataFrame, prices: DataFrame, dao_id: s
     return reduce(DataFrame.unionByName, parts).drop("dao_id")
 
 
-def voter_reports(stored: dict[str, DataFrame]) -> DataFrame:
-    """Monthly active voters, exclusive voters, shared voters and the ecosystem's monthly voters, from merged rollups alone."""
-    month, start, first = stored["dao_month_voters"], stored["dao_voter_start"], stored["voter_start"]
+def voter_reports(dao_month: DataFrame) -> DataFrame:
+    """Monthly active voters, exclusive voters, shared voters and the ecosystem's monthly voters, from stored states of ``dao_month_voters`` alone.
+
+    The states tell every voter's DAOs and first months, so they are brought together by voter once, and all four reports
+    count from that."""
+    daos = voters.numbered_daos(dao_month.where("dao_id IS NOT NULL").select("dao_id")).select("dao_id", "dao")
+    seen = rollups.by_voter(dao_month, daos)
+
+    def named(rows: DataFrame, number: str = "dao_id") -> DataFrame:
+        names = daos.select(F.col("dao").alias(number), F.col("dao_id").alias("name"))
+        return rows.join(names, number, "left").withColumn(number, F.col("name")).drop("name")
+
     return reduce(DataFrame.unionByName, [
-        in_long_form("monthly_active_voters", voters.monthly_active_voters(None, dao_month=month, dao_start=start), "period_started"),
-        in_long_form("exclusive_voters", voters.exclusive_voters(None, start)),
-        in_long_form("mutual_daos", voters.mutual_daos(None, dao_start=start), "other_dao_id"),
-        in_long_form("ecosystem_monthly_voters", ecosystem.ecosystem_monthly_voters(None, month, first), "period_started"),
+        in_long_form("monthly_active_voters", named(voters.monthly_active_voters(None, by_voter=seen)), "period_started"),
+        in_long_form("exclusive_voters", named(voters.exclusive_voters(None, by_voter=seen))),
+        in_long_form("mutual_daos", named(named(voters.mutual_daos(None, by_voter=seen)), "other_dao_id"), "other_dao_id"),
+        in_long_form("ecosystem_monthly_voters", ecosystem.ecosystem_monthly_voters(None, by_voter=seen), "period_started"),
     ])

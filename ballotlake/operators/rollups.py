@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from ..functions.time import utc_month
 
+#: Follows the number of any month.
+_NO_MONTH = 2**31 - 1
+
 #: log2 of the number of HLL buckets; 2^14 buckets give about 0.8% standard error.
 SKETCH_LG_K = 14
 
@@ -87,10 +90,39 @@ def rollups_long(dao_month: DataFrame, dao_start: DataFrame, voter_first: DataFr
 ROLLUP_NAMES = ("dao_month_voters", "dao_voter_start", "voter_start", "month_voter_sketch")
 
 
+def by_voter(dao_month: DataFrame, daos: DataFrame) -> DataFrame:
+    """One row per voter with all that reports ask of them, from states of ``dao_month_voters``, merged or not; stored.
+
+    ``daos`` are the numbers of the voter's DAOs, by ``voters.numbered_daos``; -1 stands for a null id.  ``months`` has
+    (``dao_id``, ``m``, ``first_m``) for each month with votes in a DAO, ``first_m`` only in the first one.  ``known`` tells
+    whether the voter has a name.  States are combined before the one shuffle, as pairs of small numbers packed
+    into a long, and what is stored has no texts, so this takes much less room than the states."""
+    from ..session import materialize
+
+    dao, month = F.coalesce("dao", F.lit(-1)), F.year("month_start") * 12 + F.month("month_start") - 1
+    pair = F.shiftleft(dao.cast("long"), 32) + F.coalesce(month, F.lit(_NO_MONTH))
+    listed = dao_month.join(daos.select("dao_id", "dao"), "dao_id", "left").groupBy("voter").agg(F.sort_array(F.collect_set(pair)).alias("pairs"))
+
+    def dao_of(p):
+        return F.shiftright(p, 32).cast("int")
+
+    def entry(p, i):
+        m = p.bitwiseAND(0xFFFFFFFF).cast("int")
+        day = F.when(m != _NO_MONTH, F.make_date((m / 12).cast("int"), m % 12 + 1, F.lit(1)))
+        first = F.col("voter").isNotNull() & (dao_of(p) >= 0) & ((i == 0) | (dao_of(F.get("pairs", i - 1)) != dao_of(p)))
+        return F.struct(dao_of(p).alias("dao_id"), day.alias("m"), F.when(first, day).alias("first_m"))
+
+    return materialize(listed.select(
+        F.col("voter").isNotNull().alias("known"), F.array_distinct(F.transform("pairs", dao_of)).alias("daos"), F.transform("pairs", entry).alias("months")))
+
+
 def voter_months(votes: DataFrame) -> DataFrame:
     """Distinct (dao_id, voter, month_start) with the earliest vote in it: every
-    rollup is a projection or a re-aggregation of this one intermediate."""
-    return votes.groupBy("dao_id", "voter", utc_month("created_at").alias("month_start")).agg(
+    rollup is a projection or a re-aggregation of this one intermediate.
+
+    All rows of a voter meet in one partition, so that the rollups need no further
+    shuffle and their files name each voter once."""
+    return votes.select("dao_id", "voter", "created_at").repartition("voter").groupBy("dao_id", "voter", utc_month("created_at").alias("month_start")).agg(
         F.min("created_at").alias("first_vote_at")
     )
 
@@ -110,6 +142,10 @@ ROLLUP_SORT_KEYS = {"dao_month_voters": "dao_id", "dao_voter_start": "dao_id", "
                     "month_voter_sketch": "month_start"}
 
 
+#: Ids are hexadecimal text, which Zstandard halves, and recur within a file: room for a dictionary of all its voters.
+STATE_FILES = {"compression": "zstd", "parquet.dictionary.page.size": str(16 << 20)}
+
+
 def write_states(states: dict[str, DataFrame], rollup_root: str, batch_id: str) -> None:
     """Write one batch's states as ``<rollup>/batch_id=<n>``.
 
@@ -120,7 +156,7 @@ def write_states(states: dict[str, DataFrame], rollup_root: str, batch_id: str)
     from ..streaming.tables import write_batches
 
     root = rollup_root.rstrip("/")
-    write_batches([(df, f"{root}/{name}", ROLLUP_SORT_KEYS[name]) for name, df in states.items()], batch_id)
+    write_batches([(df, f"{root}/{name}", ROLLUP_SORT_KEYS[name]) for name, df in states.items()], batch_id, STATE_FILES)
 
 
 def backfill_rollups(votes: DataFrame, rollup_root: str) -> None:
@@ -147,8 +183,8 @@ def rollup_schemas() -> dict:
     }
 
 
-def read_merged_rollups(spark, rollup_root: str) -> dict[str, DataFrame]:
-    """Merge the rollups under ``rollup_root``.
+def read_states(spark, rollup_root: str) -> dict[str, DataFrame]:
+    """The partial states of the rollups under ``rollup_root``, not merged.
 
     Batches that only some of the rollups have yet, because they are being written, are left out of all of them, so
     that reports from several rollups agree."""
@@ -156,7 +192,12 @@ def read_merged_rollups(spark, rollup_root: str) -> dict[str, DataFrame]:
 
     root = rollup_root.rstrip("/")
     whole = set.intersection(*(batches_of(spark, f"{root}/{name}") for name in rollup_schemas()))
-    read = {name: read_batches(spark, f"{root}/{name}", schema, whole) for name, schema in rollup_schemas().items()}
+    return {name: read_batches(spark, f"{root}/{name}", schema, whole) for name, schema in rollup_schemas().items()}
+
+
+def read_merged_rollups(spark, rollup_root: str) -> dict[str, DataFrame]:
+    """Merge the rollups under ``rollup_root``, of the batches that all of them have."""
+    read = read_states(spark, rollup_root)
     return {
         "dao_month_voters": merge_dao_month_voters(read["dao_month_voters"]),
         "dao_voter_start": merge_dao_voter_start(read["dao_voter_start"]),

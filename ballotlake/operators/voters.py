@@ -11,8 +11,11 @@ holding a large share of the rows is reduced before it is shuffled."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,6 +103,7 @@ def monthly_active_voters(
     dao_month: DataFrame | None = None,
     dao_start: DataFrame | None = None,
     dao_id: str | None = None,
+    by_voter: DataFrame | None = None,
 ) -> DataFrame:
     """Per DAO and calendar month: distinct voters and voters whose first vote
     in the DAO fell in that month.
@@ -112,7 +116,9 @@ def monthly_active_voters(
     count per DAO and month."""
     lo = add_months(month_start(report_day(as_of)), -(months - 1)) if months else None
     votes = only_dao(votes, dao_id)
-    if dao_month is not None and dao_start is not None:
+    if by_voter is not None:
+        tagged = by_voter.select(F.inline("months"))
+    elif dao_month is not None and dao_start is not None:
         dao_month, dao_start = only_dao(dao_month, dao_id), only_dao(dao_start, dao_id)
         vm = dao_month.select("dao_id", "voter", F.col("month_start").alias("m")).distinct()
         first = dao_start.groupBy("dao_id", "voter").agg(utc_month(F.min("first_vote_at")).alias("first_m"))
@@ -213,10 +219,15 @@ def voter_dao_edges(votes: DataFrame, dao_start: DataFrame | None = None, dao_id
     return edges.withColumn("daos", F.count("*").over(Window.partitionBy("voter")))
 
 
-def exclusive_voters(votes: DataFrame, dao_start: DataFrame | None = None, dao_id: str | None = None) -> DataFrame:
+def exclusive_voters(votes: DataFrame, dao_start: DataFrame | None = None, dao_id: str | None = None,
+                     by_voter: DataFrame | None = None) -> DataFrame:
     """Per DAO: voters with no vote under any other dao_id, and all its voters.
     A named DAO without votes gives one row of zeros."""
-    out = only_dao(voter_dao_edges(votes, dao_start, dao_id), dao_id).groupBy("dao_id").agg(
+    if by_voter is not None:
+        edges = by_voter.select(F.explode("daos").alias("dao_id"), F.size("daos").alias("daos"))
+    else:
+        edges = voter_dao_edges(votes, dao_start, dao_id)
+    out = only_dao(edges, dao_id).groupBy("dao_id").agg(
         F.count_if(F.col("daos") == 1).alias("exclusive"), F.count("*").alias("total")
     )
     return with_zero_row(out, dao_id, {"exclusive": 0, "total": 0})
@@ -224,8 +235,9 @@ def exclusive_voters(votes: DataFrame, dao_start: DataFrame | None = None, dao_i
 
 #: DAOs of a voter that one task pairs with those of one DAO.
 DAOS_PER_TASK = 64
-#: Pairs of DAOs that one task counts.
-PAIRS_PER_TASK = 1_000_000
+#: Pairs of DAOs that one task has counters for, and votes in such pairs that it adds at once.
+PAIRS_PER_TASK = 16_000_000
+_PAIRS_AT_ONCE = 2_000_000
 
 
 def numbered_daos(edges: DataFrame) -> DataFrame:
@@ -241,19 +253,65 @@ def numbered_daos(edges: DataFrame) -> DataFrame:
         "dao_id", "voters", (F.col("start") + F.col("id").bitwiseAND((1 << 33) - 1)).cast("int").alias("dao")))
 
 
-def shared_voters(edges: DataFrame, daos: DataFrame) -> DataFrame:
-    """``shared_voters`` of every two different DAOs (``dao``, ``other``) that have some, in both orders.
-
-    ``edges`` is a stored result of ``voter_dao_edges``, ``daos`` its ``numbered_daos``.  The DAOs are dealt into blocks of bounded size.
-    The list of a voter's DAOs goes once to each block that holds one of them, and pairs are made and counted
-    where the block is: no pair is ever shuffled, though there are as many as the sum over voters of their DAO count squared."""
-    count = daos.count()
-    blocks = count**2 // PAIRS_PER_TASK + 4 * edges.sparkSession.sparkContext.defaultParallelism
-    lists = edges.where("daos > 1 AND voter IS NOT NULL").join(daos, "dao_id").groupBy("voter").agg(F.collect_list("dao").alias("all"))
-    dealt = lists.select("all", F.explode(F.array_distinct(F.transform("all", lambda d: d % blocks))).alias("block")).repartition(blocks, "block")
-    own = dealt.select("block", "all", F.explode(F.filter("all", lambda d: d % blocks == F.col("block"))).alias("dao"))
-    pairs = own.select("block", "dao", F.explode("all").alias("other")).where("dao <> other")
-    return pairs.groupBy("block", "dao", "other").agg(F.count("*").alias("shared_voters"))
+def _add_pairs(counters: np.ndarray, own: pa.ListArray, others: pa.ListArray) -> None:
+    """Add 1 to the counter of each row in ``own`` and column in ``others``, for every two lists."""
+    rows, columns = (x.flatten().to_numpy().astype(np.int64) for x in (own, others))
+    size, taken = (x.value_lengths().to_numpy().astype(np.int64) for x in (others, own))
+    pairs, start = np.repeat(size, taken), np.repeat(np.cumsum(size) - size, taken)
+    part = np.cumsum(pairs) // _PAIRS_AT_ONCE
+    for some in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(part)) + 1):
+        n = pairs[some]
+        at = np.arange(n.sum()) + np.repeat(start[some] - (np.cumsum(n) - n), n)
+        np.add.at(counters.reshape(-1), np.repeat(rows[some] * counters.shape[1], n) + columns[at], 1)
+
+
+def _most_shared(count: int, down: int, across: int, limit: int):
+    """The ``limit`` others that share the most voters with each DAO of a block; of equal ones the first."""
+
+    def most_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros((-(-count // down), -(-count // across)), np.int32)
+        block = None
+        for batch in batches:
+            if batch.num_rows:
+                block = batch.column("block")[0].as_py()
+                _add_pairs(counters, batch.column("own"), batch.column("others"))
+        if block is None:
+            return
+        row, column = divmod(block, across)
+        for place, dao in enumerate(range(row, count, down)):
+            line = counters[place]
+            if dao % across == column:
+                line[dao // across] = 0
+            least = max(1, np.partition(line, -limit)[-limit]) if limit < len(line) else 1
+            found = np.flatnonzero(line >= least)
+            found = found[np.argsort(-line[found], kind="stable")[:limit]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(found), dao, np.int32)), pa.array((found * across + column).astype(np.int32)), pa.array(line[found].astype(np.int64))],
+                ["dao", "other", "shared_voters"])
+
+    return most_shared
+
+
+def shared_voters(lists: DataFrame, count: int, limit: int) -> DataFrame:
+    """Per DAO (``dao``) the ``limit`` others (``other``) with the most ``shared_voters``, ranked.
+
+    ``lists`` has the numbers of each voter's DAOs as ``all``, ``count`` is that of all DAOs.  The table of all pairs is dealt into blocks of
+    bounded size, and each gets of every voter the DAOs that it has rows and columns for.  Pairs are made and counted
+    where the block is: none is ever shuffled, though there are as many as the sum over voters of their DAO count squared."""
+    blocks = -(-count**2 // PAIRS_PER_TASK)
+    down = max(4 * lists.sparkSession.sparkContext.defaultParallelism, math.isqrt(blocks))
+    across = -(-blocks // down)
+    rows = lists.where(F.size("all") > 1).select("all", F.explode(F.array_distinct(F.transform("all", lambda d: d % down))).alias("row"))
+    own = F.transform(F.filter("all", lambda d: d % down == F.col("row")), lambda d: (d / down).cast("int"))
+    if across > 1:
+        rows = rows.select("all", "row", F.explode(F.array_distinct(F.transform("all", lambda d: d % across))).alias("column"))
+        others = F.transform(F.filter("all", lambda d: d % across == F.col("column")), lambda d: (d / across).cast("int"))
+    else:
+        rows, others = rows.withColumn("column", F.lit(0)), F.col("all")
+    dealt = rows.select((F.col("row") * across + F.col("column")).cast("int").alias("block"), own.alias("own"), others.alias("others"))
+    counted = dealt.repartitionById(down * across, "block").mapInArrow(_most_shared(count, down, across, limit), "dao int, other int, shared_voters long")
+    # DAOs are numbered in the order of their ids, so ties go to the smaller id here too.
+    return top_k_per_group(counted, ["dao"], [F.col("shared_voters").desc(), F.col("other").asc()], limit)
 
 
 def _shared_with(edges: DataFrame, dao_id: str) -> DataFrame:
@@ -267,22 +325,30 @@ def _shared_with(edges: DataFrame, dao_id: str) -> DataFrame:
     return shared.groupBy("dao_id", "other_dao_id").agg(F.count("*").alias("shared_voters"))
 
 
-def mutual_daos(votes: DataFrame, limit: int = 5, dao_start: DataFrame | None = None, dao_id: str | None = None) -> DataFrame:
+def mutual_daos(votes: DataFrame, limit: int = 5, dao_start: DataFrame | None = None, dao_id: str | None = None,
+                by_voter: DataFrame | None = None) -> DataFrame:
     """Per DAO A, the ``limit`` other DAOs sharing the most voters with it.
 
     ``percent`` is 100 x shared / A's voters; ties go to the smaller
-    ``other_dao_id``.  The votes are scanned once."""
+    ``other_dao_id``.  The votes are scanned once.  From ``rollups.by_voter``,
+    DAOs are named by their numbers."""
     from ..session import materialize
 
-    edges = materialize(voter_dao_edges(votes, dao_start, dao_id))
     percent = (F.lit(100.0) * F.col("shared_voters") / F.col("voters")).alias("percent")
     result = ["dao_id", F.col("rank").cast("int"), "other_dao_id", "shared_voters", percent]
+    if by_voter is not None:
+        sizes = by_voter.select(F.explode("daos").alias("dao_id")).where("dao_id >= 0").groupBy("dao_id").agg(F.count("*").alias("voters"))
+        count = (sizes.agg(F.max("dao_id")).first()[0] or 0) + 1
+        lists = by_voter.where("known").select(F.filter("daos", lambda d: d >= 0).alias("all"))
+        top = shared_voters(lists, count, limit).withColumnsRenamed({"dao": "dao_id", "other": "other_dao_id"})
+        return top.join(sizes, "dao_id").select(*result)
+    edges = materialize(voter_dao_edges(votes, dao_start, dao_id))
     if dao_id is not None:
         top = top_k_per_group(_shared_with(edges, dao_id), ["dao_id"], [F.col("shared_voters").desc(), F.col("other_dao_id").asc()], limit)
         return top.join(edges.groupBy("dao_id").agg(F.count("*").alias("voters")), "dao_id").select(*result)
     daos = numbered_daos(edges)
-    # DAOs are numbered in the order of their ids, so ties go to the smaller id here too.
-    top = top_k_per_group(shared_voters(edges, daos), ["block", "dao"], [F.col("shared_voters").desc(), F.col("other").asc()], limit)
+    lists = edges.where("daos > 1 AND voter IS NOT NULL").join(daos, "dao_id").groupBy("voter").agg(F.collect_list("dao").alias("all"))
+    top = shared_voters(lists, daos.count(), limit)
     return top.join(daos, "dao").join(daos.select(F.col("dao").alias("other"), F.col("dao_id").alias("other_dao_id")), "other").select(*result)
 
 

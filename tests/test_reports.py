@@ -54,7 +54,12 @@ def test_live_reports_equal_those_over_all_votes(spark, data_dir, scratch):
     for _ in range(2):  # the second run finds nothing new
         live = jobs.live_voter_reports(spark, scratch, out=f"{scratch}/out", max_files_per_trigger=1)
     assert not any("votes_raw" in name for name in live.inputFiles())
-    assert not re.search(r"hashpartitioning\(dao\w*#\d+, other", live._jdf.queryExecution().executedPlan().toString())  # pairs of DAOs stay where they are counted
+    plan = live._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(dao\w*#\d+, other", plan)  # pairs of DAOs stay where they are counted
+    assert not re.search(r"\bvoter#\d+", plan)  # voters are brought together once, and the reports need their names no more
+    for rollup in ("dao_month_voters", "dao_voter_start"):
+        files = spark.read.parquet(f"{scratch}/out/rollups/{rollup}").select("batch_id", "voter", "_metadata.file_name").distinct()
+        assert files.groupBy("batch_id", "voter").count().where("count > 1").isEmpty()
     expected = {}
     for report, key in (("monthly_active_voters", "period_started"), ("exclusive_voters", None), ("mutual_daos", "other_dao_id"), ("ecosystem_monthly_voters", "period_started")):
         expected |= long(getattr(jobs, report)(spark, scratch), report, key)
