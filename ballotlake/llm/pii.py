@@ -13,23 +13,24 @@ import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotlake.llm.boosted_trees import BoostedTrees
+from ballotlake.llm.boosted_trees import BoostedTrees, feature_rows, fit_trees
 from ballotlake.llm.columns import unused
-from ballotlake.llm.sampling import sample_texts
 from ballotlake.llm.slices import each_text
+from ballotlake.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the trees learn from, and the longest of them in characters.
-SAMPLE_ROWS = 5000
-SAMPLE_CHARS = 20_000
 PRECISION = 0.98
+#: Steps in which thresholds are set.
+STEPS = 10_000
+#: Examples that a task holds at once while it collects them.
+EXAMPLES_AT_ONCE = 5_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -153,7 +154,7 @@ def _overlapping(others: list[Span]) -> Callable[[int, int], bool]:
 
 @dataclass(frozen=True)
 class PiiModel:
-    """Trees and the least probability to add a span, per kind that has both labels in the sample."""
+    """Trees and the least probability to add a span, per kind that has both labels in the texts."""
 
     trees: dict[str, BoostedTrees]
     thresholds: dict[str, float]
@@ -173,38 +174,72 @@ class PiiModel:
         return found
 
 
-def train_pii(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> PiiModel:
-    """Train on the texts of at most ``sample_rows`` distinct documents, chosen by a hash of the text, that hold a digit or an at sign.
+def _examples(text: str) -> Iterator[tuple[str, list[float], bool]]:
+    """(kind, features, whether it is personal data) of what the trees learn from a text."""
+    base = base_spans(text)
+    for kind in _LOOSE:
+        for start, end in base[kind]:
+            before, after = text[max(0, start - 12) : start], text[end : end + 1]
+            for new in _rewritten(kind, text[start:end]):
+                # The trees never judge a number that fails its check, and its format is that of those that pass.
+                if kind == "email" or _passes(kind, new):
+                    yield kind, _features(before + new + after, len(before), len(before + new)), _passes(kind, new)
+    every = _overlapping([s for spans in base.values() for s in spans])
+    for kind, start, end in _proposals(text, base):
+        if not _passes(kind, text[start:end]) or every(start, end):
+            yield kind, _features(text, start, end), False
+
+
+def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The examples of each text, numbered, with the text's hash."""
+    names = ["hash", "place", "group", "x", "y"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.list_(pa.float64()), pa.float64()]
+    for batch in batches:
+        rows = ((h, n, kind, [float(v) for v in x], float(y)) for h, text in zip(batch.column("hash").to_pylist(), each_text(batch.column("text")))
+                for n, (kind, x, y) in enumerate(_examples(text)))
+        while some := list(islice(rows, EXAMPLES_AT_ONCE)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types)], names)
+
+
+def _likely(trees: dict[str, BoostedTrees]):
+    """How many examples and counterexamples of each kind get which probability, in steps."""
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, kinds = feature_rows(batch), batch.column("group").to_numpy(zero_copy_only=False)
+                step = np.zeros(len(x), int)
+                for kind in set(kinds):
+                    step[kinds == kind] = np.floor(trees[kind].predict(x[kinds == kind]) * STEPS)
+                yield pa.RecordBatch.from_arrays([batch.column("group"), pa.array(step), batch.column("y")], ["group", "step", "y"])
+
+    return likely
+
+
+def train_pii(docs: DataFrame) -> PiiModel:
+    """Train on every text of ``docs``; copies of a text count once.
 
     The texts' base spans, rewritten in loose formats, are the examples; proposals that fail
     their check or overlap a base span of another kind are the counterexamples.  Half of the
-    texts fit the trees.  On the other half, each kind's threshold is set so that at least
+    texts, by their hash, fit the trees.  On the other half, each kind's threshold is set so that at least
     98 % of what is above it are examples."""
-    sample = docs.select("text").where(F.col("text").rlike("[0-9@]") & (F.char_length("text") <= SAMPLE_CHARS))
-    rows: dict[str, list[tuple[list[float], bool, int]]] = {k: [] for k in _LOOSE}
-    for n, (text,) in enumerate(sorted(sample_texts(sample, sample_rows).collect())):
-        base = base_spans(text)
-        for kind in _LOOSE:
-            for start, end in base[kind]:
-                before, after = text[max(0, start - 12) : start], text[end : end + 1]
-                for new in _rewritten(kind, text[start:end]):
-                    rows[kind].append((_features(before + new + after, len(before), len(before + new)), _passes(kind, new), n % 2))
-        every = _overlapping([s for spans in base.values() for s in spans])
-        for kind, start, end in _proposals(text, base):
-            if not _passes(kind, text[start:end]) or every(start, end):
-                rows[kind].append((_features(text, start, end), False, n % 2))
-    trees, thresholds = {}, {}
-    for kind, found in rows.items():
-        y, half = (np.array([r[i] for r in found], dtype=float) for i in (1, 2))
-        fit, rest = half == 0, half == 1
-        if min(y[fit].sum(), (1 - y[fit]).sum(), y[rest].sum()) < 5:
-            continue
-        x = np.array([r[0] for r in found], dtype=float)
-        trees[kind] = BoostedTrees.fit(x[fit], y[fit])
-        likely = trees[kind].predict(x[rest])
-        order = np.argsort(-likely, kind="stable")
-        precise = np.flatnonzero(np.cumsum(y[rest][order]) / np.arange(1, order.size + 1) >= PRECISION)
-        thresholds[kind] = max(0.5, float(likely[order][precise[-1]])) if precise.size else 2.0
+    # A text without a digit or an at sign has no examples.
+    texts = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("hash"), "text")
+    examples = materialize(texts.mapInArrow(_learned, "hash long, place long, `group` string, x array<double>, y double").dropDuplicates(["hash", "place"]))
+    fit = F.col("hash") % 2 == 0
+    counts = examples.groupBy("group").agg(F.sum(F.when(fit, F.col("y"))), F.sum(F.when(fit, 1 - F.col("y"))), F.sum(F.when(~fit, F.col("y"))))
+    known = [kind for kind, *n in counts.collect() if min(x or 0 for x in n) >= 5]
+    if not known:
+        return PiiModel({}, {})
+    examples = examples.where(F.col("group").isin(known))
+    trees = fit_trees(examples.where(fit).select("group", "x", "y"))
+    judged = examples.where(~fit).select("group", "x", "y").mapInArrow(_likely(trees), "`group` string, step long, y double")
+    thresholds, right, found = dict.fromkeys(known, 2.0), dict.fromkeys(known, 0.0), dict.fromkeys(known, 0)
+    for kind, step, y, n in judged.groupBy("group", "step").agg(F.sum("y"), F.count("*")).orderBy(F.desc("step")).collect():
+        right[kind] += y
+        found[kind] += n
+        if right[kind] >= PRECISION * found[kind]:
+            thresholds[kind] = max(0.5, step / STEPS)
     return PiiModel(trees, thresholds)
 
 
